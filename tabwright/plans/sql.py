@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the tables as views."""
+
+REFERENCE_SQL: dict[str, str] = {}
