@@ -52,6 +52,11 @@ def checked_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROAD
     return F.broadcast(df) if rows <= limit else df
 
 
+def dollars_column(name: str) -> Column:
+    """The display string of a numeric column: ``$`` and whole dollars with thousands separators."""
+    return dollars(F.col(name))
+
+
 def fill_defaults(df: DataFrame, rules=FORM_FIELDS) -> DataFrame:
     """Give each NULL field its default, keeping the field's type; present values are untouched."""
     return df.withColumns({

@@ -69,7 +69,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (one row per file) and split into numbered lines, so line numbers are
     exact; a file is the unit of one task, as with any non-splittable delivery file.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value")
     )
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
