@@ -58,8 +58,9 @@ def test_stream_with_restart_equals_batch(spark):
     q.awaitTermination()
     got = stream.read_scored_output(spark, f"{work}/out", "request_id bigint")
     batch = scoring.score_requests(df, saved_models(spark), codes(spark))
+    key = lambda r: r["request_id"]
+    assert sorted(got.collect(), key=key) == sorted(batch.collect(), key=key)
     assert got.count() == 40
-    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
 def test_failure_counts_stream(spark):
