@@ -79,41 +79,68 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unquote(field):
-    quoted = field.rlike(r'^".*"$')
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    """A field in double quotes loses them (a doubled quote inside stands for one quote)."""
+    return F.when(
+        F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"')) & (F.length(field) >= 2),
+        F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"')),
+    ).otherwise(field)
 
 
-def parse_delimited_lines(lines: DataFrame, fields=HOUSING_CSV_FIELDS) -> DataFrame:
-    """Split and check every data line (line 1 of each file is the header and is skipped).
+def split_fields(line):
+    """Fields of a delimited line, unquoted; commas inside double quotes do not split.
 
-    Adds ``reason``: ``empty`` (no characters), ``field_count`` (not exactly ``len(fields)`` fields),
-    ``bad_number`` (a numeric field that is not empty, ``NaN`` or a number of its kind), else NULL.
-    Valid lines also get one typed column per field; empty fields are NULL and ``NaN`` stays NaN.
+    Lines without a quote take the plain split; only quoted lines pay for the quote-aware pattern.
     """
-    data = lines.where(F.col("line_no") != 1).withColumn("__parts", F.split(F.col("line"), QUOTE_AWARE_COMMA, -1))
-    bad_number = F.lit(False)
-    typed = {}
+    parts = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.split(line, QUOTE_AWARE_COMMA, -1))
+    return F.transform(parts, _unquote)
+
+
+def _parse_fields(parts, fields):
+    """``struct(reason, typed fields...)`` of one line's field array (``parts`` is bound once)."""
+    checks = []
+    typed = []
     for i, f in enumerate(fields):
-        raw = _unquote(F.col("__parts")[i])
+        raw = F.get(parts, i)
         if f.kind == "text":
-            typed[f.name] = F.when(raw != "", raw)
+            value = F.when(raw != "", raw)
         elif f.kind == "decimal":
-            bad_number = bad_number | ~((raw == "") | (raw == "NaN") | raw.rlike(DECIMAL_TEXT))
-            typed[f.name] = F.when(raw == "NaN", F.lit(float("nan"))).when(raw != "", raw.try_cast("double"))
+            checks.append((raw == "") | (raw == "NaN") | raw.rlike(DECIMAL_TEXT))
+            value = F.when(raw == "NaN", F.lit(float("nan"))).when(raw != "", raw.try_cast("double"))
         else:
             converted = raw.try_cast("int")
-            bad_number = bad_number | ~((raw == "") | (raw.rlike(WHOLE_TEXT) & converted.isNotNull()))
-            typed[f.name] = F.when(raw != "", converted)
+            checks.append((raw == "") | (raw.rlike(WHOLE_TEXT) & converted.isNotNull()))
+            value = F.when(raw != "", converted)
+        typed.append((f, value))
+    numbers_ok = F.lit(True)
+    for ok in checks:
+        numbers_ok = numbers_ok & ok
     reason = (
-        F.when(F.length("line") == 0, F.lit("empty"))
-        .when(F.size("__parts") != len(fields), F.lit("field_count"))
-        .when(bad_number, F.lit("bad_number"))
+        F.when(F.size(parts) != len(fields), F.lit("field_count"))
+        .when(~numbers_ok, F.lit("bad_number"))
     )
-    parsed = data.withColumn("reason", reason)
-    return parsed.withColumns({
-        f.name: F.when(F.col("reason").isNull(), typed[f.name]).cast(f.spark_type) for f in fields
-    }).drop("__parts")
+    return F.struct(
+        reason.alias("reason"),
+        *[F.when(reason.isNull(), value).cast(f.spark_type).alias(f.name) for f, value in typed],
+    )
+
+
+def parse_delimited_lines(lines: DataFrame, fields=HOUSING_CSV_FIELDS) -> DataFrame:
+    """Split and check every data line (line 1 of each file is the header and is skipped).
+
+    Adds ``reason``: ``empty`` (no characters), ``field_count`` (not exactly ``len(fields)`` fields),
+    ``bad_number`` (a numeric field that is not empty, ``NaN`` or a number of its kind), else NULL.
+    Valid lines also get one typed column per field; empty fields are NULL and ``NaN`` stays NaN.
+
+    The line is split once: the field array is bound to a lambda variable (``transform`` over a
+    one-element array), so the checks and conversions reuse it, even after the optimizer moves a
+    filter on ``reason`` below the projection.
+    """
+    bound = F.transform(F.array(split_fields(F.col("line"))), lambda parts: _parse_fields(parts, fields))
+    parsed = F.when(F.length("line") == 0, F.struct(
+        F.lit("empty").alias("reason"), *[F.lit(None).cast(f.spark_type).alias(f.name) for f in fields]
+    )).otherwise(F.get(bound, 0))
+    return lines.where(F.col("line_no") != 1).select("file_name", "line_no", "line", parsed.alias("__p")).select(
+        "file_name", "line_no", "line", "__p.*")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
