@@ -90,12 +90,11 @@ def density_curve(df: DataFrame, columns: list[str], points: int = 200, bins: in
         if not n or lo == hi or sd is None or sd == 0:
             continue
         h = sd * n ** (-1.0 / 5.0)
-        params.append((c, lo, (hi - lo) / (points - 1), h, 1.0 / (n * h * math.sqrt(2.0 * math.pi)),
-                       n * (hi - lo) / bins))
+        params.append((c, lo, hi - lo, h, n * h * math.sqrt(2.0 * math.pi), float(n)))
     schema = "feature string, point int, x double, density double, scaled_count double"
     if not params:
         return spark.createDataFrame([], schema)
-    pdf = spark.createDataFrame(params, "feature string, lo double, step double, h double, norm double, scale double")
+    pdf = spark.createDataFrame(params, "feature string, lo double, span double, h double, norm double, n double")
     kept = [p[0] for p in params]
     structs = [F.struct(F.lit(c).alias("feature"), present(df, c).cast("double").alias("value")) for c in kept]
     counted = (
@@ -106,11 +105,12 @@ def density_curve(df: DataFrame, columns: list[str], points: int = 200, bins: in
         .join(F.broadcast(pdf), "feature")
     )
     grid = F.sequence(F.lit(0), F.lit(points - 1))
+
+    def grid_x(k):
+        return F.col("lo") + k.cast("double") * F.col("span") / F.lit(float(points - 1))
+
     kernel = F.transform(
-        grid,
-        lambda k: F.col("cnt") * F.exp(
-            -0.5 * F.pow(((F.col("lo") + k.cast("double") * F.col("step")) - F.col("value")) / F.col("h"), 2)
-        ),
+        grid, lambda k: F.col("cnt") * F.exp(-F.pow((grid_x(k) - F.col("value")) / F.col("h"), 2) / F.lit(2.0))
     )
     sums = (
         counted.select("feature", F.posexplode(kernel).alias("point", "w"))
@@ -119,12 +119,13 @@ def density_curve(df: DataFrame, columns: list[str], points: int = 200, bins: in
     )
     return (
         sums.join(F.broadcast(pdf), "feature")
+        .withColumn("density", F.col("w") / F.col("norm"))
         .select(
             "feature",
             F.col("point").cast("int").alias("point"),
-            (F.col("lo") + F.col("point").cast("double") * F.col("step")).alias("x"),
-            (F.col("w") * F.col("norm")).alias("density"),
-            (F.col("w") * F.col("norm") * F.col("scale")).alias("scaled_count"),
+            grid_x(F.col("point")).alias("x"),
+            "density",
+            (F.col("density") * F.col("n") * F.col("span") / F.lit(float(bins))).alias("scaled_count"),
         )
         .orderBy("feature", "point")
     )

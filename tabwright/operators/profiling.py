@@ -75,11 +75,11 @@ def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFra
         value = present(df, c)
         if isinstance(dtype, T.NumericType):
             v = value.cast("double")
-            aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.stddev_samp(v).alias(f"s{i}"),
+            aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"a{i}"), F.var_samp(v).alias(f"s{i}"),
                      F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
             structs.append(F.struct(
                 F.lit(c).alias("column"), F.col(f"n{i}").alias("count"), F.col(f"a{i}").alias("mean"),
-                F.col(f"s{i}").alias("stddev"), F.col(f"lo{i}").alias("min_number"),
+                F.sqrt(F.col(f"s{i}")).alias("stddev"), F.col(f"lo{i}").alias("min_number"),
                 F.col(f"hi{i}").alias("max_number"), F.lit(None).cast("string").alias("min_text"),
                 F.lit(None).cast("string").alias("max_text"),
             ))
@@ -101,11 +101,11 @@ def column_moments(df: DataFrame, columns: list[str]) -> DataFrame:
     for i, c in enumerate(columns):
         v = present(df, c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                 F.avg(v).alias(f"a{i}"), F.var_samp(v).alias(f"v{i}"), F.stddev_samp(v).alias(f"s{i}")]
+                 F.avg(v).alias(f"a{i}"), F.var_samp(v).alias(f"v{i}")]
         structs.append(F.struct(
             F.lit(c).alias("feature"), F.col(f"n{i}").alias("count"), F.col(f"lo{i}").alias("min"),
             F.col(f"hi{i}").alias("max"), F.col(f"a{i}").alias("mean"), F.col(f"v{i}").alias("variance"),
-            F.col(f"s{i}").alias("std_dev"),
+            F.sqrt(F.col(f"v{i}")).alias("std_dev"),
         ))
     return _rows_from_structs(df.agg(*aggs), structs)
 
@@ -186,7 +186,7 @@ def summary_table(
     for i, c in enumerate(columns):
         v = present(df, c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                 F.avg(v).alias(f"a{i}"), F.var_samp(v).alias(f"v{i}"), F.stddev_samp(v).alias(f"s{i}")]
+                 F.avg(v).alias(f"a{i}"), F.var_samp(v).alias(f"v{i}")]
         if exact is None:
             aggs.append(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
             q = F.col(f"q{i}")
@@ -198,7 +198,7 @@ def summary_table(
         structs.append(F.struct(
             F.lit(c).alias("feature"), F.col(f"n{i}").cast("double").alias("count"), F.col(f"lo{i}").alias("min"),
             F.col(f"hi{i}").alias("max"), F.col(f"a{i}").alias("mean"), median.alias("median"),
-            F.col(f"v{i}").alias("variance"), F.col(f"s{i}").alias("std_dev"), iqr.alias("IQR"),
+            F.col(f"v{i}").alias("variance"), F.sqrt(F.col(f"v{i}")).alias("std_dev"), iqr.alias("IQR"),
             F.lit(i).alias("ord"),
         ))
     stats = _rows_from_structs(df.agg(*aggs), structs)
@@ -220,31 +220,42 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where all the columns are present.
 
-    One aggregate of population (co)variances; the diagonal is 1 and an undefined correlation
-    (a constant column, or fewer than two rows) is NULL instead of an error.
+    Two aggregates: the column means (and ranges, to spot constant columns), then sums of products of the centred values (plain sums
+    keep the aggregation inside generated code even for many columns). The diagonal is 1; an
+    undefined correlation (a constant column, or fewer than two rows) is NULL instead of an error.
     """
     complete = df
     for c in columns:
         complete = complete.where(present(df, c).isNotNull())
-    vals = {c: F.col(c).cast("double") for c in columns}
+    first = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        first += [F.avg(v).alias(f"m{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    means = complete.agg(*first).first()
+    constant = {i for i in range(len(columns)) if means[f"lo{i}"] == means[f"hi{i}"]}
+    centred = {c: F.col(c).cast("double") - F.lit(means[f"m{i}"] or 0.0) for i, c in enumerate(columns)}
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, a in enumerate(columns):
-        aggs.append(F.var_pop(vals[a]).alias(f"v{i}"))
-        for j in range(i + 1, len(columns)):
-            aggs.append(F.covar_pop(vals[a], vals[columns[j]]).alias(f"c{i}_{j}"))
+        aggs.append(F.sum(centred[a]).alias(f"s{i}"))
+        for j in range(i, len(columns)):
+            aggs.append(F.sum(centred[a] * centred[columns[j]]).alias(f"p{i}_{j}"))
     one = complete.agg(*aggs)
+    n = F.col("n").cast("double")
+
+    def cov(i, j):
+        return F.col(f"p{i}_{j}") / n - (F.col(f"s{i}") / n) * (F.col(f"s{j}") / n)
+
     structs = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             if i == j:
                 corr = F.lit(1.0)
+            elif i in constant or j in constant:
+                corr = F.lit(None)
             else:
                 lo, hi = min(i, j), max(i, j)
-                denom = F.sqrt(F.col(f"v{lo}") * F.col(f"v{hi}"))
-                corr = F.when(
-                    (F.col("n") >= 2) & (F.col(f"v{lo}") > 0) & (F.col(f"v{hi}") > 0),
-                    F.col(f"c{lo}_{hi}") / denom,
-                )
+                va, vb = cov(lo, lo), cov(hi, hi)
+                corr = F.when((F.col("n") >= 2) & (va > 0) & (vb > 0), cov(lo, hi) / F.sqrt(va * vb))
             structs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
                                     corr.cast("double").alias("corr")))
     return _rows_from_structs(one, structs)

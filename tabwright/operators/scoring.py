@@ -99,6 +99,12 @@ def validation_columns(df: DataFrame, codes: DataFrame, model_ids: DataFrame | N
     return out.withColumn("is_valid", F.col("failed_fields") == F.lit("")).drop("__label", "__code")
 
 
+def first_arrivals(df: DataFrame, key: str, arrival: str) -> DataFrame:
+    """The earliest-arriving row of each key (a partial aggregate, so repeated keys combine map-side)."""
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.groupBy(key).agg(F.min_by(row, F.col(arrival)).alias("__first")).select("__first.*")
+
+
 def model_parameters(saved: DataFrame) -> DataFrame:
     """One row per saved model: ``model_id``, ``saved_at``, ``intercept`` and ``params`` ordered by position.
 
@@ -164,17 +170,18 @@ def score_requests(
     rules=FORM_FIELDS,
     key: str = "request_id",
     dedupe: bool = True,
+    arrival: str = "received_at",
 ) -> DataFrame:
     """Score requests: one row per distinct ``key``; defaults, validation, encoding, prediction, display.
 
     Returns ``(request_id, model_id, is_valid, failed_fields, prediction, display)``; invalid rows get
-    a NULL prediction and display. Retries (same key) are kept once; a stream that already drops
-    them within its watermark passes ``dedupe=False``.
+    a NULL prediction and display. Of several copies of a key the first to arrive is scored; a
+    stream that already drops later copies within its watermark passes ``dedupe=False``.
     """
     params = model_parameters(saved)
     n_models = params.count()
     if dedupe:
-        requests = requests.dropDuplicates([key])
+        requests = first_arrivals(requests, key, arrival)
     filled = fill_defaults(requests, rules)
     checked = validation_columns(filled, codes, saved.select("model_id"), rules)
     label = rules[-1].name

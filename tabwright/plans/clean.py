@@ -11,6 +11,7 @@ from tabwright.operators.scoring import checked_broadcast
 from tabwright.plans.housing import (
     CATEGORY,
     CLEAN_COLUMNS,
+    CLEAN_TABLE_CTES_SQL,
     ENCODED,
     KEY,
     clean_rows,
@@ -142,3 +143,38 @@ def clean_housing_csv(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "clean_housing_csv")
     path = run_csv_clean_job(spark, read_table(spark, folder, "csv_lines"), out)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) for the exact cleaning jobs.
+
+CLEAN_BLOCK_GROUPS_EXACT_SQL = f"WITH {CLEAN_TABLE_CTES_SQL} SELECT * FROM clean"
+
+EXPORTED_CLEAN_CSV_SQL = CLEAN_BLOCK_GROUPS_EXACT_SQL
+
+CLEANING_STATE_SQL = f"""
+WITH {CLEAN_TABLE_CTES_SQL}
+SELECT 'fill' AS kind, 'total_bedrooms' AS feature, CAST(NULL AS VARCHAR) AS label, CAST(value AS DOUBLE) AS value
+FROM fill WHERE value IS NOT NULL
+UNION ALL SELECT 'code', 'ocean_proximity', label, code FROM codes
+UNION ALL SELECT 'q1', feature, NULL, q1 FROM fences WHERE q1 IS NOT NULL
+UNION ALL SELECT 'q3', feature, NULL, q3 FROM fences WHERE q3 IS NOT NULL
+UNION ALL SELECT 'lower', feature, NULL, lo FROM fences WHERE lo IS NOT NULL
+UNION ALL SELECT 'upper', feature, NULL, hi FROM fences WHERE hi IS NOT NULL"""
+
+FITTED_PROXIMITY_DICTIONARY_SQL = f"WITH {CLEAN_TABLE_CTES_SQL} SELECT label, code, rows FROM codes"
+
+FIXED_PROXIMITY_ENCODING_SQL = """
+SELECT b.block_id, b.loaded_at, b.ocean_proximity, CAST(c.code AS DOUBLE) AS code
+FROM block_groups b LEFT JOIN proximity_codes c ON b.ocean_proximity = c.label"""
+
+DICTIONARY_AGREEMENT_SQL = f"""
+WITH {CLEAN_TABLE_CTES_SQL}
+SELECT coalesce(f.label, x.label) AS label, f.code AS fitted_code, x.code AS fixed_code,
+       coalesce(f.code = CAST(x.code AS DOUBLE), false) AS agree
+FROM codes f FULL OUTER JOIN proximity_codes x ON f.label = x.label"""
+
+ENCODED_PROXIMITY_COUNTS_SQL = f"""
+WITH {CLEAN_TABLE_CTES_SQL}
+SELECT ocean_proximity_encoded, count(*) AS rows FROM clean GROUP BY ocean_proximity_encoded
+ORDER BY rows DESC, ocean_proximity_encoded NULLS LAST"""

@@ -83,3 +83,55 @@ def complete_clean_rows(clean: DataFrame) -> DataFrame:
     for c in MODEL_FEATURES:
         out = out.where(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
     return out
+
+
+def present_sql(column: str) -> str:
+    """SQL for a column as a double with NaN turned into NULL."""
+    return f"CASE WHEN isnan(CAST({column} AS DOUBLE)) THEN NULL ELSE CAST({column} AS DOUBLE) END"
+
+
+def long_values_sql(table: str, columns: list[str]) -> str:
+    """SQL rows ``(feature, v)`` of the columns' non-missing values."""
+    parts = [f"SELECT '{c}' AS feature, {present_sql(c)} AS v FROM {table}" for c in columns]
+    return "SELECT * FROM (" + " UNION ALL ".join(parts) + ") WHERE v IS NOT NULL"
+
+
+def feature_list_sql(columns: list[str]) -> str:
+    """SQL rows ``(feature, ord)`` naming the columns in order."""
+    return "SELECT * FROM (VALUES " + ", ".join(f"('{c}', {i})" for i, c in enumerate(columns)) + ") t(feature, ord)"
+
+
+def _cap_sql(column: str) -> str:
+    v = present_sql(column)
+    lo = f"(SELECT lo FROM fences WHERE feature = '{column}')"
+    hi = f"(SELECT hi FROM fences WHERE feature = '{column}')"
+    return f"CASE WHEN {v} < {lo} THEN {lo} WHEN {v} > {hi} THEN {hi} ELSE {v} END AS {column}"
+
+
+# The bedroom fill as DuckDB CTEs: ``fill`` (the truncated mean) and ``filled`` (the raw rows filled).
+FILL_CTES_SQL = """
+fill AS (SELECT CAST(trunc(avg(total_bedrooms)) AS INTEGER) AS value FROM block_groups),
+filled AS (
+  SELECT b.* REPLACE (CAST(coalesce(b.total_bedrooms, (SELECT value FROM fill)) AS INTEGER) AS total_bedrooms)
+  FROM block_groups b)"""
+
+# The exact clean table as DuckDB CTEs: the fill, then ``codes``, ``quartiles``, ``fences`` and ``clean``.
+CLEAN_TABLE_CTES_SQL = FILL_CTES_SQL + f""",
+codes AS (
+  SELECT label, CAST(row_number() OVER (ORDER BY n DESC, label) - 1 AS DOUBLE) AS code, n AS rows
+  FROM (SELECT ocean_proximity AS label, count(*) AS n FROM block_groups
+        WHERE ocean_proximity IS NOT NULL GROUP BY ocean_proximity)),
+ranked AS (
+  SELECT feature, v, row_number() OVER (PARTITION BY feature ORDER BY v) AS rn,
+         count(*) OVER (PARTITION BY feature) AS n
+  FROM ({long_values_sql('filled', FEATURES)})),
+quartiles AS (
+  SELECT feature, max(v) FILTER (WHERE rn = greatest(1, ceil(0.25 * n))) AS q1,
+         max(v) FILTER (WHERE rn = greatest(1, ceil(0.75 * n))) AS q3
+  FROM ranked GROUP BY feature),
+fences AS (SELECT feature, q1, q3, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM quartiles),
+clean AS (
+  SELECT f.block_id, {", ".join(_cap_sql(c) for c in FEATURES)}, f.median_house_value,
+         c.code AS ocean_proximity_encoded
+  FROM filled f LEFT JOIN codes c ON f.ocean_proximity = c.label)
+"""

@@ -98,3 +98,87 @@ def score_block_groups_saved_model(spark: SparkSession, folder: str) -> DataFram
     encoded = raw.join(scoring.checked_broadcast(codes), F.col(CATEGORY) == F.col("__label"), "left")
     pred = scoring.literal_score(params)
     return encoded.select(KEY, "loaded_at", pred.alias("prediction"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names).
+
+_NUMERIC_RULES = [r for r in scoring.FORM_FIELDS if r.low is not None]
+
+
+def _failed_fields_sql(prefix: str = "") -> str:
+    checks = []
+    for r in _NUMERIC_RULES:
+        c = f"{prefix}{r.name}"
+        checks.append(f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) OR NOT (CAST({c} AS DOUBLE) "
+                      f"BETWEEN {float(r.low)} AND {float(r.high)}) THEN '{r.name}' END")
+    checks.append("CASE WHEN c.label IS NULL THEN 'ocean_proximity' END")
+    checks.append("CASE WHEN m.model_id IS NULL THEN 'model_id' END")
+    return "concat_ws(',', " + ", ".join(checks) + ")"
+
+
+_DEFAULTS_SQL = ", ".join(
+    f"coalesce({r.name}, {repr(r.default)}) AS {r.name}" for r in scoring.FORM_FIELDS
+)
+
+FILLED_REQUESTS_SQL = f"SELECT request_id, received_at, {_DEFAULTS_SQL} FROM score_requests"
+
+VALIDATED_REQUESTS_SQL = f"""
+SELECT q.request_id, q.received_at, {_failed_fields_sql('q.')} = '' AS is_valid, {_failed_fields_sql('q.')} AS failed_fields
+FROM score_requests q
+LEFT JOIN proximity_codes c ON q.ocean_proximity = c.label
+LEFT JOIN (SELECT DISTINCT model_id FROM saved_models) m ON q.model_id = m.model_id"""
+
+
+def _scored_requests_sql(cap: bool) -> str:
+    value = ("CASE s.feature " + " ".join(f"WHEN '{r.name}' THEN CAST(v.{r.name} AS DOUBLE)" for r in _NUMERIC_RULES)
+             + " WHEN 'ocean_proximity_encoded' THEN v.code END")
+    if cap:
+        value = (f"CASE WHEN s.lower IS NOT NULL AND s.upper IS NOT NULL THEN least(greatest({value}, s.lower), s.upper) "
+                 f"ELSE {value} END")
+    return f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM score_requests ORDER BY request_id, received_at),
+f AS (SELECT request_id, model_id, {_DEFAULTS_SQL} FROM r),
+v AS (
+  SELECT f.*, CAST(c.code AS DOUBLE) AS code, {_failed_fields_sql('f.')} AS failed_fields
+  FROM f LEFT JOIN proximity_codes c ON f.ocean_proximity = c.label
+  LEFT JOIN (SELECT DISTINCT model_id FROM saved_models) m ON f.model_id = m.model_id),
+s AS (SELECT DISTINCT model_id, position, feature, mean, std, coef, intercept, lower, upper FROM saved_models),
+p AS (
+  SELECT v.request_id, max(s.intercept) + sum(s.coef * (({value}) - s.mean) / s.std) AS prediction
+  FROM v JOIN s ON s.model_id = v.model_id WHERE v.failed_fields = '' GROUP BY v.request_id)
+SELECT v.request_id, v.model_id, v.failed_fields = '' AS is_valid, v.failed_fields, p.prediction,
+       CASE WHEN p.prediction IS NOT NULL THEN '$' || format('{{:,.0f}}', p.prediction) END AS display
+FROM v LEFT JOIN p USING (request_id)"""
+
+
+SCORED_REQUESTS_SQL = _scored_requests_sql(cap=False)
+CAPPED_SCORED_REQUESTS_SQL = _scored_requests_sql(cap=True)
+
+REQUEST_FAILURE_COUNTS_SQL = f"""
+WITH s AS ({SCORED_REQUESTS_SQL}),
+f AS (SELECT unnest(string_split(failed_fields, ',')) AS field FROM s WHERE failed_fields <> ''),
+n AS (SELECT field, count(*) AS failures FROM f GROUP BY field),
+names AS (SELECT * FROM (VALUES {", ".join(f"('{name}', {i})" for i, name in enumerate(FORM_NAMES + ['model_id']))})
+          t(field, ord))
+SELECT names.field, coalesce(n.failures, 0) AS failures FROM names LEFT JOIN n USING (field) ORDER BY names.ord"""
+
+LATEST_SAVED_MODEL_SQL = """
+WITH latest AS (SELECT model_id FROM saved_models GROUP BY model_id ORDER BY max(saved_at) DESC, model_id DESC LIMIT 1)
+SELECT DISTINCT s.model_id, s.position, s.feature, s.mean, s.std, s.coef, s.intercept, s.lower, s.upper
+FROM saved_models s JOIN latest USING (model_id) ORDER BY s.position"""
+
+BLOCK_GROUPS_SCORED_WITH_LATEST_MODEL_SQL = f"""
+WITH m AS ({LATEST_SAVED_MODEL_SQL}),
+b AS (SELECT row_number() OVER () AS rid, b.*, CAST(c.code AS DOUBLE) AS ocean_proximity_encoded
+      FROM block_groups b LEFT JOIN proximity_codes c ON b.ocean_proximity = c.label),
+t AS (
+  SELECT b.rid, max(m.intercept) + sum(m.coef * ((CASE m.feature
+      {" ".join(f"WHEN '{c}' THEN CASE WHEN isnan(CAST(b.{c} AS DOUBLE)) THEN NULL ELSE CAST(b.{c} AS DOUBLE) END"
+                for c in MODEL_FEATURES)} END) - m.mean) / m.std) AS prediction,
+      count(*) FILTER (WHERE (CASE m.feature {" ".join(f"WHEN '{c}' THEN CAST(b.{c} AS DOUBLE)" for c in MODEL_FEATURES)}
+      END) IS NULL OR isnan(CASE m.feature {" ".join(f"WHEN '{c}' THEN CAST(b.{c} AS DOUBLE)" for c in MODEL_FEATURES)}
+      END)) AS missing
+  FROM b, m GROUP BY b.rid)
+SELECT b.block_id, b.loaded_at, CASE WHEN t.missing = 0 THEN t.prediction END AS prediction
+FROM b JOIN t USING (rid)"""
