@@ -47,14 +47,13 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 40) -> DataFrame:
     spans = {c: bin_span(lo, hi) for c, (lo, hi, n) in ranges.items() if n}
     if not spans:
         return spark.createDataFrame([], "feature string, bin int, lo double, hi double, count bigint")
-    structs = []
-    for c, (lo, hi) in spans.items():
-        x = present(df, c).cast("double")
-        structs.append(F.struct(F.lit(c).alias("feature"), bin_index(x, F.lit(lo), F.lit(hi), bins).alias("bin"),
-                                x.isNotNull().alias("keep")))
+    span_df = spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in spans.items()], "feature string, lo double, hi double")
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), present(df, c).cast("double").alias("value")) for c in spans
+    ]))).where(F.col("value").isNotNull())
     counts = (
-        df.select(F.inline(F.filter(F.array(*structs), lambda s: s["keep"])))
-        .groupBy("feature", "bin")
+        values.join(F.broadcast(span_df), "feature")
+        .groupBy("feature", bin_index(F.col("value"), F.col("lo"), F.col("hi"), bins).alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
     edge_rows = []
@@ -194,7 +193,8 @@ def box_outliers(df: DataFrame, columns: list[str], keep: list[str], whis: float
         return df.select(F.lit(None).cast("string").alias("feature"), *keep,
                          F.lit(None).cast("double").alias("value")).limit(0)
     return (
-        df.select(F.inline(F.filter(F.array(*structs), lambda s: F.coalesce(s["out"], F.lit(False)))))
+        df.select(F.inline(F.array(*structs)))
+        .where(F.coalesce(F.col("out"), F.lit(False)))
         .drop("out")
     )
 

@@ -220,45 +220,40 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, over rows where all the columns are present.
 
-    Two aggregates: the column means (and ranges, to spot constant columns), then sums of products of the centred values (plain sums
-    keep the aggregation inside generated code even for many columns). The diagonal is 1; an
-    undefined correlation (a constant column, or fewer than two rows) is NULL instead of an error.
+    The matrix comes from MLlib's ``Correlation.corr`` (one distributed Gramian aggregation of the
+    assembled rows); a first aggregate counts the rows and finds constant columns. The diagonal is
+    1; an undefined correlation (a constant column, or fewer than two rows) is NULL, not NaN.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    spark = df.sparkSession
     complete = df
     for c in columns:
         complete = complete.where(present(df, c).isNotNull())
-    first = []
+    first = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
-        first += [F.avg(v).alias(f"m{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    means = complete.agg(*first).first()
-    constant = {i for i in range(len(columns)) if means[f"lo{i}"] == means[f"hi{i}"]}
-    centred = {c: F.col(c).cast("double") - F.lit(means[f"m{i}"] or 0.0) for i, c in enumerate(columns)}
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, a in enumerate(columns):
-        aggs.append(F.sum(centred[a]).alias(f"s{i}"))
-        for j in range(i, len(columns)):
-            aggs.append(F.sum(centred[a] * centred[columns[j]]).alias(f"p{i}_{j}"))
-    one = complete.agg(*aggs)
-    n = F.col("n").cast("double")
-
-    def cov(i, j):
-        return F.col(f"p{i}_{j}") / n - (F.col(f"s{i}") / n) * (F.col(f"s{j}") / n)
-
-    structs = []
+        first += [F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    stats = complete.agg(*first).first()
+    n = stats["n"]
+    constant = {i for i in range(len(columns)) if stats[f"lo{i}"] == stats[f"hi{i}"]}
+    matrix = None
+    if n >= 2 and len(constant) < len(columns):
+        assembled = VectorAssembler(inputCols=[c for c in columns], outputCol="__v").transform(
+            complete.select(*[F.col(c).cast("double").alias(c) for c in columns]))
+        matrix = Correlation.corr(assembled, "__v", "pearson").first()[0].toArray()
+    rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             if i == j:
-                corr = F.lit(1.0)
-            elif i in constant or j in constant:
-                corr = F.lit(None)
+                value = 1.0
+            elif matrix is None or i in constant or j in constant:
+                value = None
             else:
-                lo, hi = min(i, j), max(i, j)
-                va, vb = cov(lo, lo), cov(hi, hi)
-                corr = F.when((F.col("n") >= 2) & (va > 0) & (vb > 0), cov(lo, hi) / F.sqrt(va * vb))
-            structs.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                                    corr.cast("double").alias("corr")))
-    return _rows_from_structs(one, structs)
+                value = float(matrix[i, j])
+            rows.append((a, b, value))
+    return spark.createDataFrame(rows, "feature_a string, feature_b string, corr double")
 
 
 def float_columns(df: DataFrame) -> list[str]:

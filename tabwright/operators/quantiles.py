@@ -6,9 +6,9 @@ Exact order statistics are computed here in two bounded passes instead:
 
 1. One wide aggregate gives each column's count and, from the mergeable ``percentile_approx``
    sketch, a value bracket ``[a, b]`` around every wanted rank.
-2. One pass counts, per wanted rank, the values below ``a`` (combined map-side into a single row)
-   and the distinct values inside ``[a, b]``. A running sum over that narrow band finds the exact
-   value. Only band rows are sorted, and the band holds a few ``n / accuracy`` values.
+2. One aggregate counts, per wanted rank, the values below ``a`` and inside ``[a, b]``; one grouped
+   count gives the distinct values inside the band. A running sum over that narrow band finds the
+   exact value. Only band rows are sorted, and the band holds a few ``n / accuracy`` values.
 
 The result is checked against the counts; a band that missed its rank (which the sketch's error
 bound rules out) is recomputed over the whole column.
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import present
+from tabwright.operators.partitioning import spread_for_passes
 
 DEFAULT_ACCURACY = 20000
 
@@ -54,37 +55,69 @@ def _sketch(df: DataFrame, columns: list[str], probs: list[float], accuracy: int
     return counts, brackets
 
 
+# Bands whose rows together stay under this count are finished on the driver after one grouped
+# count; larger bands are ranked with a window, one task per wanted rank.
+LOCAL_BAND_ROWS = 1_000_000
+
+
 def _band_pass(df: DataFrame, targets: list[_Target]) -> dict[int, float | None]:
-    """Exact value at each target's rank, or None where the target's band missed it."""
+    """Exact value at each target's rank, or None where the target's band missed it.
+
+    One aggregate counts, per target, the values below its band and inside it. The distinct
+    values inside the bands are then counted by a grouped aggregate; if the band rows are few
+    (the usual case, a few ``n / accuracy`` per target) the grouped counts are finished on the
+    driver, otherwise a running sum over each band finds the value.
+    """
+    counts = []
     structs = []
+    any_inside = F.lit(False)
     for t in targets:
         value = present(df, t.column).cast("double")
-        keep = value.isNotNull()
-        key = value
-        if t.hi is not None:
-            keep = keep & (value <= F.lit(t.hi))
-        if t.lo is not None:
-            key = F.when(value >= F.lit(t.lo), value)
-        structs.append(F.struct(F.lit(t.tid).alias("tid"), key.alias("key"), keep.alias("keep")))
-    rows = (
-        df.select(F.inline(F.filter(F.array(*structs), lambda s: s["keep"])))
+        above_lo = F.lit(True) if t.lo is None else value >= F.lit(t.lo)
+        below_hi = F.lit(True) if t.hi is None else value <= F.lit(t.hi)
+        inside = value.isNotNull() & above_lo & below_hi
+        below = F.lit(0) if t.lo is None else F.count_if(value < F.lit(t.lo))
+        counts += [below.alias(f"b{t.tid}"), F.count_if(inside).alias(f"i{t.tid}")]
+        any_inside = any_inside | inside
+        structs.append(F.struct(F.lit(t.tid).alias("tid"), value.alias("key"), inside.alias("keep")))
+    row = df.agg(*counts).first()
+    below = {t.tid: row[f"b{t.tid}"] for t in targets}
+    band_rows = sum(row[f"i{t.tid}"] for t in targets)
+    grouped = (
+        df.where(any_inside)
+        .select(F.inline(F.array(*structs)))
+        .where(F.col("keep"))
         .groupBy("tid", "key")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    ranks = df.sparkSession.createDataFrame([(t.tid, t.rank) for t in targets], "tid int, rank long")
-    running = Window.partitionBy("tid").orderBy(F.col("key").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    result: dict[int, float | None] = {t.tid: None for t in targets}
+    rank = {t.tid: t.rank for t in targets}
+    if band_rows <= LOCAL_BAND_ROWS:
+        by_target: dict[int, list] = {}
+        for r in grouped.collect():
+            by_target.setdefault(r["tid"], []).append((r["key"], r["cnt"]))
+        for tid, values in by_target.items():
+            cum = below[tid]
+            if cum >= rank[tid]:
+                continue  # the rank lies below the band
+            for key, cnt in sorted(values):
+                cum += cnt
+                if cum >= rank[tid]:
+                    result[tid] = key
+                    break
+        return result
+    spark = df.sparkSession
+    offsets = spark.createDataFrame([(t.tid, t.rank, below[t.tid]) for t in targets], "tid int, rank long, below long")
+    running = Window.partitionBy("tid").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = (
-        rows.withColumn("cum", F.sum("cnt").over(running))
-        .join(F.broadcast(ranks), "tid")
+        grouped.join(F.broadcast(offsets), "tid")
+        .withColumn("cum", F.col("below") + F.sum("cnt").over(running))
         .where((F.col("cum") >= F.col("rank")) & (F.col("cum") - F.col("cnt") < F.col("rank")))
         .select("tid", "key")
         .collect()
     )
-    result: dict[int, float | None] = {t.tid: None for t in targets}
     for r in found:
-        result[r["tid"]] = r["key"]  # a NULL key means the rank lies below the band
+        result[r["tid"]] = r["key"]
     return result
 
 
@@ -132,6 +165,11 @@ def exact_quantiles(
 
     Returns ``{column: {"n": n, p: value, ...}}``; values are None when ``n`` is 0.
     """
+    with spread_for_passes(df.select(*columns)) as data:
+        return _exact_quantiles(data, columns, probs, interpolate, accuracy)
+
+
+def _exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], interpolate: bool, accuracy: int):
     counts, brackets = _sketch(df, columns, probs, accuracy)
     wanted: list[tuple[str, int]] = []
     probs_of: dict[tuple[str, int], float] = {}

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.partitioning import spread
+
 # Split on commas that are outside double quotes.
 QUOTE_AWARE_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -139,7 +141,8 @@ def parse_delimited_lines(lines: DataFrame, fields=HOUSING_CSV_FIELDS) -> DataFr
     parsed = F.when(F.length("line") == 0, F.struct(
         F.lit("empty").alias("reason"), *[F.lit(None).cast(f.spark_type).alias(f.name) for f in fields]
     )).otherwise(F.get(bound, 0))
-    return lines.where(F.col("line_no") != 1).select("file_name", "line_no", "line", parsed.alias("__p")).select(
+    data = spread(lines.where(F.col("line_no") != 1))
+    return data.select("file_name", "line_no", "line", parsed.alias("__p")).select(
         "file_name", "line_no", "line", "__p.*")
 
 
