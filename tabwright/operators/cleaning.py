@@ -96,12 +96,13 @@ def fit_category_codes(df: DataFrame, column: str) -> CategoryCodes:
         .groupBy(F.col(column).alias("label"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    n = counts.count()
-    ranked = consecutive_rank(counts, [F.col("rows").desc(), F.col("label").asc()], "rank", rows=n)
+    # One bounded collect: a dictionary within the limit comes back whole and is ranked here.
+    local = counts.limit(BROADCAST_DICTIONARY_LIMIT + 1).collect()
+    if len(local) <= BROADCAST_DICTIONARY_LIMIT:
+        ordered = sorted(local, key=lambda r: (-r["rows"], r["label"].encode("utf-8")))
+        return CategoryCodes(column, [(r["label"], float(i), r["rows"]) for i, r in enumerate(ordered)])
+    ranked = consecutive_rank(counts, [F.col("rows").desc(), F.col("label").asc()], "rank")
     table = ranked.select("label", (F.col("rank") - 1).cast("double").alias("code"), "rows")
-    if n <= BROADCAST_DICTIONARY_LIMIT:
-        rows = [(r["label"], r["code"], r["rows"]) for r in table.orderBy("code").collect()]
-        return CategoryCodes(column, rows)
     return CategoryCodes(column, None, table.checkpoint())
 
 

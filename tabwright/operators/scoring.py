@@ -47,9 +47,16 @@ PARAM_STRUCT = "struct<position:int,feature:string,mean:double,std:double,coef:d
 
 
 def checked_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROWS_LIMIT) -> DataFrame:
-    """Broadcast a lookup table only when its row count is within ``limit``."""
-    rows = df.count() if rows is None else rows
-    return F.broadcast(df) if rows <= limit else df
+    """Hint a broadcast for a lookup table whose row count is known to be within ``limit``.
+
+    Without a known count no hint is given: Spark then broadcasts the side only when its measured
+    size is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks it with
+    runtime statistics), and shuffles it otherwise. Either way the size is checked, and no extra
+    job is spent counting.
+    """
+    if rows is not None and rows <= limit:
+        return F.broadcast(df)
+    return df
 
 
 def dollars_column(name: str) -> Column:
@@ -179,15 +186,13 @@ def score_requests(
     stream that already drops later copies within its watermark passes ``dedupe=False``.
     """
     params = model_parameters(saved)
-    n_models = params.count()
     if dedupe:
         requests = first_arrivals(requests, key, arrival)
     filled = fill_defaults(requests, rules)
     checked = validation_columns(filled, codes, saved.select("model_id"), rules)
     label = rules[-1].name
     encoded = checked.withColumn(f"{label}_encoded", F.col(f"{label}_code"))
-    scored = encoded.join(checked_broadcast(params.select("model_id", "intercept", "params"), n_models),
-                          "model_id", "left")
+    scored = encoded.join(checked_broadcast(params.select("model_id", "intercept", "params")), "model_id", "left")
     names = [r.name for r in rules[:-1]] + [f"{label}_encoded"]
     pred = F.when(F.col("is_valid"), linear_score(feature_values(names), F.col("params"), F.col("intercept"), cap))
     return scored.select(
