@@ -212,3 +212,32 @@ def cleaning_state_table(spark, state: CleaningState) -> DataFrame:
 
 def is_float_column(df: DataFrame, name: str) -> bool:
     return is_float_type(df.schema[name].dataType)
+
+
+def impute_mean(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Fill each column's missing values with its mean (truncated for integer columns), in one fit pass."""
+    return apply_fill(df, fit_mean_fill(df, columns))
+
+
+def encode_category(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
+    """Replace labels with frequency-ordered double codes (0 = most frequent); the label column is dropped."""
+    codes = fit_category_codes(df, column)
+    return encode_with_codes(df, column, codes.as_dataframe(df.sparkSession), out or f"{column}_encoded",
+                             small=codes.rows is not None)
+
+
+def iqr_fences(df: DataFrame, columns: list[str], k: float = 1.5, relative_error: float | None = 0.01) -> DataFrame:
+    """Per column ``q1, q3, iqr, lower, upper`` as a table (approximate quartiles by default)."""
+    return fences_table(df.sparkSession, fit_fences(df, columns, k, relative_error))
+
+
+def cap_outliers(df: DataFrame, columns: list[str], k: float = 1.5, relative_error: float | None = 0.01) -> DataFrame:
+    """Move values outside each column's Tukey fences onto the fence; all rows are kept."""
+    return apply_caps(df, fit_fences(df, columns, k, relative_error))
+
+
+def clean_table(df: DataFrame, impute: list[str], encode: str | None, cap: list[str], k: float = 1.5,
+                relative_error: float | None = 0.01) -> tuple[DataFrame, CleaningState]:
+    """Fill, encode, then cap (the quartiles see filled values); returns the table and its fitted state."""
+    state = fit_cleaning(df, impute, encode, cap, k, relative_error)
+    return apply_cleaning(df, state), state

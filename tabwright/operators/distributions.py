@@ -232,3 +232,13 @@ def grid_2d(df: DataFrame, x: str, y: str, bins: int = 50, value: str | None = N
         edge(F.col("y_bin"), ylo, yhi).alias("y_lo"), edge(F.col("y_bin") + 1, ylo, yhi).alias("y_hi"),
         *(["rows", "mean_value"] if value else ["count"]),
     )
+
+
+def scatter_density(df: DataFrame, x: str, y: str, bins: int = 50) -> DataFrame:
+    """Joint distribution of two columns as row counts per cell of a ``bins`` x ``bins`` grid."""
+    return grid_2d(df, x, y, bins)
+
+
+def geo_value_grid(df: DataFrame, lon: str, lat: str, value: str, bins: int = 50) -> DataFrame:
+    """A measure by location: rows and mean of ``value`` per longitude-latitude cell."""
+    return grid_2d(df, lon, lat, bins, value=value)

@@ -186,6 +186,8 @@ def score_requests(
     stream that already drops later copies within its watermark passes ``dedupe=False``.
     """
     params = model_parameters(saved)
+    names = [r.name for r in rules]
+    requests = requests.select(key, arrival, "model_id", *names)
     if dedupe:
         requests = first_arrivals(requests, key, arrival)
     filled = fill_defaults(requests, rules)
@@ -242,3 +244,14 @@ def validate_parameter_table(model: DataFrame, positions: int = 9) -> list:
     if sorted(seen) != list(range(positions)):
         raise ValueError(f"saved model must hold positions 0..{positions - 1} exactly once, found {seen}")
     return rows
+
+
+def validate_domain(df: DataFrame, codes: DataFrame, model_ids: DataFrame | None = None, rules=FORM_FIELDS
+                    ) -> DataFrame:
+    """Inclusive range and dictionary checks; adds ``failed_fields`` and ``is_valid``."""
+    return validation_columns(df, codes, model_ids, rules)
+
+
+def score_linear(df: DataFrame, params: list, out: str = "prediction") -> DataFrame:
+    """Add ``intercept + sum(coef * (x - mean) / std)`` from a collected parameter table."""
+    return df.withColumn(out, literal_score(params))
