@@ -68,13 +68,17 @@ def histogram(df: DataFrame, columns: list[str], bins: int = 40) -> DataFrame:
     )
 
 
+KERNEL_REACH = 40.0
+
+
 def density_curve(df: DataFrame, columns: list[str], points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian kernel density ``(feature, point, x, density, scaled_count)`` on a grid from min to max.
 
     The bandwidth is Scott's rule, ``h = stddev_samp * n^(-1/5)``. Values are first counted per
-    distinct value (map-side combine), then each distinct value adds its weighted kernel to every grid
-    point; the per-point sums are partial aggregates as well. ``scaled_count`` puts the curve on the
-    scale of a ``bins``-bin histogram. A column with fewer than two distinct values gives no rows.
+    distinct value (map-side combine), then each distinct value adds its weighted kernel to the grid
+    points within ``KERNEL_REACH`` bandwidths (beyond that every term is exactly zero, and the reach
+    shrinks as the data grows); the per-point sums are partial aggregates as well. ``scaled_count``
+    puts the curve on the scale of a ``bins``-bin histogram. A column with fewer than two distinct values gives no rows.
     """
     spark = df.sparkSession
     aggs = []
@@ -103,22 +107,32 @@ def density_curve(df: DataFrame, columns: list[str], points: int = 200, bins: in
         .agg(F.count(F.lit(1)).alias("cnt"))
         .join(F.broadcast(pdf), "feature")
     )
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
 
     def grid_x(k):
         return F.col("lo") + k.cast("double") * F.col("span") / F.lit(float(points - 1))
 
-    kernel = F.transform(
-        grid, lambda k: F.col("cnt") * F.exp(-F.pow((grid_x(k) - F.col("value")) / F.col("h"), 2) / F.lit(2.0))
-    )
-    sums = (
-        counted.select("feature", F.posexplode(kernel).alias("point", "w"))
-        .groupBy("feature", "point")
-        .agg(F.sum("w").alias("w"))
+    # exp(-t^2/2) is exactly 0.0 in double precision once t > 38.6, so grid points farther than
+    # KERNEL_REACH bandwidths from a value add nothing; each value visits only the points in reach.
+    step = F.col("span") / F.lit(float(points - 1))
+    reach = F.lit(KERNEL_REACH) * F.col("h")
+    # (value - lo) / step lies in [0, points - 1] and reach / step <= 40 * (points - 1): no overflow.
+    first = F.greatest(F.lit(0).cast("long"), F.floor((F.col("value") - reach - F.col("lo")) / step) - 1).cast("int")
+    last = F.least(F.lit(points - 1).cast("long"), F.ceil((F.col("value") + reach - F.col("lo")) / step) + 1).cast("int")
+    kernel_points = F.sequence(first, F.greatest(first, last))
+    contributions = (
+        counted.select("feature", "lo", "span", "h", "value", "cnt", F.explode(kernel_points).alias("point"))
+        .where(F.col("point") <= F.lit(points - 1))
+        .select("feature", "point",
+                (F.col("cnt") * F.exp(-F.pow((grid_x(F.col("point")) - F.col("value")) / F.col("h"), 2) / F.lit(2.0)))
+                .alias("w"))
     )
+    sums = contributions.groupBy("feature", "point").agg(F.sum("w").alias("w"))
+    # Every grid point gets a row, also one that no value reaches (its density is exactly 0).
+    grid = spark.createDataFrame([(p[0], k) for p in params for k in range(points)], "feature string, point int")
     return (
-        sums.join(F.broadcast(pdf), "feature")
-        .withColumn("density", F.col("w") / F.col("norm"))
+        grid.join(sums, ["feature", "point"], "left")
+        .join(F.broadcast(pdf), "feature")
+        .withColumn("density", F.coalesce(F.col("w"), F.lit(0.0)) / F.col("norm"))
         .select(
             "feature",
             F.col("point").cast("int").alias("point"),

@@ -89,3 +89,22 @@ def test_describe_handles_odd_table(spark, odd):
     raw = spark.read.parquet(f"{odd}/block_groups.parquet")
     rows = {r["column"]: r for r in profiling.describe_columns(raw, ["median_income", "ocean_proximity"]).collect()}
     assert rows["median_income"]["count"] <= raw.count() and rows["ocean_proximity"]["mean"] is None
+
+
+def test_density_with_unreachable_grid_points(spark):
+    import math
+
+    import numpy as np
+
+    values = [float(v) for v in np.random.default_rng(3).normal(size=400)] + [1.0e6]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = distributions.density_curve(df, ["x"], points=200).orderBy("point").collect()
+    v = np.array(values)
+    n, lo, hi = len(v), v.min(), v.max()
+    h = v.std(ddof=1) * n ** -0.2
+    assert len(got) == 200
+    for r in got:
+        x = lo + r["point"] * (hi - lo) / 199
+        expected = np.exp(-0.5 * ((x - v) / h) ** 2).sum() / (n * h * math.sqrt(2 * math.pi))
+        assert r["density"] == pytest.approx(expected, rel=1e-9, abs=1e-300)
+    assert any(r["density"] == 0.0 for r in got)
