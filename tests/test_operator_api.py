@@ -96,7 +96,7 @@ def test_density_with_unreachable_grid_points(spark):
 
     import numpy as np
 
-    values = [float(v) for v in np.random.default_rng(3).normal(size=400)] + [1.0e6]
+    values = [float(v) for v in np.random.default_rng(3).normal(size=2000)] + [1.0e6]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = distributions.density_curve(df, ["x"], points=200).orderBy("point").collect()
     v = np.array(values)
