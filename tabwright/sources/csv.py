@@ -120,10 +120,7 @@ def _parse_fields(parts, fields):
         F.when(F.size(parts) != len(fields), F.lit("field_count"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
-    return F.struct(
-        reason.alias("reason"),
-        *[F.when(reason.isNull(), value).cast(f.spark_type).alias(f.name) for f, value in typed],
-    )
+    return F.struct(reason.alias("reason"), *[value.cast(f.spark_type).alias(f.name) for f, value in typed])
 
 
 def parse_delimited_lines(lines: DataFrame, fields=HOUSING_CSV_FIELDS) -> DataFrame:
@@ -142,8 +139,10 @@ def parse_delimited_lines(lines: DataFrame, fields=HOUSING_CSV_FIELDS) -> DataFr
         F.lit("empty").alias("reason"), *[F.lit(None).cast(f.spark_type).alias(f.name) for f in fields]
     )).otherwise(F.get(bound, 0))
     data = spread(lines.where(F.col("line_no") != 1))
+    valid = F.col("__p.reason").isNull()
     return data.select("file_name", "line_no", "line", parsed.alias("__p")).select(
-        "file_name", "line_no", "line", "__p.*")
+        "file_name", "line_no", "line", F.col("__p.reason").alias("reason"),
+        *[F.when(valid, F.col(f"__p.{f.name}")).alias(f.name) for f in fields])
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
