@@ -41,6 +41,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def input_identity(folder: str, table: str = "block_groups") -> tuple:
+    """Identity of an input table (path, size, modification time), for reusing state fitted on it."""
+    return _identity(table_path(folder, table))
+
+
 def _identity(path: str) -> tuple:
     try:
         st = os.stat(path)
