@@ -1,17 +1,22 @@
 """Scoring requests and counting failed checks continuously, with restarts that lose and repeat nothing.
 
-Requests land as parquet files in a folder. A file-source stream reads them in arrival order;
-``dropDuplicatesWithinWatermark`` on ``received_at`` keeps the first copy of each ``request_id``
-and forgets it once the watermark has passed, so the deduplication state holds only recent keys.
-
-Scored micro-batches are written by ``foreachBatch`` into one folder per batch id, replacing that
-batch's folder if the batch is replayed after a failure; together with the checkpoint (source
-offsets and deduplication state) this makes the output exactly-once. Failure counts are a
-streaming aggregation whose running totals live in the checkpoint's state store.
+Requests land as parquet files in a folder. A file-source stream reads them in arrival order.
+
+Scoring keeps the earliest copy of each ``request_id``: within a micro-batch by ``received_at``,
+across micro-batches by looking up the ids the output table already holds for the last
+``RETRY_WINDOW``. Scored micro-batches are written by ``foreachBatch`` into one folder per batch
+id, replacing that batch's folder if the batch is replayed after a failure; with the source offsets
+in the checkpoint this makes the output exactly-once.
+
+Failure counts are a streaming aggregation whose running totals live in the checkpoint's state
+store; ``dropDuplicatesWithinWatermark`` on ``received_at`` keeps one copy of each ``request_id``
+and forgets it once the watermark has passed, so that state holds only recent keys.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +24,9 @@ from tabwright.operators import scoring
 
 REQUEST_KEY = "request_id"
 EVENT_TIME = "received_at"
-# Retries arrive within ten minutes of the first copy; the watermark keeps keys well beyond that.
+# Retries arrive within ten minutes of the first copy; ids are remembered well beyond that.
 DEDUP_DELAY = "1 hour"
+RETRY_WINDOW = dt.timedelta(hours=1)
 SCORED_COLUMNS = [REQUEST_KEY, "model_id", "is_valid", "failed_fields", "prediction", "display"]
 
 
@@ -49,18 +55,54 @@ def start_scoring(
     """Start scoring arriving requests; returns the running query (``availableNow`` trigger).
 
     Valid rows go to ``output_dir/scored/batch=<id>``, invalid ones to ``output_dir/quarantine/batch=<id>``.
+    Each micro-batch keeps the earliest copy of every request id, then drops ids that earlier
+    batches already wrote within ``RETRY_WINDOW`` of this batch's first arrival (a lookup of the
+    output table bounded by time, not a growing state). A replayed batch replaces its own folders
+    and does not see itself in that lookup, so the output stays exactly-once.
     """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source_dir)
+
+    def earlier_ids(batch_id: int, since) -> DataFrame | None:
+        parts = []
+        for table in ("scored", "quarantine"):
+            try:
+                written = spark.read.parquet(f"{output_dir}/{table}")
+            except Exception as err:  # nothing written yet
+                if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                    continue
+                raise
+            parts.append(written.where((F.col("batch") < batch_id) & (F.col(EVENT_TIME) >= F.lit(since)))
+                         .select(REQUEST_KEY))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = scoring.score_requests(batch, saved, codes, dedupe=False).persist()
+        firsts = scoring.first_arrivals(batch, REQUEST_KEY, EVENT_TIME).persist()
         try:
-            scored.where("is_valid").write.mode("overwrite").parquet(f"{output_dir}/scored/batch={batch_id}")
-            scored.where("not is_valid").write.mode("overwrite").parquet(
-                f"{output_dir}/quarantine/batch={batch_id}")
+            start = firsts.agg(F.min(EVENT_TIME)).first()[0]
+            if start is None:
+                return
+            seen = earlier_ids(batch_id, start - RETRY_WINDOW)
+            fresh = firsts if seen is None else firsts.join(seen, REQUEST_KEY, "left_anti")
+            arrival = fresh.select(REQUEST_KEY, EVENT_TIME)
+            scored = scoring.score_requests(fresh, saved, codes, dedupe=False).join(arrival, REQUEST_KEY)
+            scored = scored.persist()
+            try:
+                scored.where("is_valid").write.mode("overwrite").parquet(f"{output_dir}/scored/batch={batch_id}")
+                scored.where("not is_valid").write.mode("overwrite").parquet(
+                    f"{output_dir}/quarantine/batch={batch_id}")
+            finally:
+                scored.unpersist()
         finally:
-            scored.unpersist()
+            firsts.unpersist()
 
-    stream = request_stream(spark, source_dir, schema, files_per_batch)
     return (
         stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
