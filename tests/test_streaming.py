@@ -75,3 +75,26 @@ def test_failure_counts_stream(spark):
     batch = scoring.failure_counts(scoring.score_requests(df, saved_models(spark), codes(spark)), FIELDS)
     assert got == {r["field"]: r["failures"] for r in batch.collect()}
     assert got["model_id"] == 1 and got["ocean_proximity"] == 1
+
+
+def test_stream_keeps_earliest_of_differing_copies(spark):
+    # Made-up copies of one request that differ: the earlier one lacks its longitude.
+    t0 = dt.datetime(2021, 6, 1, 9, 0)
+    base = [34.1, 30, 2000, 400, 1000, 380, 4.1, "INLAND"]
+    rows = [(77, 1, t0, t0 + dt.timedelta(minutes=3), -118.3, *base),
+            (77, 1, t0, t0, None, *base),
+            (78, 1, t0, t0 + dt.timedelta(minutes=1), -119.0, *base),
+            (78, 1, t0, t0 + dt.timedelta(minutes=50), -300.0, *base)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    work = tempfile.mkdtemp(prefix="stream-copies-")
+    spark.createDataFrame(rows[:3], SCHEMA).coalesce(1).write.parquet(f"{work}/landing/a")
+    q = stream.start_scoring(spark, f"{work}/landing/*", df.schema, saved_models(spark), codes(spark),
+                             f"{work}/out", f"{work}/ckpt")
+    q.awaitTermination()
+    spark.createDataFrame(rows[3:], SCHEMA).coalesce(1).write.parquet(f"{work}/landing/b")
+    q = stream.start_scoring(spark, f"{work}/landing/*", df.schema, saved_models(spark), codes(spark),
+                             f"{work}/out", f"{work}/ckpt")
+    q.awaitTermination()
+    got = sorted(stream.read_scored_output(spark, f"{work}/out", "request_id bigint").collect())
+    batch = sorted(scoring.score_requests(df, saved_models(spark), codes(spark)).collect())
+    assert got == batch and len(got) == 2
