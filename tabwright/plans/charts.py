@@ -81,7 +81,7 @@ def events_value_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names) for the chart jobs.
+# Expected-result SQL (DuckDB, tables as views under their names) for the chart jobs.
 
 
 def _histogram_sql(values_sql: str, bins: int) -> str:

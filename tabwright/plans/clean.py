@@ -146,7 +146,7 @@ def clean_housing_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names) for the exact cleaning jobs.
+# Expected-result SQL (DuckDB, tables as views under their names) for the exact cleaning jobs.
 
 CLEAN_BLOCK_GROUPS_EXACT_SQL = f"WITH {CLEAN_TABLE_CTES_SQL} SELECT * FROM clean"
 

@@ -98,7 +98,7 @@ def lineitem_measure_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names) for the jobs whose result is exact.
+# Expected-result SQL (DuckDB, tables as views under their names) for the jobs whose result is exact.
 
 
 def _moments_sql(table: str, columns: list[str]) -> str:

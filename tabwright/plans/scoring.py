@@ -101,7 +101,7 @@ def score_block_groups_saved_model(spark: SparkSession, folder: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables as views under their names).
+# Expected-result SQL (DuckDB, tables as views under their names).
 
 _NUMERIC_RULES = [r for r in scoring.FORM_FIELDS if r.low is not None]
 

@@ -1,4 +1,4 @@
-"""Brute-force reference computations in pandas and NumPy for comparing with the Spark jobs."""
+"""Brute-force computations in pandas and NumPy for comparing with the Spark jobs."""
 
 from __future__ import annotations
 
