@@ -21,7 +21,15 @@ from tabwright.plans.housing import (
     read_table,
 )
 from tabwright.session import fresh_dir
-from tabwright.sources.csv import parse_delimited_lines, quarantine, read_csv, valid_rows, write_csv
+from tabwright.sources.csv import (
+    HOUSING_CSV_FIELDS,
+    parse_delimited_lines,
+    quarantine,
+    read_csv,
+    read_text_lines,
+    valid_rows,
+    write_csv,
+)
 
 CLEAN_SCHEMA = (
     "block_id bigint, longitude double, latitude double, housing_median_age double, total_rooms double, "
@@ -43,8 +51,8 @@ def run_clean_job(spark: SparkSession, input_path: str, output_dir: str, relativ
     """
     raw = spark.read.parquet(input_path)
     state = fit_clean_state(raw, relative_error)
-    clean_rows(raw, state).write.mode("overwrite").parquet(f"{output_dir}/clean")
-    cleaning_state_table(spark, state).coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/cleaning_state")
+    clean_rows(raw, state).write.parquet(f"{output_dir}/clean")
+    cleaning_state_table(spark, state).coalesce(1).write.parquet(f"{output_dir}/cleaning_state")
     return f"{output_dir}/clean"
 
 
@@ -96,9 +104,9 @@ def encoded_proximity_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the clean table as CSV with a header and read it back with the clean table's types."""
+    """Write the clean table as CSV with a header (replacing an earlier export) and read it back typed."""
     path = fresh_dir(spark, "export_clean_csv")
-    write_csv(clean_table(spark, folder), path)
+    write_csv(clean_table(spark, folder), path, replace=True)
     return read_csv(spark, path, CLEAN_SCHEMA)
 
 
@@ -127,17 +135,34 @@ def run_csv_clean_job(spark: SparkSession, lines: DataFrame, output_dir: str, re
     """Parse delivery lines, write the quarantine and the clean table (no key column); returns its path."""
     parsed = parse_delimited_lines(lines)
     # Parse once: the typed rows and the quarantine are written, and the fits read the typed rows.
-    parsed.write.mode("overwrite").parquet(f"{output_dir}/parsed")
+    parsed.write.parquet(f"{output_dir}/parsed")
     parsed = spark.read.parquet(f"{output_dir}/parsed")
-    quarantine(parsed).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    quarantine(parsed).write.parquet(f"{output_dir}/quarantine")
     rows = valid_rows(parsed)
     state = fit_clean_state(rows, relative_error)
     clean = apply_cleaning(rows, state, ENCODED).select(*[c for c in CLEAN_COLUMNS if c != KEY])
-    clean.write.mode("overwrite").parquet(f"{output_dir}/clean")
-    cleaning_state_table(spark, state).coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/cleaning_state")
+    clean.write.parquet(f"{output_dir}/clean")
+    cleaning_state_table(spark, state).coalesce(1).write.parquet(f"{output_dir}/cleaning_state")
     return f"{output_dir}/clean"
 
 
+def run_csv_files_job(spark: SparkSession, input_path: str, output_dir: str, relative_error: float = 0.01) -> str:
+    """Read CSV delivery files (header on line 1, declared field types), quarantine bad lines, clean the rest.
+
+    Each file is read whole so that its lines keep their numbers; the header line is checked
+    against the declared field names (a leading byte-order mark is ignored) and skipped.
+    """
+    lines = read_text_lines(spark, input_path)
+    header = ",".join(f.name for f in HOUSING_CSV_FIELDS)
+    bad_headers = (
+        lines.where((F.col("line_no") == 1) & (F.regexp_replace("line", "^\ufeff", "") != F.lit(header)))
+        .select("file_name").limit(1).collect()
+    )
+    if bad_headers:
+        raise ValueError(f"{bad_headers[0]['file_name']}: the header does not name the expected fields")
+    return run_csv_clean_job(spark, lines, output_dir, relative_error)
+
+
 def clean_housing_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the raw CSV deliveries, quarantine bad lines, and clean the rest (approximate fences)."""
     out = fresh_dir(spark, "clean_housing_csv")

@@ -54,10 +54,10 @@ def run_score_job(spark: SparkSession, requests_path: str, models_path: str, cod
     scored = scoring.score_requests(
         spark.read.parquet(requests_path), spark.read.parquet(models_path), spark.read.parquet(codes_path), cap=cap
     )
-    scored.write.mode("overwrite").parquet(f"{output_dir}/requests")
+    scored.write.parquet(f"{output_dir}/requests")
     both = spark.read.parquet(f"{output_dir}/requests")
-    both.where("is_valid").write.mode("overwrite").parquet(f"{output_dir}/scored")
-    both.where("not is_valid").write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    both.where("is_valid").write.parquet(f"{output_dir}/scored")
+    both.where("not is_valid").write.parquet(f"{output_dir}/quarantine")
     return output_dir
 
 

@@ -56,13 +56,14 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     """Write a folder of CSV part files with a header line; NULL becomes an empty field.
 
-    An earlier output at the same path is replaced. Doubles are written in their shortest exact
-    form, so reading back with the same schema gives the same values.
+    With ``replace`` an earlier output at the same path is replaced; otherwise an existing path is
+    an error, so nothing is removed by accident. Doubles are written in their shortest exact form,
+    so reading back with the same schema gives the same values.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -21,9 +21,9 @@ PARAMETERS_SCHEMA = (
 
 def save_model(parameters: DataFrame, path: str, cleaning_state: DataFrame | None = None) -> None:
     """Write the parameter table (and the cleaning state beside it) under ``path``."""
-    parameters.coalesce(1).write.mode("overwrite").parquet(f"{path}/parameters")
+    parameters.coalesce(1).write.parquet(f"{path}/parameters")
     if cleaning_state is not None:
-        cleaning_state.coalesce(1).write.mode("overwrite").parquet(f"{path}/cleaning_state")
+        cleaning_state.coalesce(1).write.parquet(f"{path}/cleaning_state")
 
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:

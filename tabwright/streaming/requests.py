@@ -138,7 +138,11 @@ def start_failure_counts(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
 ):
-    """Keep per-check failure counts of arriving requests; each batch rewrites the running totals."""
+    """Keep per-check failure counts of arriving requests.
+
+    The running totals live in the checkpoint's state store; each micro-batch writes a snapshot of
+    them to ``output_path/batch=<id>`` (a replayed batch replaces only its own snapshot).
+    """
     stream = request_stream(spark, source_dir, schema, files_per_batch)
     checked = scoring.validation_columns(scoring.fill_defaults(stream), codes, saved.select("model_id"))
     counts = (
@@ -149,7 +153,7 @@ def start_failure_counts(
     )
 
     def write_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        batch.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
 
     return (
         counts.writeStream.outputMode("complete")
@@ -161,12 +165,14 @@ def start_failure_counts(
 
 
 def read_failure_counts(spark: SparkSession, output_path: str, fields: list[str]) -> DataFrame:
-    """The latest totals with every field listed (0 for fields that never failed)."""
+    """The latest snapshot of the totals, every field listed (0 for fields that never failed)."""
     names = spark.createDataFrame([(f, i) for i, f in enumerate(fields)], "field string, ord int")
     try:
-        totals = spark.read.parquet(output_path)
+        snapshots = spark.read.parquet(output_path)
+        latest = snapshots.agg(F.max("batch")).first()[0]
+        totals = snapshots.where(F.col("batch") == F.lit(latest)).select("field", "failures")
     except Exception as err:  # no batch has written totals yet
-        if "PATH_NOT_FOUND" not in str(err):
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         totals = spark.createDataFrame([], "field string, failures bigint")
     return (

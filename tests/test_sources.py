@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import duckdb
+import pytest
 
 from tabwright.plans import clean
 from tabwright.sources import csv
@@ -60,6 +61,26 @@ def test_csv_round_trip_keeps_nulls(spark):
     df = spark.createDataFrame([(1, None, "a"), (2, 0.1 + 0.2, None)], "id int, x double, s string")
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
     csv.write_csv(df, path)
-    csv.write_csv(df, path)  # replaces the earlier output
+    with pytest.raises(Exception):
+        csv.write_csv(df, path)  # an existing output is not removed unless asked
+    csv.write_csv(df, path, replace=True)
     back = csv.read_csv(spark, path, "id int, x double, s string")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_csv_files_job_matches_lines_table(spark, sf):
+    lines = duckdb.sql(f"SELECT file_name, line_no, line FROM '{sf}/csv_lines.parquet' ORDER BY 1, 2").fetchall()
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    files: dict[str, list[str]] = {}
+    for name, _, line in lines:
+        files.setdefault(name, []).append(line)
+    for name, body in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(body) + "\n")
+    out = tempfile.mkdtemp(prefix="deliveries-out-")
+    path = clean.run_csv_files_job(spark, folder, out)
+    from_files = spark.read.parquet(path)
+    from_table = spark.read.parquet(clean.run_csv_clean_job(spark, spark.read.parquet(f"{sf}/csv_lines.parquet"),
+                                                            tempfile.mkdtemp(prefix="lines-out-")))
+    assert from_files.count() == from_table.count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == clean.csv_quarantine(spark, sf).count()
