@@ -1,148 +1,154 @@
 """Exact and approximate quantiles that stay distributed.
 
 Spark's exact ``percentile`` / ``percentile_disc`` keep every distinct value of a column in one
-aggregation buffer, so their final merge runs in a single task whose memory grows with the data.
-Exact order statistics are computed here in two bounded passes instead:
-
-1. One wide aggregate gives each column's count and, from the mergeable ``percentile_approx``
-   sketch, a value bracket ``[a, b]`` around every wanted rank.
-2. One aggregate counts, per wanted rank, the values below ``a`` and inside ``[a, b]``; one grouped
-   count gives the distinct values inside the band. A running sum over that narrow band finds the
-   exact value. Only band rows are sorted, and the band holds a few ``n / accuracy`` values.
-
-The result is checked against the counts; a band that missed its rank (which the sketch's error
-bound rules out) is recomputed over the whole column.
+aggregation buffer, so their final merge runs in a single task whose memory grows with the data;
+a high-accuracy ``percentile_approx`` sketch has the same problem in a global aggregate with many
+partitions. Exact order statistics are found here by histogram refinement instead, with only
+counts, minima and maxima in the aggregation buffers:
+
+1. One aggregate gives each column's count, minimum and maximum.
+2. One grouped count splits each column's range into ``buckets`` equal-width buckets (combined
+   map-side; at most ``buckets`` rows per column reach the driver). The cumulative counts show
+   which bucket holds each wanted rank and how many values lie below it.
+3. A bucket that holds a single value answers at once; a bucket with few rows is finished by
+   counting its distinct values; a crowded bucket is split again over its own minimum and maximum
+   (the bucket expression is monotone, so ranks add up across levels).
+
+Each level is one pass for all columns and ranks together; two or three passes are typical.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import present
 from tabwright.operators.partitioning import spread_for_passes
 
-DEFAULT_ACCURACY = 20000
+DEFAULT_BUCKETS = 4096
+# Wanted ranks whose buckets hold at most this many rows in total are finished by one grouped
+# count of their distinct values, collected to the driver; crowded buckets are split again.
+LOCAL_BAND_ROWS = 1_000_000
+MAX_LEVELS = 64
+
+
+@dataclass
+class _Node:
+    """A value range of one column: the rows whose bucket at each earlier level matched."""
+
+    nid: int
+    column: str
+    chain: list[tuple[float, float, int]]  # (lo, width, bucket) per earlier level
+    lo: float
+    width: float
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Target:
     tid: int
     column: str
-    rank: int  # 1-based rank among the n sorted non-missing values
-    lo: float | None
-    hi: float | None
+    rank: int  # 1-based rank within the node
+    node: int
+    value: float | None = None
+    done: bool = False
+    resolve: tuple | None = field(default=None)  # chain that selects the rows to finish on
 
 
-def _sketch(df: DataFrame, columns: list[str], probs: list[float], accuracy: int) -> tuple[dict, dict]:
-    delta = 3.0 / accuracy
-    bracket = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    aggs = []
-    for i, c in enumerate(columns):
-        value = present(df, c).cast("double")
-        aggs.append(F.count(value).alias(f"n{i}"))
-        aggs.append(F.percentile_approx(value, bracket, accuracy).alias(f"q{i}"))
-    row = df.agg(*aggs).first()
-    counts = {c: row[f"n{i}"] for i, c in enumerate(columns)}
-    brackets = {}
-    for i, c in enumerate(columns):
-        qs = row[f"q{i}"]
-        brackets[c] = dict(zip(bracket, qs)) if qs is not None else {}
-    return counts, brackets
-
+def _bucket(value: Column, lo: float, width: float, buckets: int) -> Column:
+    raw = F.floor((value - F.lit(lo)) / F.lit(width))
+    return F.least(F.greatest(raw, F.lit(0).cast("long")), F.lit(buckets - 1).cast("long")).cast("int")
 
-# Bands whose rows together stay under this count are finished on the driver after one grouped
-# count; larger bands are ranked with a window, one task per wanted rank.
-LOCAL_BAND_ROWS = 1_000_000
 
+def _in_chain(value: Column, chain, buckets: int) -> Column:
+    cond = value.isNotNull()
+    for lo, width, b in chain:
+        cond = cond & (_bucket(value, lo, width, buckets) == F.lit(b))
+    return cond
 
-def _band_pass(df: DataFrame, targets: list[_Target]) -> dict[int, float | None]:
-    """Exact value at each target's rank, or None where the target's band missed it.
 
-    One aggregate counts, per target, the values below its band and inside it. The distinct
-    values inside the bands are then counted by a grouped aggregate; if the band rows are few
-    (the usual case, a few ``n / accuracy`` per target) the grouped counts are finished on the
-    driver, otherwise a running sum over each band finds the value.
-    """
-    counts = []
-    structs = []
-    any_inside = F.lit(False)
-    for t in targets:
-        value = present(df, t.column).cast("double")
-        above_lo = F.lit(True) if t.lo is None else value >= F.lit(t.lo)
-        below_hi = F.lit(True) if t.hi is None else value <= F.lit(t.hi)
-        inside = value.isNotNull() & above_lo & below_hi
-        below = F.lit(0) if t.lo is None else F.count_if(value < F.lit(t.lo))
-        counts += [below.alias(f"b{t.tid}"), F.count_if(inside).alias(f"i{t.tid}")]
-        any_inside = any_inside | inside
-        structs.append(F.struct(F.lit(t.tid).alias("tid"), value.alias("key"), inside.alias("keep")))
-    row = df.agg(*counts).first()
-    below = {t.tid: row[f"b{t.tid}"] for t in targets}
-    band_rows = sum(row[f"i{t.tid}"] for t in targets)
-    grouped = (
-        df.where(any_inside)
-        .select(F.inline(F.array(*structs)))
-        .where(F.col("keep"))
-        .groupBy("tid", "key")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    result: dict[int, float | None] = {t.tid: None for t in targets}
-    rank = {t.tid: t.rank for t in targets}
-    if band_rows <= LOCAL_BAND_ROWS:
+def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts: dict, ranges: dict,
+                     buckets: int = DEFAULT_BUCKETS) -> dict[tuple[str, int], float | None]:
+    """Exact values at 1-based ranks ``wanted = [(column, rank), ...]`` of the non-missing values."""
+    values = {c: present(df, c).cast("double") for c in {c for c, _ in wanted}}
+    nodes: dict[int, _Node] = {}
+    targets: list[_Target] = []
+    for c in sorted(values):
+        lo, hi = ranges[c]
+        nodes[len(nodes)] = _Node(len(nodes), c, [], lo, (hi - lo) / buckets if hi > lo else 1.0)
+    node_of = {n.column: n.nid for n in nodes.values()}
+    for tid, (c, rank) in enumerate(wanted):
+        lo, hi = ranges[c]
+        t = _Target(tid, c, rank, node_of[c])
+        if lo == hi:
+            t.value, t.done = lo, True
+        targets.append(t)
+    per_target = max(1, LOCAL_BAND_ROWS // max(1, len(targets)))
+    for _ in range(MAX_LEVELS):
+        active = {t.node for t in targets if not t.done and t.resolve is None}
+        if not active:
+            break
+        structs = []
+        for nid in sorted(active):
+            n = nodes[nid]
+            v = values[n.column]
+            structs.append(F.struct(F.lit(nid).alias("nid"), _bucket(v, n.lo, n.width, buckets).alias("b"),
+                                    v.alias("v"), _in_chain(v, n.chain, buckets).alias("keep")))
+        hist = (
+            df.select(F.inline(F.array(*structs))).where(F.col("keep"))
+            .groupBy("nid", "b").agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            .collect()
+        )
+        by_node: dict[int, list] = {}
+        for r in hist:
+            by_node.setdefault(r["nid"], []).append((r["b"], r["cnt"], r["lo"], r["hi"]))
+        for t in targets:
+            if t.done or t.resolve is not None or t.node not in active:
+                continue
+            n = nodes[t.node]
+            below = 0
+            for b, cnt, blo, bhi in sorted(by_node.get(t.node, [])):
+                if below + cnt >= t.rank:
+                    rank_in = t.rank - below
+                    chain = n.chain + [(n.lo, n.width, b)]
+                    if blo == bhi:
+                        t.value, t.done = blo, True
+                    elif cnt <= per_target:
+                        t.resolve, t.rank = tuple(chain), rank_in
+                    else:
+                        key = (n.column, tuple(chain))
+                        child = next((m for m in nodes.values() if (m.column, tuple(m.chain)) == key), None)
+                        if child is None:
+                            child = _Node(len(nodes), n.column, chain, blo, (bhi - blo) / buckets)
+                            nodes[child.nid] = child
+                        t.node, t.rank = child.nid, rank_in
+                    break
+                below += cnt
+    pending = [t for t in targets if t.resolve is not None and not t.done]
+    if pending:
+        structs = []
+        for t in pending:
+            v = values[t.column]
+            structs.append(F.struct(F.lit(t.tid).alias("tid"), v.alias("v"), _in_chain(v, t.resolve, buckets).alias("keep")))
+        rows = (
+            df.select(F.inline(F.array(*structs))).where(F.col("keep"))
+            .groupBy("tid", "v").agg(F.count(F.lit(1)).alias("cnt"))
+            .collect()
+        )
         by_target: dict[int, list] = {}
-        for r in grouped.collect():
-            by_target.setdefault(r["tid"], []).append((r["key"], r["cnt"]))
-        for tid, values in by_target.items():
-            cum = below[tid]
-            if cum >= rank[tid]:
-                continue  # the rank lies below the band
-            for key, cnt in sorted(values):
+        for r in rows:
+            by_target.setdefault(r["tid"], []).append((r["v"], r["cnt"]))
+        for t in pending:
+            cum = 0
+            for v, cnt in sorted(by_target.get(t.tid, [])):
                 cum += cnt
-                if cum >= rank[tid]:
-                    result[tid] = key
+                if cum >= t.rank:
+                    t.value, t.done = v, True
                     break
-        return result
-    spark = df.sparkSession
-    offsets = spark.createDataFrame([(t.tid, t.rank, below[t.tid]) for t in targets], "tid int, rank long, below long")
-    running = Window.partitionBy("tid").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    found = (
-        grouped.join(F.broadcast(offsets), "tid")
-        .withColumn("cum", F.col("below") + F.sum("cnt").over(running))
-        .where((F.col("cum") >= F.col("rank")) & (F.col("cum") - F.col("cnt") < F.col("rank")))
-        .select("tid", "key")
-        .collect()
-    )
-    for r in found:
-        result[r["tid"]] = r["key"]
-    return result
-
-
-def order_statistics(
-    df: DataFrame, wanted: list[tuple[str, int]], counts: dict, brackets: dict, probs_of: dict
-) -> dict[tuple[str, int], float | None]:
-    """Exact values at 1-based ranks ``wanted = [(column, rank), ...]`` of the non-missing values."""
-    targets = []
-    for tid, (column, rank) in enumerate(wanted):
-        p = probs_of[(column, rank)]
-        br = brackets.get(column, {})
-        delta_keys = sorted(br)
-        lo = hi = None
-        if br:
-            below = [k for k in delta_keys if k < p]
-            above = [k for k in delta_keys if k > p]
-            lo = br[below[-1]] if below else None
-            hi = br[above[0]] if above else None
-        targets.append(_Target(tid, column, rank, lo, hi))
-    values = _band_pass(df, targets) if targets else {}
-    missed = [t for t in targets if values[t.tid] is None]
-    if missed:
-        retry = [_Target(t.tid, t.column, t.rank, None, None) for t in missed]
-        values.update(_band_pass(df, retry))
-    return {(t.column, t.rank): values[t.tid] for t in targets}
+    return {(t.column, r): t.value for t, (_, r) in zip(targets, wanted)}
 
 
 def _exact_rank(p: float, n: int) -> int:
@@ -155,7 +161,7 @@ def exact_quantiles(
     columns: list[str],
     probs: list[float],
     interpolate: bool = False,
-    accuracy: int = DEFAULT_ACCURACY,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> dict[str, dict]:
     """Exact quantiles of each column over its non-missing values (NULL and NaN excluded).
 
@@ -166,16 +172,21 @@ def exact_quantiles(
     Returns ``{column: {"n": n, p: value, ...}}``; values are None when ``n`` is 0.
     """
     with spread_for_passes(df.select(*columns)) as data:
-        return _exact_quantiles(data, columns, probs, interpolate, accuracy)
+        return _exact_quantiles(data, columns, probs, interpolate, buckets)
 
 
-def _exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], interpolate: bool, accuracy: int):
-    counts, brackets = _sketch(df, columns, probs, accuracy)
+def _exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], interpolate: bool, buckets: int):
+    aggs = []
+    for i, c in enumerate(columns):
+        v = present(df, c).cast("double")
+        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    counts = {c: row[f"n{i}"] or 0 for i, c in enumerate(columns)}
+    ranges = {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
     wanted: list[tuple[str, int]] = []
-    probs_of: dict[tuple[str, int], float] = {}
     plan: dict[str, dict] = {}
     for c in columns:
-        n = counts[c] or 0
+        n = counts[c]
         plan[c] = {}
         if n == 0:
             continue
@@ -191,13 +202,12 @@ def _exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], inte
                 plan[c][p] = (k,)
                 ranks = (k,)
             for k in ranks:
-                if (c, k) not in probs_of:
-                    probs_of[(c, k)] = p
+                if (c, k) not in wanted:
                     wanted.append((c, k))
-    values = order_statistics(df, wanted, counts, brackets, probs_of)
+    values = order_statistics(df, wanted, counts, ranges, buckets) if wanted else {}
     out: dict[str, dict] = {}
     for c in columns:
-        out[c] = {"n": counts[c] or 0}
+        out[c] = {"n": counts[c]}
         for p in probs:
             spec = plan[c].get(p)
             if spec is None:

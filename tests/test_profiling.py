@@ -36,11 +36,11 @@ def test_exact_quartiles_match_brute_force(spark, sf, raw_pd):
         assert got[c]["q3"] == brute.lower_quantile(v, 0.75)
 
 
-def test_exact_quantiles_survive_a_missed_band(spark):
-    # A tiny sketch accuracy makes the first band miss; the recount over the whole column must still be exact.
+def test_exact_quantiles_with_many_refinement_levels(spark):
+    # Two buckets per level force several refinement levels; the result must still be exact.
     rows = [(None if x is None else float(x),) for x in list(range(50)) + [7.0] * 30 + [float("nan"), None]]
     df = spark.createDataFrame(rows, "x double")
-    got = exact_quantiles(df, ["x"], [0.1, 0.25, 0.5, 0.9], accuracy=2)
+    got = exact_quantiles(df, ["x"], [0.1, 0.25, 0.5, 0.9], buckets=2)
     v = brute.values(pd.Series([np.nan if r[0] is None else r[0] for r in rows], dtype="float64"))
     for p in (0.1, 0.25, 0.5, 0.9):
         assert got["x"][p] == brute.lower_quantile(v, p)
