@@ -8,6 +8,7 @@ category codes). A caller can therefore fit on training rows and apply to all ro
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -164,6 +165,33 @@ def fences_table(spark, fences: dict[str, Fences | None]) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, q1 double, q3 double, iqr double, lower double, upper double")
 
 
+def _fit_fill_and_codes(df: DataFrame, fill_columns: list[str], category: str):
+    """Fill means and label codes from one grouped pass: per label, its rows and the fill columns'
+    sums and counts (integer columns summed exactly as integers). The label groups are collected
+    only within the dictionary limit; a larger dictionary falls back to two separate fits."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for i, c in enumerate(fill_columns):
+        v = present(df, c)
+        integral = isinstance(df.schema[c].dataType, T.IntegralType)
+        aggs += [F.sum(v.cast("long") if integral else v.cast("double")).alias(f"s{i}"), F.count(v).alias(f"n{i}")]
+    groups = df.groupBy(F.col(category).alias("label")).agg(*aggs).limit(BROADCAST_DICTIONARY_LIMIT + 2).collect()
+    if len(groups) > BROADCAST_DICTIONARY_LIMIT + 1:
+        return fit_mean_fill(df, fill_columns), fit_category_codes(df, category)
+    fills: dict[str, float | int | None] = {}
+    for i, c in enumerate(fill_columns):
+        total = sum(g[f"s{i}"] or 0 for g in groups)
+        count = sum(g[f"n{i}"] for g in groups)
+        if count == 0:
+            fills[c] = None
+        elif isinstance(df.schema[c].dataType, T.IntegralType):
+            fills[c] = int(Fraction(total, count))  # truncates toward zero, exactly
+        else:
+            fills[c] = float(total) / count
+    labelled = [g for g in groups if g["label"] is not None]
+    ordered = sorted(labelled, key=lambda g: (-g["rows"], g["label"].encode("utf-8")))
+    return fills, CategoryCodes(category, [(g["label"], float(i), g["rows"]) for i, g in enumerate(ordered)])
+
+
 def fit_cleaning(
     df: DataFrame,
     fill_columns: list[str],
@@ -176,8 +204,11 @@ def fit_cleaning(
 
     The quartiles see the filled values, as the fill runs before the capping.
     """
-    fills = fit_mean_fill(df, fill_columns) if fill_columns else {}
-    codes = fit_category_codes(df, category) if category else None
+    if fill_columns and category:
+        fills, codes = _fit_fill_and_codes(df, fill_columns, category)
+    else:
+        fills = fit_mean_fill(df, fill_columns) if fill_columns else {}
+        codes = fit_category_codes(df, category) if category else None
     filled = apply_fill(df, fills)
     fences = fit_fences(filled, cap_columns, k, relative_error) if cap_columns else {}
     return CleaningState(fills, codes, fences)
