@@ -8,14 +8,14 @@ category codes). A caller can therefore fit on training rows and apply to all ro
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.functions.columns import cap_column, is_float_type, present
+from tabwright.functions.columns import cap_column, present
 from tabwright.operators.quantiles import approx_quantiles, exact_quantiles
 from tabwright.operators.ranking import consecutive_rank
 
@@ -241,9 +241,6 @@ def cleaning_state_table(spark, state: CleaningState) -> DataFrame:
     return base.unionByName(codes.withColumnRenamed("code", "value"))
 
 
-def is_float_column(df: DataFrame, name: str) -> bool:
-    return is_float_type(df.schema[name].dataType)
-
 
 def impute_mean(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fill each column's missing values with its mean (truncated for integer columns), in one fit pass."""

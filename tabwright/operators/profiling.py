@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabwright.functions.columns import is_float_type, numeric_columns, present
+from tabwright.functions.columns import numeric_columns, present
 from tabwright.operators.quantiles import exact_quantiles
 from tabwright.operators.ranking import consecutive_rank
 
@@ -254,7 +254,3 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
                 value = float(matrix[i, j])
             rows.append((a, b, value))
     return spark.createDataFrame(rows, "feature_a string, feature_b string, corr double")
-
-
-def float_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if is_float_type(f.dataType)]

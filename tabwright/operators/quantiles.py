@@ -243,9 +243,3 @@ def approx_quantiles(
         for j, p in enumerate(probs):
             out[c][p] = qs[j] if qs is not None and row[f"n{i}"] else None
     return out
-
-
-def approx_quantile_columns(df: DataFrame, columns: list[str], probs: list[float], relative_error: float = 0.01):
-    """The sketch as lazy aggregate columns (for use inside a larger single-pass aggregate)."""
-    accuracy = max(1, int(round(1.0 / relative_error)))
-    return {c: F.percentile_approx(present(df, c).cast("double"), list(probs), accuracy) for c in columns}

@@ -43,9 +43,6 @@ FORM_FIELDS = (
     FieldRule("ocean_proximity", "<1H OCEAN"),
 )
 
-PARAM_STRUCT = "struct<position:int,feature:string,mean:double,std:double,coef:double,lower:double,upper:double>"
-
-
 def checked_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROWS_LIMIT) -> DataFrame:
     """Hint a broadcast for a lookup table whose row count is known to be within ``limit``.
 

@@ -1,7 +1,5 @@
 import duckdb
-import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tabwright.operators.cleaning import apply_cleaning, fit_cleaning

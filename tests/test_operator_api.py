@@ -108,3 +108,9 @@ def test_density_with_unreachable_grid_points(spark):
         expected = np.exp(-0.5 * ((x - v) / h) ** 2).sum() / (n * h * math.sqrt(2 * math.pi))
         assert r["density"] == pytest.approx(expected, rel=1e-9, abs=1e-300)
     assert any(r["density"] == 0.0 for r in got)
+
+
+def test_encode_with_fixed_mapping(spark):
+    df = spark.createDataFrame([("INLAND",), ("inland",), (None,)], "p string")
+    got = [r["code"] for r in cleaning.encode_with_mapping(df, "p", {"<1H OCEAN": 0, "INLAND": 1}, "code").collect()]
+    assert got == [1.0, None, None]

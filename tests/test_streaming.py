@@ -2,7 +2,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tabwright.operators import scoring
 from tabwright.streaming import requests as stream
