@@ -50,21 +50,43 @@ def _score(spark: SparkSession, folder: str, cap: bool) -> DataFrame:
 
 def run_score_job(spark: SparkSession, requests_path: str, models_path: str, codes_path: str,
                   output_dir: str, cap: bool = False) -> str:
-    """Score a request table; valid rows go to ``output_dir/scored``, invalid ones to ``output_dir/quarantine``."""
+    """Score a request table in one write, split by validity into two tables.
+
+    Valid rows land in ``output_dir/requests/is_valid=true`` (the scored table) and invalid ones in
+    ``output_dir/requests/is_valid=false`` (the quarantine); see ``scored_path`` and
+    ``quarantine_path``.
+    """
     scored = scoring.score_requests(
         spark.read.parquet(requests_path), spark.read.parquet(models_path), spark.read.parquet(codes_path), cap=cap
     )
-    scored.write.parquet(f"{output_dir}/requests")
-    both = spark.read.parquet(f"{output_dir}/requests")
-    both.where("is_valid").write.parquet(f"{output_dir}/scored")
-    both.where("not is_valid").write.parquet(f"{output_dir}/quarantine")
+    scored.write.partitionBy("is_valid").parquet(f"{output_dir}/requests")
     return output_dir
 
 
+def scored_path(output_dir: str) -> str:
+    return f"{output_dir}/requests/is_valid=true"
+
+
+def quarantine_path(output_dir: str) -> str:
+    return f"{output_dir}/requests/is_valid=false"
+
+
 def read_scored(spark: SparkSession, output_dir: str) -> DataFrame:
-    cols = [REQUEST_KEY, "model_id", "is_valid", "failed_fields", "prediction", "display"]
-    return (spark.read.parquet(f"{output_dir}/scored").select(*cols)
-            .unionByName(spark.read.parquet(f"{output_dir}/quarantine").select(*cols)))
+    """The scored and the quarantined requests of a score job, with ``is_valid`` restored."""
+    cols = [REQUEST_KEY, "model_id", "failed_fields", "prediction", "display"]
+    out = None
+    for path, valid in ((scored_path(output_dir), True), (quarantine_path(output_dir), False)):
+        try:
+            part = spark.read.parquet(path).select(*cols).withColumn("is_valid", F.lit(valid))
+        except Exception as err:  # no request fell on this side
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                continue
+            raise
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return spark.createDataFrame([], "request_id bigint, model_id bigint, is_valid boolean, failed_fields string, "
+                                         "prediction double, display string")
+    return out.select(REQUEST_KEY, "model_id", "is_valid", "failed_fields", "prediction", "display")
 
 
 def score_request_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,5 +14,7 @@ def test_clean_job_from_command_line(spark, sf):
 def test_score_job_from_command_line(spark, sf):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "scored")
     main(["score", "--input", sf, "--output", out])
-    scored = spark.read.parquet(f"{out}/scored").count() + spark.read.parquet(f"{out}/quarantine").count()
+    from tabwright.plans.scoring import quarantine_path, scored_path
+
+    scored = spark.read.parquet(scored_path(out)).count() + spark.read.parquet(quarantine_path(out)).count()
     assert scored == spark.read.parquet(f"{sf}/score_requests.parquet").select("request_id").distinct().count()
