@@ -98,12 +98,24 @@ def split_fields(line):
     return F.transform(parts, _unquote)
 
 
-def _parse_fields(parts, fields):
-    """``struct(reason, typed fields...)`` of one line's field array (``parts`` is bound once)."""
+def parse_delimited_lines(lines: DataFrame, fields=HOUSING_CSV_FIELDS) -> DataFrame:
+    """Split and check every data line (line 1 of each file is the header and is skipped).
+
+    Adds ``reason``: ``empty`` (no characters), ``field_count`` (not exactly ``len(fields)`` fields),
+    ``bad_number`` (a numeric field that is not empty, ``NaN`` or a number of its kind), else NULL.
+    Every line also gets one typed column per field (meaningful where ``reason`` is NULL); empty
+    fields are NULL and ``NaN`` stays NaN.
+
+    The line is split once into an array of unquoted fields; the checks and conversions read its
+    elements in one generated projection. ``quarantine`` and ``valid_rows`` select rows without a
+    filter on ``reason``, so the optimizer has no predicate to copy below the parse.
+    """
+    data = spread(lines.where(F.col("line_no") != 1)).select(
+        "file_name", "line_no", "line", split_fields(F.col("line")).alias("__f"))
     checks = []
     typed = []
     for i, f in enumerate(fields):
-        raw = F.get(parts, i)
+        raw = F.get(F.col("__f"), i)
         if f.kind == "text":
             value = F.when(raw != "", raw)
         elif f.kind == "decimal":
@@ -118,39 +130,26 @@ def _parse_fields(parts, fields):
     for ok in checks:
         numbers_ok = numbers_ok & ok
     reason = (
-        F.when(F.size(parts) != len(fields), F.lit("field_count"))
+        F.when(F.length("line") == 0, F.lit("empty"))
+        .when(F.size("__f") != len(fields), F.lit("field_count"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
-    return F.struct(reason.alias("reason"), *[value.cast(f.spark_type).alias(f.name) for f, value in typed])
+    return data.select("file_name", "line_no", "line", reason.alias("reason"),
+                       *[value.cast(f.spark_type).alias(f.name) for f, value in typed])
 
 
-def parse_delimited_lines(lines: DataFrame, fields=HOUSING_CSV_FIELDS) -> DataFrame:
-    """Split and check every data line (line 1 of each file is the header and is skipped).
-
-    Adds ``reason``: ``empty`` (no characters), ``field_count`` (not exactly ``len(fields)`` fields),
-    ``bad_number`` (a numeric field that is not empty, ``NaN`` or a number of its kind), else NULL.
-    Valid lines also get one typed column per field; empty fields are NULL and ``NaN`` stays NaN.
-
-    The line is split once: the field array is bound to a lambda variable (``transform`` over a
-    one-element array), so the checks and conversions reuse it, even after the optimizer moves a
-    filter on ``reason`` below the projection.
-    """
-    bound = F.transform(F.array(split_fields(F.col("line"))), lambda parts: _parse_fields(parts, fields))
-    parsed = F.when(F.length("line") == 0, F.struct(
-        F.lit("empty").alias("reason"), *[F.lit(None).cast(f.spark_type).alias(f.name) for f in fields]
-    )).otherwise(F.get(bound, 0))
-    data = spread(lines.where(F.col("line_no") != 1))
-    valid = F.col("__p.reason").isNull()
-    return data.select("file_name", "line_no", "line", parsed.alias("__p")).select(
-        "file_name", "line_no", "line", F.col("__p.reason").alias("reason"),
-        *[F.when(valid, F.col(f"__p.{f.name}")).alias(f.name) for f in fields])
+def _rows_where(parsed: DataFrame, keep, columns: list[str]) -> DataFrame:
+    """Rows of ``parsed`` where ``keep`` holds, picked by a generator instead of a filter."""
+    row = F.struct(*[F.col(c) for c in columns])
+    empty = F.slice(F.array(row), 1, 0)  # an empty array of the same element type
+    return parsed.select(F.explode(F.when(keep, F.array(row)).otherwise(empty)).alias("__r")).select("__r.*")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
     """The lines that cannot become rows: ``(file_name, line_no, reason)``."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+    return _rows_where(parsed, F.col("reason").isNotNull(), ["file_name", "line_no", "reason"])
 
 
 def valid_rows(parsed: DataFrame, fields=HOUSING_CSV_FIELDS) -> DataFrame:
     """The typed rows of the valid data lines, in field order."""
-    return parsed.where(F.col("reason").isNull()).select(*[f.name for f in fields])
+    return _rows_where(parsed, F.col("reason").isNull(), [f.name for f in fields])
