@@ -32,6 +32,11 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), NON_WORD), "")
 
 
+def count_words(text: Column) -> Column:
+    """How many words ``plain_words`` finds; their case does not matter for that."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), NON_WORD), ""))
+
+
 def spaced_words(text: Column) -> Column:
     """Array of the words that ASCII white space separates, unchanged; a NULL text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
