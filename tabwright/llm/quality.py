@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.classifier import TRAINING_ROWS, TokenClassifier, bounded_sample
-from tabwright.llm.staging import read_table
+from tabwright.llm.staging import read_table, staged
 from tabwright.llm.words import plain_words
 
 #: Bounds on evidence, so that no single source of it decides beyond recall.
@@ -48,55 +48,50 @@ def _logit(p: Column) -> Column:
 
 
 def _site_rates(scored: DataFrame, prior_documents: float) -> DataFrame:
-    """``(_site, _section, _rate, _corpus)``: each section's rate of bad documents, shrunk twice, and the corpus rate."""
-    sections = scored.groupBy("_site", "_section").agg(F.count("*").alias("n"), F.sum("_bad").alias("bad"))
-    sites = sections.groupBy("_site").agg(F.sum("n").alias("sn"), F.sum("bad").alias("sbad"))
-    corpus = sites.agg((F.sum("sbad") / F.sum("sn")).alias("_corpus"))
+    """``(of_site, of_section, corpus, p_site)``: the corpus rate of bad documents, and each section's, shrunk twice."""
+    sections = scored.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("p_text").alias("bad"))
+    sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("bad").alias("site_bad"))
+    corpus = sites.agg((F.sum("site_bad") / F.sum("site_n")).alias("corpus"))
     prior = F.lit(float(prior_documents))
-    sites = sites.join(F.broadcast(corpus)).select(
-        F.col("_site").alias("_of"), "_corpus", ((F.col("sbad") + prior * F.col("_corpus")) / (F.col("sn") + prior)).alias("_above")
-    )
-    return sections.join(sites, F.col("_site").eqNullSafe(F.col("_of"))).select(
-        "_site", "_section", "_corpus", ((F.col("bad") + prior * F.col("_above")) / (F.col("n") + prior)).alias("_rate")
-    )
+    above = (F.col("site_bad") + prior * F.col("corpus")) / (F.col("site_n") + prior)
+    sites = sites.join(F.broadcast(corpus)).select(F.col("site").alias("of_site"), "corpus", above.alias("above"))
+    rate = (F.col("bad") + prior * F.col("above")) / (F.col("n") + prior)
+    joined = sections.join(sites, F.col("site").eqNullSafe(F.col("of_site")))
+    return joined.select("of_site", F.col("section").alias("of_section"), "corpus", rate.alias("p_site"))
 
 
 def judge_quality(
     docs: DataFrame, labels: DataFrame, site: Column, section: Column, id_col: str = "doc_id", text_col: str = "text",
     prior_documents: float = 50.0, threshold: float = 0.5, training_rows: int = TRAINING_ROWS,
 ) -> DataFrame:
-    """Add ``p_text``, ``p_site``, ``p_bad`` and ``kept`` to every document.
-
-    ``labels`` has ``(id_col, bad)`` with bad 0 or 1; NULL labels are ignored. ``p_text`` is the
-    classifier's probability that the document is bad, ``p_site`` the shrunken rate of its section,
-    ``p_bad`` both combined, and ``kept`` whether that lies below the threshold. A document without
-    words has no evidence of its own and takes its section's rate. Documents without site or section
-    form one of their own. Without any usable label every document is kept, with NULL probabilities.
+    """Judge every document; returns one row per input row without its text.
+
+    ``labels`` has ``(id_col, bad)`` with bad 0 or 1; NULL labels are ignored. The result has the id,
+    ``text_hash``, ``site``, ``section``, ``p_text`` (the classifier's probability that the document
+    is bad), ``p_site`` (the shrunken rate of its section), ``p_bad`` (both combined) and ``kept``
+    (whether that lies below the threshold). A document without words has no evidence of its own and
+    takes its section's rate. Documents without site or section form one of their own. Unless labels
+    of both kinds exist, every document is kept, with NULL probabilities. An empty table gives an
+    empty result.
     """
-    sample = bounded_sample(labels.where("bad is not null").select(id_col, "bad"), id_col, training_rows)
+    known = labels.where("bad is not null").select(id_col, "bad")
+    sample = bounded_sample(known, id_col, training_rows)
     text = F.col(f"`{text_col}`")
     examples = docs.select(id_col, text_col).join(F.broadcast(sample), id_col)
-    classifier = TokenClassifier(quality_tokens(text))
-    if labels.where("bad is not null").select("bad").distinct().count() < 2:
-        unknown = {name: F.lit(None).cast("double") for name in ("p_text", "p_site", "p_bad")}
-        return docs.withColumns({**unknown, "kept": F.lit(True)})
-    classifier.fit(examples, F.col("bad"))
-
-    def scored(rows: DataFrame) -> DataFrame:
-        rows = classifier.score(rows.withColumns({"_site": site, "_section": section}), "_classes")
-        return rows.withColumn("_bad", F.col("_classes")[1]).drop("_classes")
-
-    slim = docs.select(text_col, *{c for c in docs.columns if c not in (text_col, id_col)})
-    rates = _site_rates(scored(slim).select("_site", "_section", "_bad"), prior_documents)
-    rates = rates.toDF("_s", "_t", "_corpus", "_rate")
-    rows = scored(docs).join(rates, F.col("_site").eqNullSafe(F.col("_s")) & F.col("_section").eqNullSafe(F.col("_t")), "left")
+    slim = [F.col(id_col), F.xxhash64(text).alias("text_hash"), site.alias("site"), section.alias("section")]
+    if known.select("bad").distinct().count() < 2 or examples.select("bad").distinct().count() < 2:
+        unknown = [F.lit(None).cast("double").alias(name) for name in ("p_text", "p_site", "p_bad")]
+        return docs.select(*slim, *unknown, F.lit(True).alias("kept"))
+    classifier = TokenClassifier(quality_tokens(text)).fit(examples, F.col("bad"))
     empty = F.coalesce(F.trim(text), F.lit("")) == ""
-    odds = F.when(empty, _logit(F.col("_rate"))).otherwise(
-        _logit(F.col("_bad")) + _logit(F.col("_rate")) - _logit(F.col("_corpus"))
-    )
-    return rows.select(
-        *docs.columns, F.col("_bad").alias("p_text"), F.col("_rate").alias("p_site"), (1 / (1 + F.exp(-odds))).alias("p_bad")
-    ).withColumn("kept", F.col("p_bad") < threshold)
+    rows = docs.select(*slim, empty.alias("empty"), text)
+    scored = staged(classifier.score(rows, "classes").select(*rows.columns[:-1], F.col("classes")[1].alias("p_text")), "scored")
+
+    rates = _site_rates(scored, prior_documents)
+    same = F.col("site").eqNullSafe(F.col("of_site")) & F.col("section").eqNullSafe(F.col("of_section"))
+    own = F.when(F.col("empty"), 0.0).otherwise(_logit(F.col("p_text")) - _logit(F.col("corpus")))
+    joined = scored.join(rates, same).withColumn("p_bad", 1 / (1 + F.exp(-(own + _logit(F.col("p_site"))))))
+    return joined.select(id_col, "text_hash", "site", "section", "p_text", "p_site", "p_bad", (F.col("p_bad") < threshold).alias("kept"))
 
 
 def reviewed_labels(labels: DataFrame) -> DataFrame:
@@ -110,7 +105,13 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judge_quality(docs, reviewed_labels(labels), F.col("source"), F.col("lang"))
 
 
+def remove_bad(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that the quality verdict keeps."""
+    bad = judge_documents(docs, labels).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(bad.distinct(), same, "left_anti")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality verdict on every document, with the evidence that led to it."""
-    judged = judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return judged.select("doc_id", "source", "lang", "p_text", "p_site", "p_bad", "kept")
+    return judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")).drop("text_hash")
