@@ -8,22 +8,25 @@ copies never meet each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.llm.components import connected_components
 from tabwright.llm.staging import read_table, staged
-from tabwright.llm.words import WordHasher, mix
+from tabwright.llm.words import WordHasher, mix, small_batches
 
 #: Retained hash values per document.
-SKETCH_SIZE = 64
+SKETCH_SIZE = 100
 #: Standard deviations by which a sketch may understate a pair's similarity.
 SLACK = 5.0
+#: Documents of a component that are compared at once.
+BLOCK_DOCUMENTS = 32
 
 
 def _shingle_sets(texts: pa.Array, hasher: WordHasher, size: int) -> Iterator[np.ndarray]:
@@ -55,7 +58,7 @@ def shingle_sketches(docs: DataFrame, id_col: str, text_col: str, shingle_words:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
-        for batch in batches:
+        for batch in small_batches(batches, text=1):
             sets = list(_shingle_sets(batch.column(1), hasher, shingle_words))
             sums = [
                 [int(mix(s.view(np.uint64) ^ np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for s in sets]
@@ -75,7 +78,7 @@ def shingle_sketches(docs: DataFrame, id_col: str, text_col: str, shingle_words:
 def _full_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
-        for batch in batches:
+        for batch in small_batches(batches, text=1):
             sets = list(_shingle_sets(batch.column(1), hasher, shingle_words))
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets)], ["id", "full"])
 
@@ -83,54 +86,114 @@ def _full_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int)
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, f"id {kind}, full array<bigint>")
 
 
-def _least_overlap(size: Column, k: int, similarity: float) -> Column:
-    """How many kept values a sketch of this size shares at least with that of any similar document."""
-    exact = F.ceil(size * similarity)
-    sampled = F.floor(size * similarity - SLACK * F.sqrt(size * similarity * (1 - similarity)))
-    return F.greatest(F.lit(1), F.when(size < similarity * k, exact).otherwise(sampled))
+def _least_shared(k: int, similarity: float) -> Column:
+    """How many neighbouring kept values a sketch shares at least with that of any similar document.
+
+    Every value that only one of two sets holds parts at most two neighbours. Where all similar sets
+    fit into their sketches, the share of such values is known; elsewhere the sketch estimates it.
+    """
+    size = F.least("n", F.lit(k))
+    exact = F.ceil(F.round((2 * similarity - 1) * size, 6)) - 1
+    apart = size * (1 - similarity) + SLACK * F.sqrt(size * similarity * (1 - similarity))
+    return F.greatest(F.lit(1), F.when(F.col("n") <= similarity * k, exact).otherwise(F.floor(size - 2 * apart) - 1))
 
 
 def _postings(classes: DataFrame, k: int, similarity: float) -> DataFrame:
-    """``(value, rep, n, hub)``: inverted lists of each class's rarest kept values.
+    """``(value, rep, n, typical)``: inverted lists of neighbouring pairs of kept values, without needless ones.
+
+    Similar sketches share at least ``c`` such pairs, so each may leave its ``c - 1`` most frequent
+    ones out and still meets the other in a list. Passages that many documents quote so drop out.
+    """
+    later = F.slice("sketch", F.lit(2), F.greatest(F.size("sketch") - 1, F.lit(0)))
+    pairs = F.filter(F.zip_with("sketch", later, lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y))), lambda v: v.isNotNull())
+    kept = classes.select("rep", "n", F.explode(pairs).alias("value"))
+    lists = kept.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
+    shared = kept.join(lists, "value").groupBy("rep", "n").agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("shared"))
+    needed = F.greatest(F.size("shared") - _least_shared(k, similarity) + 1, F.lit(0)).cast("int")
+    typical = F.aggregate("shared", F.lit(0).cast("long"), lambda total, s: total + s["df"]) / F.least("n", F.lit(k))
+    lists = shared.select("rep", "n", typical.alias("typical"), F.explode(F.slice("shared", F.lit(1), needed)).alias("s"))
+    return lists.select("s.value", "rep", "n", "typical")
+
+
+def _hubs(postings: DataFrame, similarity: float) -> DataFrame:
+    """``(value, n, hub)``: the most typical document of comparable size in the list.
 
-    Two sketches that share ``c`` of their values also share one among the ``size - c + 1`` rarest
-    of each, so the lists of frequent values are not needed. ``hub`` is the value's smallest class.
+    Near copies of one text differ from each other more than from the text itself, which is the most typical.
     """
-    kept = classes.select("rep", "n", F.size("sketch").alias("m"), F.explode("sketch").alias("value"))
-    lists = kept.groupBy("value").agg(F.count("*").alias("df"), F.min("rep").alias("hub")).where("df > 1")
-    shared = kept.join(lists, "value").groupBy("rep", "n", "m").agg(
-        F.sort_array(F.collect_list(F.struct("df", "value", "hub"))).alias("shared")
+    best = F.max(F.struct("typical", "rep"))
+    sizes = postings.groupBy("value", "n").agg(best.alias("best")).withColumn("log_n", F.round(F.ln("n") * 1_000_000).cast("long"))
+    reach = 2 - round(log(similarity) * 1_000_000)
+    near = Window.partitionBy("value").orderBy("log_n").rangeBetween(-reach, reach)
+    return sizes.select("value", "n", F.max("best").over(near)["rep"].alias("hub"))
+
+
+def _remaining_links(postings: DataFrame, groups: DataFrame, full: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Links between components that share an inverted list, as ``(a, b)`` pairs of component ids.
+
+    The documents of the smaller component meet those of the larger one in blocks, so the rows
+    between them grow with the number of blocks and not with the number of pairs.
+    """
+    placed = postings.select("value", "rep", "n").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+    placed = staged(placed.withColumn("component", F.coalesce("component", "rep")), "placed")
+    lists = placed.groupBy("value", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.count("*").alias("members"))
+    left, right = (lists.toDF("value", *(f"{c}{side}" for c in lists.columns[1:])) for side in "ab")
+    ratio = F.lit(similarity)
+    apart = left.join(right, "value").where(
+        (F.col("componenta") < F.col("componentb"))
+        & (F.col("higha") >= F.col("lowb") * ratio)
+        & (F.col("highb") >= F.col("lowa") * ratio)
     )
-    needed = F.col("m") - _least_overlap(F.col("m"), k, similarity) + 1 - (F.col("m") - F.size("shared"))
-    return (
-        shared.withColumn("needed", needed.cast("int"))
-        .where("needed > 0")
-        .select("rep", "n", F.explode(F.slice("shared", F.lit(1), F.col("needed"))).alias("s"))
-        .select("s.value", "rep", "n", "s.hub")
+    fewer = F.max("membersa") <= F.max("membersb")
+    pairs = apart.groupBy("componenta", "componentb").agg(fewer.alias("fewer")).select(
+        F.when(F.col("fewer"), F.col("componenta")).otherwise(F.col("componentb")).alias("small"),
+        F.when(F.col("fewer"), F.col("componentb")).otherwise(F.col("componenta")).alias("large"),
     )
+    pairs = staged(pairs, "apart")
+    involved = pairs.select(F.col("small").alias("component")).unionAll(pairs.select("large")).distinct()
+    members = placed.select("component", "rep").distinct().join(involved, "component", "left_semi")
+    sets = full(members.select(F.col("rep").alias("id"))).withColumnRenamed("id", "rep")
+    members = staged(members.join(sets, "rep"), "sets")
+
+    blocks = F.ceil(F.count("*") / BLOCK_DOCUMENTS)
+    sizes = members.groupBy("component").agg(blocks.alias("blocks"))
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks"))
+    blocked = members.join(sizes, "component").groupBy(F.col("component").alias("large"), block.alias("block"))
+    blocked = blocked.agg(F.collect_list("full").alias("others"))
+
+    def linked(other: Column) -> Column:
+        low, high = F.least(F.size("full"), F.size(other)), F.greatest(F.size("full"), F.size(other))
+        return F.when(low >= high * ratio, _similar(F.col("full"), other, similarity)).otherwise(False)
+
+    meeting = pairs.join(members.withColumnRenamed("component", "small"), "small").join(blocked, "large")
+    return meeting.where(F.exists("others", linked)).select(F.col("small").alias("a"), F.col("large").alias("b")).distinct()
+
+
+def _similar(one: Column, other: Column, similarity: float) -> Column:
+    overlap = F.size(F.array_intersect(one, other))
+    return overlap * 100 >= (F.size(one) + F.size(other) - overlap) * round(similarity * 100)
 
 
 def _comparable(similarity: float) -> Column:
     return F.least("na", "nb") >= F.greatest("na", "nb") * F.lit(similarity)
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, full: DataFrame, k: int, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, classes: DataFrame, full: Callable[[DataFrame], DataFrame], k: int, similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar, after a filter by the sketch of their union."""
     sketches = classes.select("rep", "n", "sketch")
     both = pairs.join(sketches.toDF("a", "na", "sa"), "a").join(sketches.toDF("b", "nb", "sb"), "b")
-    union = F.slice(F.sort_array(F.array_union("sa", "sb")), 1, k)
+    union = F.sort_array(F.array_union("sa", "sb"))
+    union = F.when(F.greatest("na", "nb") <= k, union).otherwise(F.slice(union, 1, k))
     size = F.size("union")
     shared = F.size(F.array_intersect(F.array_intersect("union", "sa"), "sb"))
-    likely = shared >= size * similarity - SLACK * F.sqrt(size * similarity * (1 - similarity))
+    slack = F.when(F.greatest("na", "nb") <= k, 1e-6).otherwise(SLACK * F.sqrt(size * similarity * (1 - similarity)))
+    likely = shared >= size * similarity - slack
     near = staged(both.where(_comparable(similarity)).withColumn("union", union).where(likely).select("a", "b"), "pairs")
     wanted = near.select(F.col("a").alias("id")).unionAll(near.select("b")).distinct()
     sets = staged(full(wanted), "sets")
-    overlap = F.size(F.array_intersect("fa", "fb"))
-    percent = round(similarity * 100)
     return staged(
         near.join(sets.toDF("a", "fa"), "a")
         .join(sets.toDF("b", "fb"), "b")
-        .where(overlap * 100 >= (F.size("fa") + F.size("fb") - overlap) * percent)
+        .where(_similar(F.col("fa"), F.col("fb"), similarity))
         .select("a", "b"),
         "links",
     )
@@ -152,9 +215,9 @@ def near_duplicates(
     shingle. Rows without words, or without an id, are linked with nothing and kept. Rows that share
     an id count as one document in links. An empty table gives an empty result; other columns are ignored.
 
-    Every class of equal sets is first compared with the smallest class of each of its inverted
-    lists. That joins large groups of near copies by few comparisons; afterwards only list members
-    that are still in different components are compared with each other.
+    Every class of equal sets is first compared with the most typical class of each of its inverted
+    lists, which joins large groups of near copies by few comparisons. Components that still share a
+    list are then compared member by member.
     """
     rows = staged(shingle_sketches(docs, id_col, text_col, shingle_words, k), "sketches")
     key = ["n_shingles", "s1", "s2"]
@@ -170,34 +233,16 @@ def near_duplicates(
         texts = docs.join(wanted, docs[id_col] == wanted["id"], "left_semi")
         return _full_sets(texts, id_col, text_col, shingle_words).dropDuplicates()
 
-    first = postings.where("rep <> hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
+    first = postings.join(_hubs(postings, similarity), ["value", "n"]).where("rep <> hub")
+    first = first.select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
     links = _verified(first, classes, full, k, similarity)
     groups = staged(connected_components(links), "components")
 
-    placed = postings.where("rep <> hub").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-    placed = staged(placed.withColumn("component", F.coalesce("component", "rep")).drop("hub"), "placed")
-    lists = placed.groupBy("value", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    left, right = lists.toDF("value", "ca", "la", "ha"), lists.toDF("value", "cb", "lb", "hb")
-    ratio = F.lit(similarity)
-    apart = left.join(right, "value").where(
-        (F.col("ca") < F.col("cb")) & (F.col("ha") >= F.col("lb") * ratio) & (F.col("hb") >= F.col("la") * ratio)
-    )
-    members = placed.select("value", "component", "rep", "n")
-    second = (
-        apart.select("value", "ca", "cb")
-        .join(members.toDF("value", "ca", "a", "na"), ["value", "ca"])
-        .join(members.toDF("value", "cb", "b", "nb"), ["value", "cb"])
-        .where(_comparable(similarity))
-        .select("a", "b")
-        .distinct()
-    )
-    more = _verified(second, classes, full, k, similarity)
-    if not more.isEmpty():
-        groups = staged(connected_components(links.unionAll(more)), "components")
-
-    named = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
-        F.col("n").alias("n_shingles"), "s1", "s2", F.coalesce("component", "rep").alias("component")
-    )
+    more = staged(_remaining_links(postings, groups, full, similarity), "links")
+    merged = staged(connected_components(more), "components").toDF("component", "above")
+    placed = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    placed = placed.join(merged, "component", "left").withColumn("component", F.coalesce("above", "component"))
+    named = placed.withColumnRenamed("n", "n_shingles")
     named = named.groupBy(*key).agg(F.min("component").alias("component"))
     out = rows.drop("sketch").join(named, key, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

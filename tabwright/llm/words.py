@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,16 @@ def spaced_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut into pieces of about ``size`` bytes of text, or of one longer text."""
+    for batch in batches:
+        lengths = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), np.int64)
+        piece = (np.cumsum(lengths) - 1) // size
+        cuts = np.flatnonzero(np.diff(piece, prepend=-1, append=-2)).tolist()
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            yield batch.slice(low, high - low)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     x = values.astype(np.uint64, copy=True)
