@@ -127,45 +127,50 @@ def _hubs(postings: DataFrame, similarity: float) -> DataFrame:
     return sizes.select("value", "n", F.max("best").over(near)["rep"].alias("hub"))
 
 
-def _remaining_links(postings: DataFrame, groups: DataFrame, full: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+def _remaining_links(
+    postings: DataFrame, groups: DataFrame, hubs: DataFrame, full: Callable[[DataFrame], DataFrame], similarity: float
+) -> DataFrame:
     """Links between components that share an inverted list, as ``(a, b)`` pairs of component ids.
 
-    The documents of the smaller component meet those of the larger one in blocks, so the rows
-    between them grow with the number of blocks and not with the number of pairs.
+    A document outside its hub's component still belongs to the hub's family. Components meet families
+    in blocks, so the rows between them grow with the number of blocks and not with that of pairs.
     """
-    placed = postings.select("value", "rep", "n").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-    placed = staged(placed.withColumn("component", F.coalesce("component", "rep")), "placed")
-    lists = placed.groupBy("value", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.count("*").alias("members"))
-    left, right = (lists.toDF("value", *(f"{c}{side}" for c in lists.columns[1:])) for side in "ab")
-    ratio = F.lit(similarity)
-    apart = left.join(right, "value").where(
-        (F.col("componenta") < F.col("componentb"))
-        & (F.col("higha") >= F.col("lowb") * ratio)
-        & (F.col("highb") >= F.col("lowa") * ratio)
+    known = groups.withColumnRenamed("node", "rep")
+    size = known.groupBy("component").agg(F.count("*").alias("size"))
+    above = hubs.groupBy(F.col("b").alias("rep")).agg(F.min("a").alias("hub"))
+    above = above.join(known.toDF("hub", "family"), "hub", "left").select("rep", F.coalesce("family", "hub").alias("family"))
+    reps = postings.select("rep", "n").distinct().join(known.join(size, "component"), "rep", "left").join(above, "rep", "left")
+    own = F.coalesce("component", "rep")
+    rank = F.struct(F.coalesce("size", F.lit(1)).alias("size"), own.alias("component"))
+    family = F.when(F.col("component").isNull(), F.coalesce("family", "rep")).otherwise(own)
+    reps = staged(reps.select("rep", "n", rank.alias("rank"), family.alias("family")), "placed")
+
+    placed = postings.select("value", "rep").join(reps, "rep")
+    span = [F.min("n").alias("low"), F.max("n").alias("high")]
+    families = placed.groupBy("value", "family").agg(F.max("rank").alias("top"), *span).toDF("value", "family", "top", "from", "to")
+    pairs = placed.groupBy("value", "rank").agg(*span).join(families, "value").where(
+        (F.col("rank") < F.col("top")) & (F.col("high") >= F.col("from") * similarity) & (F.col("to") >= F.col("low") * similarity)
     )
-    fewer = F.max("membersa") <= F.max("membersb")
-    pairs = apart.groupBy("componenta", "componentb").agg(fewer.alias("fewer")).select(
-        F.when(F.col("fewer"), F.col("componenta")).otherwise(F.col("componentb")).alias("small"),
-        F.when(F.col("fewer"), F.col("componentb")).otherwise(F.col("componenta")).alias("large"),
+    pairs = staged(pairs.select("rank", "family").distinct(), "apart")
+    wanted = reps.join(pairs.select("rank").distinct(), "rank", "left_semi").unionByName(
+        reps.join(pairs.select("family").distinct(), "family", "left_semi")
     )
-    pairs = staged(pairs, "apart")
-    involved = pairs.select(F.col("small").alias("component")).unionAll(pairs.select("large")).distinct()
-    members = placed.select("component", "rep").distinct().join(involved, "component", "left_semi")
-    sets = full(members.select(F.col("rep").alias("id"))).withColumnRenamed("id", "rep")
-    members = staged(members.join(sets, "rep"), "sets")
-
-    blocks = F.ceil(F.count("*") / BLOCK_DOCUMENTS)
-    sizes = members.groupBy("component").agg(blocks.alias("blocks"))
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks"))
-    blocked = members.join(sizes, "component").groupBy(F.col("component").alias("large"), block.alias("block"))
-    blocked = blocked.agg(F.collect_list("full").alias("others"))
+    wanted = wanted.distinct()
+    members = staged(wanted.join(full(wanted.select(F.col("rep").alias("id"))).withColumnRenamed("id", "rep"), "rep"), "sets")
+
+    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).alias("block")
+    blocked = members.join(sizes, "family").groupBy("family", block).agg(F.collect_list(F.struct("rank", "full")).alias("others"))
 
     def linked(other: Column) -> Column:
-        low, high = F.least(F.size("full"), F.size(other)), F.greatest(F.size("full"), F.size(other))
-        return F.when(low >= high * ratio, _similar(F.col("full"), other, similarity)).otherwise(False)
+        low, high = F.least(F.size("full"), F.size(other["full"])), F.greatest(F.size("full"), F.size(other["full"]))
+        comparable = (other["rank"] > F.col("rank")) & (low >= high * similarity)
+        return F.when(comparable, _similar(F.col("full"), other["full"], similarity)).otherwise(False)
 
-    meeting = pairs.join(members.withColumnRenamed("component", "small"), "small").join(blocked, "large")
-    return meeting.where(F.exists("others", linked)).select(F.col("small").alias("a"), F.col("large").alias("b")).distinct()
+    meeting = pairs.join(members.select("rank", "full"), "rank").join(blocked, "family")
+    found = F.transform(F.filter("others", linked), lambda other: other["rank"]["component"])
+    found = meeting.select(F.col("rank.component").alias("a"), found.alias("found")).where(F.size("found") > 0)
+    return found.select("a", F.explode("found").alias("b")).distinct()
 
 
 def _similar(one: Column, other: Column, similarity: float) -> Column:
@@ -234,11 +239,11 @@ def near_duplicates(
         return _full_sets(texts, id_col, text_col, shingle_words).dropDuplicates()
 
     first = postings.join(_hubs(postings, similarity), ["value", "n"]).where("rep <> hub")
-    first = first.select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
+    first = staged(first.select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct(), "hubs")
     links = _verified(first, classes, full, k, similarity)
     groups = staged(connected_components(links), "components")
 
-    more = staged(_remaining_links(postings, groups, full, similarity), "links")
+    more = staged(_remaining_links(postings, groups, first, full, similarity), "links")
     merged = staged(connected_components(more), "components").toDF("component", "above")
     placed = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     placed = placed.join(merged, "component", "left").withColumn("component", F.coalesce("above", "component"))
