@@ -24,10 +24,14 @@ def bounded_sample(labels: DataFrame, key_col: str, rows: int = TRAINING_ROWS) -
 
 
 class TokenClassifier:
-    """Class probabilities of rows from the presence of tokens."""
+    """Class probabilities of rows from the presence of tokens.
 
-    def __init__(self, tokens: Column, features: int = 1 << 15, penalty: float = 1e-3, sparse: float = 1.0, passes: int = 60):
-        self.tokens = tokens
+    Classes are numbered from 0. One without examples gets no probability, and without any example all
+    classes are equally likely.
+    """
+
+    def __init__(self, tokens: Column, classes: int = 2, features: int = 1 << 15, penalty: float = 1e-3, sparse: float = 1.0, passes: int = 60):
+        self.tokens, self.classes = tokens, classes
         self.hashing = HashingTF(numFeatures=features, binary=True, inputCol="_tokens", outputCol="_features")
         self.regression = LogisticRegression(
             featuresCol="_features", labelCol="_label", probabilityCol="_probability", rawPredictionCol="_raw",
@@ -38,12 +42,17 @@ class TokenClassifier:
     def fit(self, examples: DataFrame, label: Column) -> TokenClassifier:
         """Fit to rows whose label is a class number from 0."""
         rows = examples.select(self.tokens.alias("_tokens"), label.cast("double").alias("_label")).where("_label is not null")
+        if rows.isEmpty():
+            return self
         self.model = PipelineModel([self.hashing, self.regression.fit(self.hashing.transform(rows))])
         return self
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """The rows with an array column ``name`` that holds each class's probability."""
+        if self.model is None:
+            return rows.withColumn(name, F.array_repeat(F.lit(1.0 / self.classes), self.classes))
         scored = self.model.transform(rows.withColumn("_tokens", self.tokens))
-        return scored.withColumn(name, vector_to_array("_probability")).drop(
+        padded = F.concat(vector_to_array("_probability"), F.array_repeat(F.lit(0.0), self.classes))
+        return scored.withColumn(name, F.slice(padded, 1, self.classes)).drop(
             "_tokens", "_features", "_raw", "_probability", "_prediction"
         )

@@ -73,13 +73,13 @@ def fit_mixture(
     ``labelled`` holds texts with their domain; rows of other domains and NULLs are ignored. Returns
     the mixture and the documents' columns other than the text with ``tokens``, ``membership`` and
     ``rate``. The whole corpus keeps its expected number of tokens. A domain without documents stays
-    short of its target. A document without words has no tokens and a rate by its prior membership.
+    short of its target. Without labelled rows every document belongs to all domains alike. A document without words has no tokens and a rate by its prior membership.
     """
     domains = list(shares)
     label = F.array_position(F.array(*map(F.lit, domains)), F.col(domain_col)) - 1
     examples = labelled.where(F.col(domain_col).isin(domains))
     text = F.col(f"`{text_col}`")
-    classifier = TokenClassifier(plain_words(text), features=1 << 14, penalty=1e-3, sparse=0.0, passes=20)
+    classifier = TokenClassifier(plain_words(text), len(domains), features=1 << 14, penalty=1e-3, sparse=0.0, passes=20)
     mixture = Mixture(domains, classifier.fit(examples, label), [])
     slim = [c for c in docs.columns if c not in (text_col, "tokens", "membership", "rate")]
     scored = classifier.score(docs.withColumn("tokens", count_words(text)), "membership")

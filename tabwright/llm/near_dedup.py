@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.components import connected_components
+from tabwright.llm.linking import link_lists
 from tabwright.llm.staging import read_table, staged
 from tabwright.llm.words import WordHasher, mix, small_batches
 
@@ -25,8 +24,6 @@ from tabwright.llm.words import WordHasher, mix, small_batches
 SKETCH_SIZE = 100
 #: Standard deviations by which a sketch may understate a pair's similarity.
 SLACK = 5.0
-#: Documents of a component that are compared at once.
-BLOCK_DOCUMENTS = 32
 
 
 def _shingle_sets(texts: pa.Array, hasher: WordHasher, size: int) -> Iterator[np.ndarray]:
@@ -115,93 +112,21 @@ def _postings(classes: DataFrame, k: int, similarity: float) -> DataFrame:
     return lists.select("s.value", "rep", "n", "typical")
 
 
-def _hubs(postings: DataFrame, similarity: float) -> DataFrame:
-    """``(value, n, hub)``: the most typical document of comparable size in the list.
-
-    Near copies of one text differ from each other more than from the text itself, which is the most typical.
-    """
-    best = F.max(F.struct("typical", "rep"))
-    sizes = postings.groupBy("value", "n").agg(best.alias("best")).withColumn("log_n", F.round(F.ln("n") * 1_000_000).cast("long"))
-    reach = 2 - round(log(similarity) * 1_000_000)
-    near = Window.partitionBy("value").orderBy("log_n").rangeBetween(-reach, reach)
-    return sizes.select("value", "n", F.max("best").over(near)["rep"].alias("hub"))
-
-
-def _remaining_links(
-    postings: DataFrame, groups: DataFrame, hubs: DataFrame, full: Callable[[DataFrame], DataFrame], similarity: float
-) -> DataFrame:
-    """Links between components that share an inverted list, as ``(a, b)`` pairs of component ids.
-
-    A document outside its hub's component still belongs to the hub's family. Components meet families
-    in blocks, so the rows between them grow with the number of blocks and not with that of pairs.
-    """
-    known = groups.withColumnRenamed("node", "rep")
-    size = known.groupBy("component").agg(F.count("*").alias("size"))
-    above = hubs.groupBy(F.col("b").alias("rep")).agg(F.min("a").alias("hub"))
-    above = above.join(known.toDF("hub", "family"), "hub", "left").select("rep", F.coalesce("family", "hub").alias("family"))
-    reps = postings.select("rep", "n").distinct().join(known.join(size, "component"), "rep", "left").join(above, "rep", "left")
-    own = F.coalesce("component", "rep")
-    rank = F.struct(F.coalesce("size", F.lit(1)).alias("size"), own.alias("component"))
-    family = F.when(F.col("component").isNull(), F.coalesce("family", "rep")).otherwise(own)
-    reps = staged(reps.select("rep", "n", rank.alias("rank"), family.alias("family")), "placed")
-
-    placed = postings.select("value", "rep").join(reps, "rep")
-    span = [F.min("n").alias("low"), F.max("n").alias("high")]
-    families = placed.groupBy("value", "family").agg(F.max("rank").alias("top"), *span).toDF("value", "family", "top", "from", "to")
-    pairs = placed.groupBy("value", "rank").agg(*span).join(families, "value").where(
-        (F.col("rank") < F.col("top")) & (F.col("high") >= F.col("from") * similarity) & (F.col("to") >= F.col("low") * similarity)
-    )
-    pairs = staged(pairs.select("rank", "family").distinct(), "apart")
-    wanted = reps.join(pairs.select("rank").distinct(), "rank", "left_semi").unionByName(
-        reps.join(pairs.select("family").distinct(), "family", "left_semi")
-    )
-    wanted = wanted.distinct()
-    members = staged(wanted.join(full(wanted.select(F.col("rep").alias("id"))).withColumnRenamed("id", "rep"), "rep"), "sets")
-
-    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
-    block = F.pmod(F.xxhash64("rep"), F.col("blocks")).alias("block")
-    blocked = members.join(sizes, "family").groupBy("family", block).agg(F.collect_list(F.struct("rank", "full")).alias("others"))
-
-    def linked(other: Column) -> Column:
-        low, high = F.least(F.size("full"), F.size(other["full"])), F.greatest(F.size("full"), F.size(other["full"]))
-        comparable = (other["rank"] > F.col("rank")) & (low >= high * similarity)
-        return F.when(comparable, _similar(F.col("full"), other["full"], similarity)).otherwise(False)
-
-    meeting = pairs.join(members.select("rank", "full"), "rank").join(blocked, "family")
-    found = F.transform(F.filter("others", linked), lambda other: other["rank"]["component"])
-    found = meeting.select(F.col("rank.component").alias("a"), found.alias("found")).where(F.size("found") > 0)
-    return found.select("a", F.explode("found").alias("b")).distinct()
-
-
-def _similar(one: Column, other: Column, similarity: float) -> Column:
-    overlap = F.size(F.array_intersect(one, other))
-    return overlap * 100 >= (F.size(one) + F.size(other) - overlap) * round(similarity * 100)
-
+def _union_filter(classes: DataFrame, k: int, similarity: float) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the pairs ``(a, b)`` that the sketch of their union allows to be similar."""
+    sketches = classes.select("rep", "n", "sketch")
 
-def _comparable(similarity: float) -> Column:
-    return F.least("na", "nb") >= F.greatest("na", "nb") * F.lit(similarity)
+    def likely(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sketches.toDF("a", "na", "sa"), "a").join(sketches.toDF("b", "nb", "sb"), "b")
+        union = F.sort_array(F.array_union("sa", "sb"))
+        both = both.withColumn("union", F.when(F.greatest("na", "nb") <= k, union).otherwise(F.slice(union, 1, k)))
+        size = F.size("union")
+        shared = F.size(F.array_intersect(F.array_intersect("union", "sa"), "sb"))
+        slack = F.when(F.greatest("na", "nb") <= k, 1e-6).otherwise(SLACK * F.sqrt(size * similarity * (1 - similarity)))
+        comparable = F.least("na", "nb") >= F.greatest("na", "nb") * F.lit(similarity)
+        return both.where(comparable & (shared >= size * similarity - slack)).select("a", "b")
 
-
-def _verified(pairs: DataFrame, classes: DataFrame, full: Callable[[DataFrame], DataFrame], k: int, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar, after a filter by the sketch of their union."""
-    sketches = classes.select("rep", "n", "sketch")
-    both = pairs.join(sketches.toDF("a", "na", "sa"), "a").join(sketches.toDF("b", "nb", "sb"), "b")
-    union = F.sort_array(F.array_union("sa", "sb"))
-    union = F.when(F.greatest("na", "nb") <= k, union).otherwise(F.slice(union, 1, k))
-    size = F.size("union")
-    shared = F.size(F.array_intersect(F.array_intersect("union", "sa"), "sb"))
-    slack = F.when(F.greatest("na", "nb") <= k, 1e-6).otherwise(SLACK * F.sqrt(size * similarity * (1 - similarity)))
-    likely = shared >= size * similarity - slack
-    near = staged(both.where(_comparable(similarity)).withColumn("union", union).where(likely).select("a", "b"), "pairs")
-    wanted = near.select(F.col("a").alias("id")).unionAll(near.select("b")).distinct()
-    sets = staged(full(wanted), "sets")
-    return staged(
-        near.join(sets.toDF("a", "fa"), "a")
-        .join(sets.toDF("b", "fb"), "b")
-        .where(_similar(F.col("fa"), F.col("fb"), similarity))
-        .select("a", "b"),
-        "links",
-    )
+    return likely
 
 
 def near_duplicates(
@@ -219,10 +144,6 @@ def near_duplicates(
     white space and compared with A-Z in lower case; a text of fewer words than a shingle is one
     shingle. Rows without words, or without an id, are linked with nothing and kept. Rows that share
     an id count as one document in links. An empty table gives an empty result; other columns are ignored.
-
-    Every class of equal sets is first compared with the most typical class of each of its inverted
-    lists, which joins large groups of near copies by few comparisons. Components that still share a
-    list are then compared member by member.
     """
     rows = staged(shingle_sketches(docs, id_col, text_col, shingle_words, k), "sketches")
     key = ["n_shingles", "s1", "s2"]
@@ -238,15 +159,8 @@ def near_duplicates(
         texts = docs.join(wanted, docs[id_col] == wanted["id"], "left_semi")
         return _full_sets(texts, id_col, text_col, shingle_words).dropDuplicates()
 
-    first = postings.join(_hubs(postings, similarity), ["value", "n"]).where("rep <> hub")
-    first = staged(first.select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct(), "hubs")
-    links = _verified(first, classes, full, k, similarity)
-    groups = staged(connected_components(links), "components")
-
-    more = staged(_remaining_links(postings, groups, first, full, similarity), "links")
-    merged = staged(connected_components(more), "components").toDF("component", "above")
-    placed = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    placed = placed.join(merged, "component", "left").withColumn("component", F.coalesce("above", "component"))
+    groups = link_lists(postings, full, similarity, _union_filter(classes, k, similarity))
+    placed = classes.join(groups, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     named = placed.withColumnRenamed("n", "n_shingles")
     named = named.groupBy(*key).agg(F.min("component").alias("component"))
     out = rows.drop("sketch").join(named, key, "left")
@@ -256,6 +170,12 @@ def near_duplicates(
     )
 
 
+def remove_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
+    """The documents, with all their columns, that are the first of their near-duplicate group."""
+    later = near_duplicates(docs, shingle_words=shingle_words).where("not kept").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by two-word shingles and a similarity of 0.8."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=2)
