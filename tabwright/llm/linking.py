@@ -45,13 +45,18 @@ def _remaining_links(
     family = F.when(F.col("component").isNull(), F.coalesce("family", "rep")).otherwise(own)
     reps = staged(reps.select("rep", "n", rank.alias("rank"), family.alias("family")), "placed")
 
+    tops = reps.groupBy("family").agg(F.max("rank").alias("top"))
+    at_home = reps.select("rank", "family").distinct().join(tops, "family").where("rank < top").select("rank", "family")
     placed = postings.select("value", "rep").join(reps, "rep")
     span = [F.min("n").alias("low"), F.max("n").alias("high")]
     families = placed.groupBy("value", "family").agg(F.max("rank").alias("top"), *span).toDF("value", "family", "top", "from", "to")
-    pairs = placed.groupBy("value", "rank").agg(*span).join(families, "value").where(
-        (F.col("rank") < F.col("top")) & (F.col("high") >= F.col("from") * similarity) & (F.col("to") >= F.col("low") * similarity)
+    guests = placed.groupBy("value", "rank", F.col("family").alias("home")).agg(*span).join(families, "value").where(
+        (F.col("family") != F.col("home"))
+        & (F.col("rank") < F.col("top"))
+        & (F.col("high") >= F.col("from") * similarity)
+        & (F.col("to") >= F.col("low") * similarity)
     )
-    pairs = staged(pairs.select("rank", "family").distinct(), "apart")
+    pairs = staged(guests.select("rank", "family").unionAll(at_home).distinct(), "apart")
     wanted = reps.join(pairs.select("rank").distinct(), "rank", "left_semi").unionByName(
         reps.join(pairs.select("family").distinct(), "family", "left_semi")
     )
@@ -67,7 +72,8 @@ def _remaining_links(
         comparable = (other["rank"] > F.col("rank")) & (low >= high * similarity)
         return F.when(comparable, _similar(F.col("full"), other["full"], similarity)).otherwise(False)
 
-    meeting = pairs.join(members.select("rank", "full"), "rank").join(blocked, "family")
+    turns = pairs.join(sizes, "family").select("rank", "family", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    meeting = turns.join(members.select("rank", "full"), "rank").join(blocked, ["family", "block"])
     found = F.transform(F.filter("others", linked), lambda other: other["rank"]["component"])
     found = meeting.select(F.col("rank.component").alias("a"), found.alias("found")).where(F.size("found") > 0)
     return found.select("a", F.explode("found").alias("b")).distinct()
