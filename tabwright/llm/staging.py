@@ -11,11 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.session import fresh_dir
 
 
+#: Whether Spark deletes a query's shuffle files as soon as the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of its own and return it as read from there."""
+    """Write ``df`` to a new folder of its own and return it as read from there.
+
+    The written table makes the query's shuffle files useless, so they go at once; jobs of many steps
+    would otherwise fill the executors' disks. The session's own setting is restored afterwards.
+    """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
