@@ -54,6 +54,9 @@ class PageTree(HTMLParser):
         self.links = 0
         self.hidden = 0
         self.run: Node | None = None
+        last = page.rfind("<")
+        if last >= 0 and ">" not in page[last:] and re.match(r"</?[a-zA-Z!]", page[last:]):
+            page = page[:last]  # a page that was cut off inside a tag
         self.feed(page)
         self.close()
         for node in reversed(self.nodes[1:]):
