@@ -18,11 +18,7 @@ from pyspark.sql import types as T
 from tabwright.functions.columns import cap_column, present
 from tabwright.operators.quantiles import approx_quantiles, exact_quantiles
 from tabwright.operators.ranking import consecutive_rank
-
-# Dictionaries up to this many labels are kept on the driver and broadcast; larger ones are joined
-# with a shuffle (adaptive execution splits a hot label).
-BROADCAST_DICTIONARY_LIMIT = 200_000
-
+from tabwright.session import fresh_dir
 
 @dataclass
 class Fences:
@@ -38,16 +34,10 @@ class Fences:
 
 @dataclass
 class CategoryCodes:
-    """Label to code dictionary; ``rows`` holds (label, code, count) when it is small enough to keep locally."""
+    """Label to code dictionary of a column: ``table`` has ``(label, code, rows)``."""
 
     column: str
-    rows: list[tuple[str, float, int]] | None
-    table: DataFrame | None = None
-
-    def as_dataframe(self, spark) -> DataFrame:
-        if self.rows is not None:
-            return spark.createDataFrame(self.rows, "label string, code double, rows bigint")
-        return self.table
+    table: DataFrame
 
 
 @dataclass
@@ -92,26 +82,21 @@ def fit_category_codes(df: DataFrame, column: str) -> CategoryCodes:
 
     Labels compare exactly as stored (binary order), like a frequency-ordered string indexer.
     """
-    counts = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("label"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    # One bounded collect: a dictionary within the limit comes back whole and is ranked here.
-    local = counts.limit(BROADCAST_DICTIONARY_LIMIT + 1).collect()
-    if len(local) <= BROADCAST_DICTIONARY_LIMIT:
-        ordered = sorted(local, key=lambda r: (-r["rows"], r["label"].encode("utf-8")))
-        return CategoryCodes(column, [(r["label"], float(i), r["rows"]) for i, r in enumerate(ordered)])
-    ranked = consecutive_rank(counts, [F.col("rows").desc(), F.col("label").asc()], "rank")
-    table = ranked.select("label", (F.col("rank") - 1).cast("double").alias("code"), "rows")
-    return CategoryCodes(column, None, table.checkpoint())
-
-
-def encode_with_codes(df: DataFrame, column: str, codes: DataFrame, out: str, small: bool = True,
-                      drop_source: bool = True) -> DataFrame:
-    """Look each label up in a ``(label, code)`` dictionary; unknown and NULL labels give NULL."""
+    return _rank_labels(df.groupBy(F.col(column).alias("label")).agg(F.count(F.lit(1)).alias("rows")), column)
+
+
+def _rank_labels(groups: DataFrame, column: str) -> CategoryCodes:
+    counts = groups.where("label is not null").select("label", "rows")
+    ranked = consecutive_rank(counts, [F.col("rows").desc(), F.col("label").asc()])
+    return CategoryCodes(column, ranked.select("label", (F.col("rank") - 1).cast("double").alias("code"), "rows"))
+
+
+def encode_with_codes(df: DataFrame, column: str, codes: DataFrame, out: str, drop_source: bool = True) -> DataFrame:
+    """Look each label up in a ``(label, code)`` dictionary; unknown and NULL labels give NULL.
+
+    Spark broadcasts the dictionary if its measured size allows that, and shuffles it otherwise.
+    """
     lookup = codes.select(F.col("label").alias("__label"), F.col("code").cast("double").alias(out))
-    lookup = F.broadcast(lookup) if small else lookup
     joined = df.join(lookup, df[column] == lookup["__label"], "left").drop("__label")
     return joined.drop(column) if drop_source else joined
 
@@ -166,30 +151,29 @@ def fences_table(spark, fences: dict[str, Fences | None]) -> DataFrame:
 
 
 def _fit_fill_and_codes(df: DataFrame, fill_columns: list[str], category: str):
-    """Fill means and label codes from one grouped pass: per label, its rows and the fill columns'
-    sums and counts (integer columns summed exactly as integers). The label groups are collected
-    only within the dictionary limit; a larger dictionary falls back to two separate fits."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    """Fill means and label codes from one grouped pass, written to the shared folder: per label, its
+    rows and the fill columns' sums and counts (integer columns summed exactly as integers)."""
+    aggs, totals = [F.count(F.lit(1)).alias("rows")], []
     for i, c in enumerate(fill_columns):
         v = present(df, c)
         integral = isinstance(df.schema[c].dataType, T.IntegralType)
         aggs += [F.sum(v.cast("long") if integral else v.cast("double")).alias(f"s{i}"), F.count(v).alias(f"n{i}")]
-    groups = df.groupBy(F.col(category).alias("label")).agg(*aggs).limit(BROADCAST_DICTIONARY_LIMIT + 2).collect()
-    if len(groups) > BROADCAST_DICTIONARY_LIMIT + 1:
-        return fit_mean_fill(df, fill_columns), fit_category_codes(df, category)
+        total = F.sum(F.col(f"s{i}").cast("decimal(28,0)")) if integral else F.sum(f"s{i}")
+        totals += [total.alias(f"s{i}"), F.sum(f"n{i}").alias(f"n{i}")]
+    path = fresh_dir(df.sparkSession, "labels")
+    df.groupBy(F.col(category).alias("label")).agg(*aggs).write.parquet(path)
+    groups = df.sparkSession.read.parquet(path)
+    row = groups.agg(*totals).first()
     fills: dict[str, float | int | None] = {}
     for i, c in enumerate(fill_columns):
-        total = sum(g[f"s{i}"] or 0 for g in groups)
-        count = sum(g[f"n{i}"] for g in groups)
-        if count == 0:
+        total, count = row[f"s{i}"], row[f"n{i}"]
+        if not count:
             fills[c] = None
         elif isinstance(df.schema[c].dataType, T.IntegralType):
-            fills[c] = int(Fraction(total, count))  # truncates toward zero, exactly
+            fills[c] = int(Fraction(int(total), count))  # truncates toward zero, exactly
         else:
             fills[c] = float(total) / count
-    labelled = [g for g in groups if g["label"] is not None]
-    ordered = sorted(labelled, key=lambda g: (-g["rows"], g["label"].encode("utf-8")))
-    return fills, CategoryCodes(category, [(g["label"], float(i), g["rows"]) for i, g in enumerate(ordered)])
+    return fills, _rank_labels(groups, category)
 
 
 def fit_cleaning(
@@ -219,8 +203,7 @@ def apply_cleaning(df: DataFrame, state: CleaningState, encoded_name: str | None
     out = apply_fill(df, state.fills)
     if state.codes is not None:
         name = encoded_name or f"{state.codes.column}_encoded"
-        small = state.codes.rows is not None
-        out = encode_with_codes(out, state.codes.column, state.codes.as_dataframe(df.sparkSession), name, small)
+        out = encode_with_codes(out, state.codes.column, state.codes.table, name)
     return apply_caps(out, state.fences)
 
 
@@ -235,7 +218,7 @@ def cleaning_state_table(spark, state: CleaningState) -> DataFrame:
     base = spark.createDataFrame(rows, schema)
     if state.codes is None:
         return base
-    codes = state.codes.as_dataframe(spark).select(
+    codes = state.codes.table.select(
         F.lit("code").alias("kind"), F.lit(state.codes.column).alias("feature"), "label", "code"
     )
     return base.unionByName(codes.withColumnRenamed("code", "value"))
@@ -250,8 +233,7 @@ def impute_mean(df: DataFrame, columns: list[str]) -> DataFrame:
 def encode_category(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
     """Replace labels with frequency-ordered double codes (0 = most frequent); the label column is dropped."""
     codes = fit_category_codes(df, column)
-    return encode_with_codes(df, column, codes.as_dataframe(df.sparkSession), out or f"{column}_encoded",
-                             small=codes.rows is not None)
+    return encode_with_codes(df, column, codes.table, out or f"{column}_encoded")
 
 
 def iqr_fences(df: DataFrame, columns: list[str], k: float = 1.5, relative_error: float | None = 0.01) -> DataFrame:

@@ -10,30 +10,25 @@ counts, minima and maxima in the aggregation buffers:
 2. One grouped count splits each column's range into ``buckets`` equal-width buckets (combined
    map-side; at most ``buckets`` rows per column reach the driver). The cumulative counts show
    which bucket holds each wanted rank and how many values lie below it.
-3. A bucket that holds a single value answers at once; a bucket with few rows is finished by
-   counting its distinct values; a crowded bucket is split again over its own minimum and maximum
-   (the bucket expression is monotone, so ranks add up across levels).
+3. A bucket that holds a single value answers; any other is split again over its own minimum and
+   maximum (the bucket expression is monotone, so ranks add up across levels).
 
-Each level is one pass for all columns and ranks together; two or three passes are typical.
+Each level is one pass for all columns and ranks together; two to four passes are typical.
+Infinities are counted apart, as they have no place in a bucket.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import present
-from tabwright.operators.partitioning import spread_for_passes
 
 DEFAULT_BUCKETS = 4096
-# Wanted ranks whose buckets hold at most this many rows in total are finished by one grouped
-# count of their distinct values, collected to the driver; crowded buckets are split again.
-LOCAL_BAND_ROWS = 1_000_000
-MAX_LEVELS = 64
 
 
 @dataclass
@@ -45,6 +40,7 @@ class _Node:
     chain: list[tuple[float, float, int]]  # (lo, width, bucket) per earlier level
     lo: float
     width: float
+    span: tuple[float, float] | None = None
 
 
 @dataclass
@@ -55,7 +51,15 @@ class _Target:
     node: int
     value: float | None = None
     done: bool = False
-    resolve: tuple | None = field(default=None)  # chain that selects the rows to finish on
+
+
+def _finite(df: DataFrame, column: str) -> Column:
+    value = present(df, column).cast("double")
+    return F.when(F.abs(value) < math.inf, value)
+
+
+def _width(lo: float, hi: float, buckets: int) -> float:
+    return max(hi / buckets - lo / buckets, 5e-324) if hi > lo else 1.0
 
 
 def _bucket(value: Column, lo: float, width: float, buckets: int) -> Column:
@@ -70,15 +74,15 @@ def _in_chain(value: Column, chain, buckets: int) -> Column:
     return cond
 
 
-def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts: dict, ranges: dict,
+def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], ranges: dict,
                      buckets: int = DEFAULT_BUCKETS) -> dict[tuple[str, int], float | None]:
     """Exact values at 1-based ranks ``wanted = [(column, rank), ...]`` of the non-missing values."""
-    values = {c: present(df, c).cast("double") for c in {c for c, _ in wanted}}
+    values = {c: _finite(df, c) for c in {c for c, _ in wanted}}
     nodes: dict[int, _Node] = {}
     targets: list[_Target] = []
     for c in sorted(values):
         lo, hi = ranges[c]
-        nodes[len(nodes)] = _Node(len(nodes), c, [], lo, (hi - lo) / buckets if hi > lo else 1.0)
+        nodes[len(nodes)] = _Node(len(nodes), c, [], lo, _width(lo, hi, buckets))
     node_of = {n.column: n.nid for n in nodes.values()}
     for tid, (c, rank) in enumerate(wanted):
         lo, hi = ranges[c]
@@ -86,11 +90,7 @@ def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts: dict,
         if lo == hi:
             t.value, t.done = lo, True
         targets.append(t)
-    per_target = max(1, LOCAL_BAND_ROWS // max(1, len(targets)))
-    for _ in range(MAX_LEVELS):
-        active = {t.node for t in targets if not t.done and t.resolve is None}
-        if not active:
-            break
+    while active := {t.node for t in targets if not t.done}:
         structs = []
         for nid in sorted(active):
             n = nodes[nid]
@@ -106,7 +106,7 @@ def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts: dict,
         for r in hist:
             by_node.setdefault(r["nid"], []).append((r["b"], r["cnt"], r["lo"], r["hi"]))
         for t in targets:
-            if t.done or t.resolve is not None or t.node not in active:
+            if t.done:
                 continue
             n = nodes[t.node]
             below = 0
@@ -116,39 +116,18 @@ def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], counts: dict,
                     chain = n.chain + [(n.lo, n.width, b)]
                     if blo == bhi:
                         t.value, t.done = blo, True
-                    elif cnt <= per_target:
-                        t.resolve, t.rank = tuple(chain), rank_in
+                    elif len(by_node[t.node]) == 1 and (blo, bhi) == n.span:
+                        raise ArithmeticError(f"values of {n.column} between {blo!r} and {bhi!r} cannot be told apart")
                     else:
                         key = (n.column, tuple(chain))
                         child = next((m for m in nodes.values() if (m.column, tuple(m.chain)) == key), None)
                         if child is None:
-                            child = _Node(len(nodes), n.column, chain, blo, (bhi - blo) / buckets)
+                            child = _Node(len(nodes), n.column, chain, blo, _width(blo, bhi, buckets), (blo, bhi))
                             nodes[child.nid] = child
                         t.node, t.rank = child.nid, rank_in
                     break
                 below += cnt
-    pending = [t for t in targets if t.resolve is not None and not t.done]
-    if pending:
-        structs = []
-        for t in pending:
-            v = values[t.column]
-            structs.append(F.struct(F.lit(t.tid).alias("tid"), v.alias("v"), _in_chain(v, t.resolve, buckets).alias("keep")))
-        rows = (
-            df.select(F.inline(F.array(*structs))).where(F.col("keep"))
-            .groupBy("tid", "v").agg(F.count(F.lit(1)).alias("cnt"))
-            .collect()
-        )
-        by_target: dict[int, list] = {}
-        for r in rows:
-            by_target.setdefault(r["tid"], []).append((r["v"], r["cnt"]))
-        for t in pending:
-            cum = 0
-            for v, cnt in sorted(by_target.get(t.tid, [])):
-                cum += cnt
-                if cum >= t.rank:
-                    t.value, t.done = v, True
-                    break
-    return {(t.column, r): t.value for t, (_, r) in zip(targets, wanted)}
+    return {key: t.value for t, key in zip(targets, wanted)}
 
 
 def _exact_rank(p: float, n: int) -> int:
@@ -171,15 +150,16 @@ def exact_quantiles(
 
     Returns ``{column: {"n": n, p: value, ...}}``; values are None when ``n`` is 0.
     """
-    with spread_for_passes(df.select(*columns)) as data:
-        return _exact_quantiles(data, columns, probs, interpolate, buckets)
+    return _exact_quantiles(df.select(*columns), columns, probs, interpolate, buckets)
 
 
 def _exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], interpolate: bool, buckets: int):
     aggs = []
     for i, c in enumerate(columns):
         v = present(df, c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        finite = _finite(df, c)
+        aggs += [F.count(v).alias(f"n{i}"), F.min(finite).alias(f"lo{i}"), F.max(finite).alias(f"hi{i}"),
+                 F.count_if(v == -math.inf).alias(f"below{i}"), F.count(finite).alias(f"finite{i}")]
     row = df.agg(*aggs).first()
     counts = {c: row[f"n{i}"] or 0 for i, c in enumerate(columns)}
     ranges = {c: (row[f"lo{i}"], row[f"hi{i}"]) for i, c in enumerate(columns)}
@@ -204,7 +184,16 @@ def _exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], inte
             for k in ranks:
                 if (c, k) not in wanted:
                     wanted.append((c, k))
-    values = order_statistics(df, wanted, counts, ranges, buckets) if wanted else {}
+    values, inner = {}, {}
+    for c, k in wanted:
+        i = columns.index(c)
+        place = k - row[f"below{i}"]
+        if 1 <= place <= row[f"finite{i}"]:
+            inner[c, place] = (c, k)
+        else:
+            values[c, k] = -math.inf if place < 1 else math.inf
+    found = order_statistics(df, list(inner), ranges, buckets) if inner else {}
+    values |= {inner[key]: value for key, value in found.items()}
     out: dict[str, dict] = {}
     for c in columns:
         out[c] = {"n": counts[c]}
@@ -215,7 +204,7 @@ def _exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], inte
             elif interpolate:
                 k1, k2, frac = spec
                 v1, v2 = values[(c, k1)], values[(c, k2)]
-                out[c][p] = v1 + frac * (v2 - v1) if frac else v1
+                out[c][p] = v1 + frac * (v2 - v1) if frac and v1 != v2 else v1
             else:
                 out[c][p] = values[(c, spec[0])]
     return out

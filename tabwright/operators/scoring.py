@@ -2,8 +2,8 @@
 
 A model is its parameter table: one row per feature position with the scaler's mean and deviation,
 the coefficient, the intercept and optional capping fences. Models are folded into one row each
-(an ordered array of parameter structs) and joined to the rows to score by ``model_id``; the join
-side is broadcast only after its row count is checked. The prediction itself is one higher-order
+(an ordered array of parameter structs) and joined to the rows to score by ``model_id``; Spark
+broadcasts that side if its measured size allows it. The prediction itself is one higher-order
 SQL expression over that array, so no Python runs per row.
 """
 
@@ -17,9 +17,6 @@ from pyspark.sql import types as T
 
 from tabwright.functions.columns import dollars
 
-# Lookup tables up to this many rows are broadcast; larger ones are shuffle-joined.
-BROADCAST_ROWS_LIMIT = 200_000
-
 
 @dataclass(frozen=True)
 class FieldRule:
@@ -43,18 +40,6 @@ FORM_FIELDS = (
     FieldRule("ocean_proximity", "<1H OCEAN"),
 )
 
-def checked_broadcast(df: DataFrame, rows: int | None = None, limit: int = BROADCAST_ROWS_LIMIT) -> DataFrame:
-    """Hint a broadcast for a lookup table whose row count is known to be within ``limit``.
-
-    Without a known count no hint is given: Spark then broadcasts the side only when its measured
-    size is under ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks it with
-    runtime statistics), and shuffles it otherwise. Either way the size is checked, and no extra
-    job is spent counting.
-    """
-    if rows is not None and rows <= limit:
-        return F.broadcast(df)
-    return df
-
 
 def dollars_column(name: str) -> Column:
     """The display string of a numeric column: ``$`` and whole dollars with thousands separators."""
@@ -89,13 +74,13 @@ def validation_columns(df: DataFrame, codes: DataFrame, model_ids: DataFrame | N
     ``codes`` is ``(label, code)``; the matched code is kept as ``<label_field>_code``.
     """
     lookup = codes.select(F.col("label").alias("__label"), F.col("code").cast("double").alias("__code"))
-    out = df.join(checked_broadcast(lookup), F.col(label_field) == F.col("__label"), "left")
+    out = df.join(lookup, F.col(label_field) == F.col("__label"), "left")
     out = out.withColumn(f"{label_field}_code", F.col("__code"))
     valid_label = F.col("__label").isNotNull()
     names = [F.when(_field_fails(df, r, valid_label), F.lit(r.name)) for r in rules]
     if model_ids is not None:
         ids = model_ids.select(F.col(model_field).alias("__model")).distinct()
-        out = out.join(checked_broadcast(ids), F.col(model_field) == F.col("__model"), "left")
+        out = out.join(ids, F.col(model_field) == F.col("__model"), "left")
         names.append(F.when(F.col("__model").isNull(), F.lit(model_field)))
         out = out.withColumn("failed_fields", F.concat_ws(",", *names)).drop("__model")
     else:
@@ -112,15 +97,14 @@ def first_arrivals(df: DataFrame, key: str, arrival: str) -> DataFrame:
 def model_parameters(saved: DataFrame) -> DataFrame:
     """One row per saved model: ``model_id``, ``saved_at``, ``intercept`` and ``params`` ordered by position.
 
-    Repeated parameter rows (same model and position) are kept once.
+    A model must hold each position from 0 on exactly once; otherwise the job fails when it scores.
     """
-    rows = saved.dropDuplicates(["model_id", "position"])
     param = F.struct(
         F.col("position").cast("int").alias("position"), F.col("feature"), F.col("mean").cast("double").alias("mean"),
         F.col("std").cast("double").alias("std"), F.col("coef").cast("double").alias("coef"),
         F.col("lower").cast("double").alias("lower"), F.col("upper").cast("double").alias("upper"),
     )
-    return rows.groupBy("model_id").agg(
+    models = saved.groupBy("model_id").agg(
         F.max("saved_at").alias("saved_at"),
         F.first("intercept").alias("intercept"),
         F.array_sort(F.collect_list(param)).alias("params"),
@@ -129,13 +113,16 @@ def model_parameters(saved: DataFrame) -> DataFrame:
         F.min("position").alias("min_position"),
         F.max("position").alias("max_position"),
     )
+    whole = (F.col("min_position") == 0) & (F.col("n_params") == F.col("n_positions")) & (F.col("max_position") == F.col("n_params") - 1)
+    message = F.concat(F.lit("saved model "), F.col("model_id"), F.lit(" has repeated or missing positions"))
+    return models.withColumn("intercept", F.when(whole, F.col("intercept")).otherwise(F.raise_error(message).cast("double")))
 
 
 def latest_model(saved: DataFrame) -> DataFrame:
     """The parameter rows of the model with the latest ``saved_at``."""
     latest = saved.groupBy("model_id").agg(F.max("saved_at").alias("t")).orderBy(
         F.col("t").desc(), F.col("model_id").desc()).limit(1).select("model_id")
-    return saved.join(F.broadcast(latest), "model_id").dropDuplicates(["model_id", "position"])
+    return saved.join(F.broadcast(latest), "model_id")
 
 
 def feature_values(names: list[str]) -> Column:
@@ -191,7 +178,7 @@ def score_requests(
     checked = validation_columns(filled, codes, saved.select("model_id"), rules)
     label = rules[-1].name
     encoded = checked.withColumn(f"{label}_encoded", F.col(f"{label}_code"))
-    scored = encoded.join(checked_broadcast(params.select("model_id", "intercept", "params")), "model_id", "left")
+    scored = encoded.join(params.select("model_id", "intercept", "params"), "model_id", "left")
     names = [r.name for r in rules[:-1]] + [f"{label}_encoded"]
     pred = F.when(F.col("is_valid"), linear_score(feature_values(names), F.col("params"), F.col("intercept"), cap))
     return scored.select(

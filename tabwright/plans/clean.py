@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tabwright.operators import profiling
 from tabwright.operators.cleaning import apply_cleaning, cleaning_state_table, fit_category_codes
-from tabwright.operators.scoring import checked_broadcast
 from tabwright.plans.housing import (
     CATEGORY,
     CLEAN_COLUMNS,
@@ -71,7 +70,7 @@ def cleaning_state(spark: SparkSession, folder: str) -> DataFrame:
 def fit_proximity_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Label-to-code dictionary fitted by frequency: ``(label, code, rows)``."""
     codes = fit_category_codes(read_table(spark, folder, "block_groups"), CATEGORY)
-    return codes.as_dataframe(spark)
+    return codes.table
 
 
 def encode_proximity_fixed(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +79,7 @@ def encode_proximity_fixed(spark: SparkSession, folder: str) -> DataFrame:
     codes = read_table(spark, folder, "proximity_codes").select(
         F.col("label").alias("__label"), F.col("code").cast("double").alias("code"))
     return (
-        raw.join(checked_broadcast(codes), F.col(CATEGORY) == F.col("__label"), "left")
+        raw.join(codes, F.col(CATEGORY) == F.col("__label"), "left")
         .select(KEY, "loaded_at", CATEGORY, "code")
     )
 

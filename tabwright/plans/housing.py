@@ -34,41 +34,19 @@ MEASURES = FEATURES + [LABEL]
 RAW_COLUMNS = MEASURES + [CATEGORY]
 CLEAN_COLUMNS = [KEY] + FEATURES + [LABEL, ENCODED]
 
-_STATE_CACHE: dict[tuple, CleaningState] = {}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def input_identity(folder: str, table: str = "block_groups") -> tuple:
-    """Identity of an input table (path, size, modification time), for reusing state fitted on it."""
-    return _identity(table_path(folder, table))
-
-
-def _identity(path: str) -> tuple:
-    try:
-        st = os.stat(path)
-        return (path, st.st_size, st.st_mtime_ns)
-    except OSError:
-        return (path, None, None)
-
-
 def fit_clean_state(raw: DataFrame, relative_error: float | None = None) -> CleaningState:
     """Fit the fill, the label codes and the fences on the given raw rows."""
     return fit_cleaning(raw, FILL_COLUMNS, CATEGORY, FEATURES, relative_error=relative_error)
 
 
 def clean_state(spark: SparkSession, folder: str, relative_error: float | None = None) -> CleaningState:
-    """The fitted cleaning state of ``block_groups`` in ``folder`` (exact fences by default), memoized."""
-    path = table_path(folder, "block_groups")
-    key = (_identity(path), relative_error)
-    state = _STATE_CACHE.get(key)
-    if state is None or key[0][1] is None:
-        state = fit_clean_state(read_table(spark, folder, "block_groups"), relative_error)
-        if state.codes is None or state.codes.rows is not None:
-            _STATE_CACHE[key] = state
-    return state
+    """Fit the cleaning state of ``block_groups`` in ``folder`` (exact fences by default)."""
+    return fit_clean_state(read_table(spark, folder, "block_groups"), relative_error)
 
 
 def clean_rows(raw: DataFrame, state: CleaningState) -> DataFrame:

@@ -117,7 +117,7 @@ def score_block_groups_saved_model(spark: SparkSession, folder: str) -> DataFram
         F.col("label").alias("__label"), F.col("code").cast("double").alias(ENCODED))
     params = scoring.validate_parameter_table(
         scoring.latest_model(read_table(spark, folder, "saved_models")), MODEL_POSITIONS)
-    encoded = raw.join(scoring.checked_broadcast(codes), F.col(CATEGORY) == F.col("__label"), "left")
+    encoded = raw.join(codes, F.col(CATEGORY) == F.col("__label"), "left")
     pred = scoring.literal_score(params)
     return encoded.select(KEY, "loaded_at", pred.alias("prediction"))
 

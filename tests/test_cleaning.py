@@ -14,7 +14,7 @@ def test_nine_rows_by_hand(spark):
     df = spark.createDataFrame(NINE_ROWS, "id int, x int, cat string, y int")
     state = fit_cleaning(df, ["x"], "cat", ["x"], relative_error=None)
     assert state.fills == {"x": 15}  # mean 15.375 truncated, as an int column keeps its type
-    assert {r[0]: r[1] for r in state.codes.rows} == {"c": 0.0, "a": 1.0, "b": 2.0, "d": 3.0}
+    assert {r[0]: r[1] for r in state.codes.table.collect()} == {"c": 0.0, "a": 1.0, "b": 2.0, "d": 3.0}
     f = state.fences["x"]
     assert (f.q1, f.q3, f.lower, f.upper) == (2.0, 6.0, -4.0, 12.0)
     out = apply_cleaning(df, state, "cat_encoded").orderBy("id").collect()
@@ -37,7 +37,7 @@ def test_clean_table_matches_brute_force(spark, sf):
     expected, state = brute.clean(raw)
     got = housing.clean_state(spark, sf)
     assert got.fills["total_bedrooms"] == state["fill"]
-    assert {r[0]: r[1] for r in got.codes.rows} == state["codes"]
+    assert {r[0]: r[1] for r in got.codes.table.collect()} == state["codes"]
     for c, (q1, q3, lo, hi) in state["fences"].items():
         f = got.fences[c]
         assert (f.q1, f.q3, f.lower, f.upper) == (q1, q3, lo, hi)
