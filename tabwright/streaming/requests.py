@@ -8,9 +8,8 @@ across micro-batches by looking up the ids the output table already holds for th
 id, replacing that batch's folder if the batch is replayed after a failure; with the source offsets
 in the checkpoint this makes the output exactly-once.
 
-Failure counts are a streaming aggregation whose running totals live in the checkpoint's state
-store; ``dropDuplicatesWithinWatermark`` on ``received_at`` keeps one copy of each ``request_id``
-and forgets it once the watermark has passed, so that state holds only recent keys.
+Failure counts are kept the same way: each micro-batch writes the counts of the requests that no
+earlier batch counted, and reading adds the batches up.
 """
 
 from __future__ import annotations
@@ -25,21 +24,38 @@ from tabwright.operators import scoring
 REQUEST_KEY = "request_id"
 EVENT_TIME = "received_at"
 # Retries arrive within ten minutes of the first copy; ids are remembered well beyond that.
-DEDUP_DELAY = "1 hour"
 RETRY_WINDOW = dt.timedelta(hours=1)
 SCORED_COLUMNS = [REQUEST_KEY, "model_id", "is_valid", "failed_fields", "prediction", "display"]
 
 
 def request_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """Arriving requests with retries of the same ``request_id`` dropped (first copy kept)."""
+    """Arriving requests, at most ``files_per_batch`` files at a time."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return (
-        reader.parquet(source_dir)
-        .withWatermark(EVENT_TIME, DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark([REQUEST_KEY])
-    )
+    return reader.parquet(source_dir)
+
+
+def _unseen(batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame | None:
+    """The earliest copy of each request in the batch that no earlier batch wrote to ``tables``.
+
+    Only ids within ``RETRY_WINDOW`` of the batch's first arrival are looked up. A replayed batch does
+    not see itself. None for an empty batch.
+    """
+    firsts = scoring.first_arrivals(batch, REQUEST_KEY, EVENT_TIME)
+    start = batch.agg(F.min(EVENT_TIME)).first()[0]
+    if start is None:
+        return None
+    for table in tables:
+        try:
+            written = batch.sparkSession.read.parquet(table)
+        except Exception as err:  # nothing written yet
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                continue
+            raise
+        recent = written.where((F.col("batch") < batch_id) & (F.col(EVENT_TIME) >= F.lit(start - RETRY_WINDOW)))
+        firsts = firsts.join(recent.select(REQUEST_KEY), REQUEST_KEY, "left_anti")
+    return firsts
 
 
 def start_scoring(
@@ -60,40 +76,16 @@ def start_scoring(
     output table bounded by time, not a growing state). A replayed batch replaces its own folders
     and does not see itself in that lookup, so the output stays exactly-once.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
-
-    def earlier_ids(batch_id: int, since) -> DataFrame | None:
-        parts = []
-        for table in ("scored", "quarantine"):
-            try:
-                written = spark.read.parquet(f"{output_dir}/{table}")
-            except Exception as err:  # nothing written yet
-                if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                    continue
-                raise
-            parts.append(written.where((F.col("batch") < batch_id) & (F.col(EVENT_TIME) >= F.lit(since)))
-                         .select(REQUEST_KEY))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    stream = request_stream(spark, source_dir, schema, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = scoring.first_arrivals(batch, REQUEST_KEY, EVENT_TIME).persist()
+        fresh = _unseen(batch, batch_id, [f"{output_dir}/scored", f"{output_dir}/quarantine"])
+        if fresh is None:
+            return
+        fresh = fresh.persist()
         try:
-            start = firsts.agg(F.min(EVENT_TIME)).first()[0]
-            if start is None:
-                return
-            seen = earlier_ids(batch_id, start - RETRY_WINDOW)
-            fresh = firsts if seen is None else firsts.join(seen, REQUEST_KEY, "left_anti")
             arrival = fresh.select(REQUEST_KEY, EVENT_TIME)
-            scored = scoring.score_requests(fresh, saved, codes, dedupe=False).join(arrival, REQUEST_KEY)
-            scored = scored.persist()
+            scored = scoring.score_requests(fresh, saved, codes, dedupe=False).join(arrival, REQUEST_KEY).persist()
             try:
                 scored.where("is_valid").write.mode("overwrite").parquet(f"{output_dir}/scored/batch={batch_id}")
                 scored.where("not is_valid").write.mode("overwrite").parquet(
@@ -101,7 +93,7 @@ def start_scoring(
             finally:
                 scored.unpersist()
         finally:
-            firsts.unpersist()
+            fresh.unpersist()
 
     return (
         stream.writeStream.foreachBatch(write_batch)
@@ -140,24 +132,28 @@ def start_failure_counts(
 ):
     """Keep per-check failure counts of arriving requests.
 
-    The running totals live in the checkpoint's state store; each micro-batch writes a snapshot of
-    them to ``output_path/batch=<id>`` (a replayed batch replaces only its own snapshot).
+    Each micro-batch writes the ids that it counted first to ``output_path/ids/batch=<id>`` and their
+    failures to ``output_path/counts/batch=<id>``. A replayed batch replaces its own folders, so the
+    sum over all batches neither loses nor repeats a request, in whatever order the files arrive.
     """
     stream = request_stream(spark, source_dir, schema, files_per_batch)
-    checked = scoring.validation_columns(scoring.fill_defaults(stream), codes, saved.select("model_id"))
-    counts = (
-        checked.where(F.col("failed_fields") != "")
-        .select(F.explode(F.split("failed_fields", ",")).alias("field"))
-        .groupBy("field")
-        .agg(F.count(F.lit(1)).alias("failures"))
-    )
 
-    def write_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        fresh = _unseen(batch, batch_id, [f"{output_path}/ids"])
+        if fresh is None:
+            return
+        fresh = fresh.persist()
+        try:
+            checked = scoring.validation_columns(scoring.fill_defaults(fresh), codes, saved.select("model_id"))
+            failed = checked.where(F.col("failed_fields") != "").select(F.explode(F.split("failed_fields", ",")).alias("field"))
+            counts = failed.groupBy("field").agg(F.count(F.lit(1)).alias("failures"))
+            counts.write.mode("overwrite").parquet(f"{output_path}/counts/batch={batch_id}")
+            fresh.select(REQUEST_KEY, EVENT_TIME).write.mode("overwrite").parquet(f"{output_path}/ids/batch={batch_id}")
+        finally:
+            fresh.unpersist()
 
     return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write_totals)
+        stream.writeStream.foreachBatch(write_counts)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -165,12 +161,10 @@ def start_failure_counts(
 
 
 def read_failure_counts(spark: SparkSession, output_path: str, fields: list[str]) -> DataFrame:
-    """The latest snapshot of the totals, every field listed (0 for fields that never failed)."""
+    """The failures of all batches together, every field listed (0 for fields that never failed)."""
     names = spark.createDataFrame([(f, i) for i, f in enumerate(fields)], "field string, ord int")
     try:
-        snapshots = spark.read.parquet(output_path)
-        latest = snapshots.agg(F.max("batch")).first()[0]
-        totals = snapshots.where(F.col("batch") == F.lit(latest)).select("field", "failures")
+        totals = spark.read.parquet(f"{output_path}/counts").groupBy("field").agg(F.sum("failures").alias("failures"))
     except Exception as err:  # no batch has written totals yet
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
