@@ -224,6 +224,21 @@ def cleaning_state_table(spark, state: CleaningState) -> DataFrame:
     return base.unionByName(codes.withColumnRenamed("code", "value"))
 
 
+def cleaning_state_from_table(saved: DataFrame) -> CleaningState:
+    """The fitted state that ``cleaning_state_table`` wrote, ready to be applied to new rows.
+
+    The label codes stay a table; only the fills and fences, a few numbers per column, are read here.
+    """
+    values: dict[str, dict[str, float]] = {}
+    for r in saved.where("kind <> 'code'").collect():
+        values.setdefault(r["feature"], {})[r["kind"]] = r["value"]
+    fills = {c: v["fill"] for c, v in values.items() if "fill" in v}
+    fences = {c: Fences(v["q1"], v["q3"], v["lower"], v["upper"]) for c, v in values.items() if "q1" in v}
+    codes = saved.where("kind = 'code'")
+    column = codes.select("feature").first()
+    table = codes.select("label", F.col("value").alias("code"), F.lit(None).cast("long").alias("rows"))
+    return CleaningState(fills, CategoryCodes(column[0], table) if column else None, fences)
+
 
 def impute_mean(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fill each column's missing values with its mean (truncated for integer columns), in one fit pass."""

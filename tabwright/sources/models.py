@@ -2,7 +2,7 @@
 
 A saved model is a folder with two parquet tables:
 
-* ``parameters``: ``(position, feature, mean, std, coef, intercept, lower, upper)``, one row per feature
+* ``parameters``: ``(model_id, saved_at, position, feature, mean, std, coef, intercept, lower, upper)``, one row per feature
 * ``cleaning_state``: ``(kind, feature, label, value)``, the fitted fill, codes and fences
 
 Scoring reads the parameter table and needs no refit.
@@ -19,9 +19,13 @@ PARAMETERS_SCHEMA = (
 )
 
 
-def save_model(parameters: DataFrame, path: str, cleaning_state: DataFrame | None = None) -> None:
-    """Write the parameter table (and the cleaning state beside it) under ``path``."""
-    parameters.coalesce(1).write.parquet(f"{path}/parameters")
+def save_model(parameters: DataFrame, path: str, cleaning_state: DataFrame | None = None, model_id: int = 1) -> None:
+    """Write the parameter table (and the cleaning state beside it) under ``path``.
+
+    Every row gets the model's id and the time of saving, by which the scoring jobs choose a model.
+    """
+    saved = parameters.withColumns({"model_id": F.lit(model_id).cast("bigint"), "saved_at": F.current_timestamp()})
+    saved.coalesce(1).write.parquet(f"{path}/parameters")
     if cleaning_state is not None:
         cleaning_state.coalesce(1).write.parquet(f"{path}/cleaning_state")
 
