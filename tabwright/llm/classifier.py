@@ -36,7 +36,7 @@ class TokenClassifier:
         self.regression = LogisticRegression(
             featuresCol="_features", labelCol="_label", probabilityCol="_probability", rawPredictionCol="_raw",
             predictionCol="_prediction", regParam=penalty, elasticNetParam=sparse, maxIter=passes, standardization=False,
-        )
+        )
         self.model: PipelineModel | None = None
 
     def fit(self, examples: DataFrame, label: Column) -> TokenClassifier:

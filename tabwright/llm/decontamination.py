@@ -54,7 +54,7 @@ def _occurrences(texts: DataFrame, rarest: DataFrame) -> DataFrame:
 def contamination(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
     item_text_col: str = "text", window_words: int = 13, hit_share: float = 0.05,
-) -> DataFrame:
+) -> DataFrame:
     """Measure how much of each document consists of benchmark windows.
 
     Returns one row per input row: its id, ``text_hash``, ``n_words``, ``n_hit`` (words inside any
@@ -84,7 +84,7 @@ def contamination(
     return measured.select(
         F.col("doc.id").alias(id_col), "doc.text_hash", "n_words", F.size(hit).cast("long").alias("n_hit"), "items",
         F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"),
-    ).drop("copy").withColumn("contaminated", _too_much(hit_share))
+    ).drop("copy").withColumn("contaminated", _too_much(hit_share))
 
 
 def _too_much(share: float) -> Column:
@@ -104,4 +104,4 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "items",
-    )
+    )

@@ -111,7 +111,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     found = share(questions, "turn", turns, "part", parts).groupBy("part", "turn").cogroup(
         share(distinct, "part", parts, "turn", turns).groupBy("part", "turn")
-    ).applyInPandas(search, "question bigint, code bigint, distance bigint")
+    ).applyInPandas(search, "question bigint, code bigint, distance bigint")
     found = staged(found, "found")
     best = Window.partitionBy("question").orderBy("distance", "neighbour_id")
     near = found.join(ids.select("code", F.col("id").alias("neighbour_id")), "code").withColumn("place", F.row_number().over(best))

@@ -30,7 +30,7 @@ HIDDEN = frozenset("head title script style template noscript svg math iframe ob
 #: Elements that end where one of the named elements begins.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"},
-}
+}
 
 
 @dataclass

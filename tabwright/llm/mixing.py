@@ -67,7 +67,7 @@ def _fit_rates(members: DataFrame, mixture: Mixture, shares: list[float], tolera
 def fit_mixture(
     docs: DataFrame, labelled: DataFrame, shares: Mapping[str, float], text_col: str = "text", domain_col: str = "domain",
     tolerance: float = 1e-3, passes: int = 30,
-) -> tuple[Mixture, DataFrame]:
+) -> tuple[Mixture, DataFrame]:
     """Fit rates to ``docs`` for target token shares by domain.
 
     ``labelled`` holds texts with their domain; rows of other domains and NULLs are ignored. Returns

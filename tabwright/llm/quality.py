@@ -63,7 +63,7 @@ def _site_rates(scored: DataFrame, prior_documents: float) -> DataFrame:
 def judge_quality(
     docs: DataFrame, labels: DataFrame, site: Column, section: Column, id_col: str = "doc_id", text_col: str = "text",
     prior_documents: float = 50.0, threshold: float = 0.5, training_rows: int = TRAINING_ROWS,
-) -> DataFrame:
+) -> DataFrame:
     """Judge every document; returns one row per input row without its text.
 
     ``labels`` has ``(id_col, bad)`` with bad 0 or 1; NULL labels are ignored. The result has the id,

@@ -101,7 +101,7 @@ def repeated_windows(stretches: pd.DataFrame, window: int) -> pd.DataFrame:
     index = FMIndex(text, window)
     low = np.concatenate([
         np.stack(index.search(np.lib.stride_tricks.sliding_window_view(text, window)[inside[i : i + 200_000]])) for i in range(0, len(inside), 200_000)
-    ], axis=1)
+    ], axis=1)
     (found, which) = np.unique(low, axis=1, return_inverse=True)
     oldest = np.minimum.reduceat(np.append(age[index.places], len(text)), found.T.ravel())[::2]
     late = oldest[which.ravel()] < age[inside]

@@ -15,12 +15,12 @@ def test_windows_are_found_wherever_they_stand(spark):
     docs = [
         (1, f"before, {ITEM.upper()}! after"), (2, middle), (3, " ".join(ITEM.split()[:12])), (4, None), (5, ""),
         (6, "x " * 400 + middle), (7, f"{ITEM} {ITEM}"), (8, "shortÉ item"), (9, "shorté item"),
-    ]
+    ]
     found = measure(spark, docs, [(10, ITEM), (9, ITEM), (11, "ShortÉ ITEM"), (12, None), (13, "...")])
     assert found == {
         1: (17, 15, ["10", "9"], True), 2: (13, 13, ["10", "9"], True), 3: (12, 0, [], False), 4: (0, 0, [], False), 5: (0, 0, [], False),
         6: (413, 13, ["10", "9"], False), 7: (30, 30, ["10", "9"], True), 8: (2, 2, ["11"], True), 9: (2, 0, [], False),
-    }
+    }
 
 
 def test_repeated_rows_and_no_items(spark):

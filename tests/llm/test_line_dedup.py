@@ -11,7 +11,7 @@ def test_first_line_of_each_group_stays(spark):
     found = duplicate_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.line_no): r.kept for r in found} == {
         (1, 0): True, (1, 1): True, (2, 0): False, (2, 2): True, (3, 0): False, (3, 1): False,
-    }
+    }
 
 
 def test_empty_table(spark):
