@@ -1,8 +1,8 @@
 """Near-duplicate lines across a corpus by MinHash.
 
 A line's shingles are the characters from the beginning of each of its words, so they reach over word
-boundaries and an edit changes few of them. Minima of several hash functions over the shingles form a
-signature, lines that agree in a band of it are candidates, and their whole shingle sets decide.
+boundaries and an edit changes few of them. Minima of several hash functions over the shingles, two from
+each 64-bit hash, form a signature, lines that agree in a band of it are candidates, and their whole shingle sets decide.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ BANDS, BAND_ROWS = 8, 3
 
 def _shingles(line: Column) -> Column:
     """Distinct shingle hashes of a line."""
-    pattern = rf"(?<!\S)(?=(\S.{{0,{SHINGLE_CHARACTERS - 1}}}))"
+    pattern = rf"(?=(\S.{{0,{SHINGLE_CHARACTERS - 1}}}))\S+"
     return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
@@ -43,7 +43,9 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = lines.select("doc", "line_no", F.xxhash64("line").alias("line_id"), "line")
     shingles = named.select("line_id", _shingles(F.col("line")).alias("shingles"))
     each = shingles.select("line_id", F.size("shingles").alias("n"), F.explode_outer("shingles").alias("s"))
-    minima = [F.min(F.xxhash64("s", F.lit(i))).alias(f"m{i}") for i in range(BANDS * BAND_ROWS)]
+    each = each.select("line_id", "n", *(F.xxhash64("s", F.lit(i)).alias(f"h{i}") for i in range(0, BANDS * BAND_ROWS, 2)))
+    halves = [F.shiftright(f"h{i - i % 2}", 32) if i % 2 else F.col(f"h{i}").bitwiseAND(0xFFFFFFFF) for i in range(BANDS * BAND_ROWS)]
+    minima = [F.min(half).alias(f"m{i}") for i, half in enumerate(halves)]
     signatures = each.groupBy("line_id", "n").agg(*minima)
     bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + i}" for i in range(BAND_ROWS))) for b in range(BANDS)]
     members = staged(signatures.select(F.col("line_id").alias("rep"), "n", F.explode(F.array(*bands)).alias("value")), "bands")
