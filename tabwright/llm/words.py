@@ -48,7 +48,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: int, size: int = 4 <<
     """The batches cut into pieces of about ``size`` bytes of text, or of one longer text."""
     for batch in batches:
         lengths = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), np.int64)
-        piece = (np.cumsum(lengths) - 1) // size
+        piece = np.maximum(np.cumsum(lengths) - 1, 0) // size
         cuts = np.flatnonzero(np.diff(piece, prepend=-1, append=-2)).tolist()
         for low, high in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(low, high - low)

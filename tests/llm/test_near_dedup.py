@@ -57,3 +57,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_text_at_the_beginning_stay(spark):
+    for texts in ([None], [None, "", "a b c"]):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        assert sorted(r.doc_id for r in near_duplicates(docs).collect()) == list(range(len(texts)))

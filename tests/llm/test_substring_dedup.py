@@ -38,6 +38,13 @@ def test_removed_words_equal_those_of_a_scan(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found.collect()} == expected(rows, 20)
 
 
+def test_rows_without_text_at_the_beginning_stay(spark):
+    for texts in ([None], [None, "", "a b c"]):
+        rows = list(enumerate(texts))
+        found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+        assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found.collect()} == expected(rows, 20)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
