@@ -1,7 +1,7 @@
 """Near-duplicate lines across a corpus by MinHash.
 
-A line's shingles are the characters from the beginning of each of its words, so they reach over word
-boundaries and an edit changes few of them. Minima of several hash functions over the shingles, two from
+A line's shingles are the characters from each of its positions, so every character counts, also in
+lines without blanks. Minima of several hash functions over the shingles, two from
 each 64-bit hash, form a signature, lines that agree in a band of it are candidates, and their whole shingle sets decide.
 """
 
@@ -20,9 +20,17 @@ BANDS, BAND_ROWS = 8, 3
 
 
 def _shingles(line: Column) -> Column:
-    """Distinct shingle hashes of a line."""
-    pattern = rf"(?=(\S.{{0,{SHINGLE_CHARACTERS - 1}}}))\S+"
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(pattern), F.lit(1)), lambda s: F.xxhash64(s)))
+    """Distinct shingle hashes of a line without the white space around it; a shorter line is one shingle."""
+    # Four bytes a character, so that a shingle is found without counting characters from the line's beginning.
+    wide = F.encode(F.btrim(line, F.lit(" \t\r\x0b\x0c")), "UTF-32")
+    size = 4 * SHINGLE_CHARACTERS
+
+    def hashes(wide: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(wide) - size + 1, F.lit(1)), F.lit(4))
+        return F.transform(starts, lambda start: F.xxhash64(F.substr(wide, start, F.lit(size))))
+
+    # Inside a function of an array's element the encoded line is a value, which is not worked out for each shingle.
+    return F.array_distinct(F.transform(F.array(wide), hashes)[0])
 
 
 def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -14,5 +14,16 @@ def test_first_line_of_each_group_stays(spark):
     }
 
 
+def test_lines_without_blanks_are_compared_as_a_whole(spark):
+    # Made up for the test.
+    lines = [
+        "https://www.example.org/rivers/longest-of-the-north", "https://www.example.com/cooking/bread-without-yeast",
+        "我们今天在这里讨论的是河流和山脉的名称", "我们今天在这里讨论的是如何在家里烤好面包",
+        "https://www.example.org/rivers/longest-of-the-north/", "  short\r", "short",
+    ]
+    found = duplicate_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).collect()
+    assert {r.line_no for r in found if r.kept} == {0, 1, 2, 3, 5}
+
+
 def test_empty_table(spark):
     assert duplicate_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
