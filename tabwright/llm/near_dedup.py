@@ -172,8 +172,11 @@ def near_duplicates(
 
 def remove_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     """The documents, with all their columns, that are the first of their near-duplicate group."""
-    later = near_duplicates(docs, shingle_words=shingle_words).where("not kept").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    # Rows may share an id; the text's hash tells them apart, so that each is judged by its own text.
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    named = docs.select("*", row.alias("_row"))
+    later = near_duplicates(named, "_row", shingle_words=shingle_words).where("not kept").select(F.col("doc_id").alias("_row")).distinct()
+    return named.join(later, "_row", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

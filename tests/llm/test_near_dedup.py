@@ -55,6 +55,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert kept.columns == docs.columns and kept.count() == 4
 
 
+def test_rows_that_share_an_id_are_removed_by_their_own_text(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "g h i j k l"), (2, None), (3, "g h i j k l m n o p q r")]
+    kept = remove_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == set(rows) - {(2, "a b c d e f")}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
