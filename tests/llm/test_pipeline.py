@@ -17,6 +17,9 @@ def test_each_stage_acts_on_what_is_left(spark, tmp_path):
         docs.append((i, text, "en" if i % 2 else "de", f"site{i % 4}", len(text)))
         labels.append((i, 1, int(bad)))
     docs += [(1000, docs[1][1], "en", "site1", 1), (1001, LEAK, "en", "site1", 1), (1002, None, None, None, None), (1003, "", "en", "site1", 0)]
+    edited = docs[2][1].split()
+    edited[15] = edited[35] = "edited"
+    docs.append((1004, " ".join(edited), "de", "site2", 1))
     tables = {
         "documents": spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long"),
         "labels": spark.createDataFrame(labels, "doc_id long, quality int, toxic int"),
@@ -30,7 +33,7 @@ def test_each_stage_acts_on_what_is_left(spark, tmp_path):
         kept.append({r.doc_id for r in left.select("doc_id").collect()})
         if stage is not corpus_pipeline.place_in_shards:
             assert left.columns == tables["documents"].columns
-    good = {i for i in range(300) if i % 6} | {1000, 1001, 1002, 1003}
+    good = {i for i in range(300) if i % 6} | {1000, 1001, 1002, 1003, 1004}
     assert kept[0] == good
     assert kept[1] == good - {1000}
     assert kept[2] == good - {1000, 1001}
