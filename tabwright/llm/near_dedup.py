@@ -22,6 +22,8 @@ from tabwright.llm.words import WordHasher, mix, small_batches
 
 #: Retained hash values per document.
 SKETCH_SIZE = 100
+#: Similar sets surely share a pair of neighbouring values above this similarity, and below it only single ones.
+PAIRED_ABOVE = 2 / 3
 #: Standard deviations by which a sketch may understate a pair's similarity.
 SLACK = 5.0
 
@@ -84,12 +86,15 @@ def _full_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int)
 
 
 def _least_shared(k: int, similarity: float) -> Column:
-    """How many neighbouring kept values a sketch shares at least with that of any similar document.
+    """How many listed values a sketch shares at least with that of any similar document.
 
     Every value that only one of two sets holds parts at most two neighbours. Where all similar sets
     fit into their sketches, the share of such values is known; elsewhere the sketch estimates it.
     """
     size = F.least("n", F.lit(k))
+    if similarity <= PAIRED_ABOVE:
+        whole, part = F.ceil(F.round(similarity * size, 6)), F.floor(size * similarity - SLACK * F.sqrt(size * similarity * (1 - similarity)))
+        return F.greatest(F.lit(1), F.when(F.col("n") <= similarity * k, whole).otherwise(part))
     exact = F.ceil(F.round((2 * similarity - 1) * size, 6)) - 1
     apart = size * (1 - similarity) + SLACK * F.sqrt(size * similarity * (1 - similarity))
     return F.greatest(F.lit(1), F.when(F.col("n") <= similarity * k, exact).otherwise(F.floor(size - 2 * apart) - 1))
@@ -98,12 +103,12 @@ def _least_shared(k: int, similarity: float) -> Column:
 def _postings(classes: DataFrame, k: int, similarity: float) -> DataFrame:
     """``(value, rep, n, typical)``: inverted lists of neighbouring pairs of kept values, without needless ones.
 
-    Similar sketches share at least ``c`` such pairs, so each may leave its ``c - 1`` most frequent
+    Low similarities need lists of single values. Similar sketches share at least ``c`` listed values, so each may leave its ``c - 1`` most frequent
     ones out and still meets the other in a list. Passages that many documents quote so drop out.
     """
     later = F.slice("sketch", F.lit(2), F.greatest(F.size("sketch") - 1, F.lit(0)))
     pairs = F.filter(F.zip_with("sketch", later, lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y))), lambda v: v.isNotNull())
-    kept = classes.select("rep", "n", F.explode(pairs).alias("value"))
+    kept = classes.select("rep", "n", F.explode(pairs if similarity > PAIRED_ABOVE else "sketch").alias("value"))
     lists = kept.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     shared = kept.join(lists, "value").groupBy("rep", "n").agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("shared"))
     needed = F.greatest(F.size("shared") - _least_shared(k, similarity) + 1, F.lit(0)).cast("int")

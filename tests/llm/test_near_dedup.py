@@ -12,7 +12,7 @@ def shingles(text, size):
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if len(words) >= size else {tuple(words)} - {()}
 
 
-def groups(rows, size):
+def groups(rows, size, percent=80):
     sets = {i: shingles(t, size) for i, t in rows}
     parent = {i: i for i in sets}
 
@@ -23,7 +23,7 @@ def groups(rows, size):
 
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((root(a), root(b)))
                 parent[y] = x
     return {i: (len(sets[i]), root(i)) for i in sets}
@@ -55,6 +55,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert kept.columns == docs.columns and kept.count() == 4
 
 
+def test_small_sets_of_low_similarity_are_linked(spark):
+    rows = [(2 * i + j, f"a{i} b{i} c{i} {'de'[j]}{i}") for i in range(200) for j in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, similarity=0.6, shingle_words=1).collect()}
+    assert found == groups(rows, 1, 60)
+
+
 def test_rows_that_share_an_id_are_removed_by_their_own_text(spark):
     rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "g h i j k l"), (2, None), (3, "g h i j k l m n o p q r")]
     kept = remove_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
