@@ -138,3 +138,20 @@ class WordHasher:
             out[at:to] = self._slice(data[low : end[to - 1]], start[at:to] - low, end[at:to] - low)
             at = to
         return mix(out), first
+
+
+def join_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, first: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """Texts of the words marked in ``kept``, joined by blanks; the rest is as ``WordHasher.spans`` returns it."""
+    left = np.flatnonzero(kept)
+    ends = np.searchsorted(left, first)
+    size = end[left] - start[left] + 1
+    last = ends[1:][np.diff(ends) > 0] - 1
+    size[last] -= 1
+    stop = np.cumsum(size)
+    out = data.take(np.arange(size.sum()) - np.repeat(stop - size - start[left], size), mode="clip") if len(left) else np.zeros(0, np.uint8)
+    blank = np.ones(len(left), bool)
+    blank[last] = False
+    out[stop[blank] - 1] = SPACES[0]
+    offsets = np.append(0, stop)[ends]
+    texts = pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out))
+    return texts.cast(pa.string())
