@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -21,7 +20,7 @@ from tabwright.llm.staging import read_table
 from tabwright.llm.words import small_batches
 
 #: The model is fitted on this many documents of each language at most, chosen by a hash of their ids,
-DOCUMENTS = 1_000
+DOCUMENTS = 400
 #: on this many passages of each,
 PASSAGES = 3
 #: which are so many characters long.
@@ -31,15 +30,13 @@ JOINED = 4
 UNKNOWN = "und"
 
 
-@cache
-def _word_pattern() -> re.Pattern:
-    """Runs of letters: word characters without digits, the underscore and other numbers such as fractions."""
-    numbers = "".join(c for c in map(chr, range(0x80, 0x32000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-    return re.compile(rf"[^\W\d_{re.escape(numbers)}]+")
+#: Letters, and numbers such as fractions that are no decimal digits.
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 def letter_words(text: str | None) -> list[str]:
-    return _word_pattern().findall(text.lower()) if text else []
+    """The lower-cased words of a text that have a letter."""
+    return [w for w in _WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))] if text else []
 
 
 def _passages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> list:
