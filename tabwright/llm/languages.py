@@ -46,7 +46,8 @@ def _passages(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) ->
     chosen = rows.select("id", "lang").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= DOCUMENTS)
     room = F.greatest(F.length("text") - PASSAGE_LENGTH, F.lit(0))
     cuts = [F.substring("text", (1 + room * i / max(PASSAGES - 1, 1)).cast("int"), F.lit(PASSAGE_LENGTH)) for i in range(PASSAGES)]
-    cut = rows.join(chosen.select("id", "lang"), ["id", "lang"]).select("id", "lang", F.array_distinct(F.array(*cuts)).alias("cuts"))
+    # Only the passages travel to the join, not the texts.
+    cut = rows.select("id", "lang", F.array_distinct(F.array(*cuts)).alias("cuts")).join(chosen.select("id", "lang"), ["id", "lang"])
     return cut.groupBy("id", "lang").agg(F.min("cuts").alias("cuts")).orderBy("lang", "id").collect()
 
 
