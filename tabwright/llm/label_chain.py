@@ -120,7 +120,7 @@ class LabelChain:
         out[layout.order] = own / own.sum(axis=1, keepdims=True)
         return out, total
 
-    def fit(self, texts: list[list[str]], labels: list[np.ndarray], passes: int = 40, rate: float = 0.1, decay: float = 1e-4) -> LabelChain:
+    def fit(self, texts: list[list[str]], labels: list[np.ndarray], passes: int = 40, rate: float = 0.3, decay: float = 1e-4) -> LabelChain:
         """Fit all weights to labelled words by gradient steps with a size of their own for each weight."""
         first = np.cumsum([0, *map(len, texts)])
         known = {}
