@@ -94,3 +94,9 @@ def bin_index(x: Column, lo: Column, hi: Column, bins: int) -> Column:
 def dollars(amount: Column) -> Column:
     """``$`` and the amount rounded to whole dollars (halves to even) with thousands separators."""
     return F.concat(F.lit("$"), F.format_number(amount, 0))
+
+
+def utc_month(moment: Column) -> Column:
+    """First day of a timestamp's calendar month in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int")
+    return F.trunc(F.date_from_unix_date(days), "month")

@@ -1,10 +1,9 @@
 """Scoring new rows with saved linear models: defaults, validation, encoding, prediction, display.
 
 A model is its parameter table: one row per feature position with the scaler's mean and deviation,
-the coefficient, the intercept and optional capping fences. Models are folded into one row each
-(an ordered array of parameter structs) and joined to the rows to score by ``model_id``; Spark
-broadcasts that side if its measured size allows it. The prediction itself is one higher-order
-SQL expression over that array, so no Python runs per row.
+the coefficient, the intercept and optional capping fences. Models are turned into one row each, with
+a struct of parameters per feature, and joined to the rows to score by ``model_id``; Spark broadcasts
+that side if its measured size allows it. The prediction itself is plain arithmetic on columns.
 """
 
 from __future__ import annotations
@@ -39,6 +38,8 @@ FORM_FIELDS = (
     FieldRule("median_income", 3.87, 0.5, 15.0001),
     FieldRule("ocean_proximity", "<1H OCEAN"),
 )
+# A saved model's features, by position: the numeric fields, then the label's code.
+MODEL_FEATURES = [r.name for r in FORM_FIELDS if r.low is not None] + ["ocean_proximity_encoded"]
 
 
 def dollars_column(name: str) -> Column:
@@ -94,28 +95,24 @@ def first_arrivals(df: DataFrame, key: str, arrival: str) -> DataFrame:
     return df.groupBy(key).agg(F.min_by(row, F.col(arrival)).alias("__first")).select("__first.*")
 
 
-def model_parameters(saved: DataFrame) -> DataFrame:
-    """One row per saved model: ``model_id``, ``saved_at``, ``intercept`` and ``params`` ordered by position.
+def model_parameters(saved: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
+    """One row per saved model: ``model_id``, ``intercept`` and one struct of parameters per feature.
 
-    A model must hold each position from 0 on exactly once; otherwise the job fails when it scores.
+    A model must hold every position and every feature exactly once. One that does not fails the whole
+    job, also when no row asks for it: such a table was not written completely.
     """
-    param = F.struct(
-        F.col("position").cast("int").alias("position"), F.col("feature"), F.col("mean").cast("double").alias("mean"),
-        F.col("std").cast("double").alias("std"), F.col("coef").cast("double").alias("coef"),
-        F.col("lower").cast("double").alias("lower"), F.col("upper").cast("double").alias("upper"),
-    )
+    own = F.struct(*(F.col(c).cast("double").alias(c) for c in ("mean", "std", "coef", "lower", "upper")))
+    named = [F.first(F.when(F.col("feature") == f, own), ignorenulls=True).alias(f"p_{f}") for f in features]
     models = saved.groupBy("model_id").agg(
-        F.max("saved_at").alias("saved_at"),
-        F.first("intercept").alias("intercept"),
-        F.array_sort(F.collect_list(param)).alias("params"),
-        F.count(F.lit(1)).alias("n_params"),
-        F.countDistinct("position").alias("n_positions"),
-        F.min("position").alias("min_position"),
-        F.max("position").alias("max_position"),
+        F.first("intercept").alias("intercept"), *named,
+        F.sort_array(F.collect_list(F.col("position").cast("int"))).alias("positions"),
     )
-    whole = (F.col("min_position") == 0) & (F.col("n_params") == F.col("n_positions")) & (F.col("max_position") == F.col("n_params") - 1)
-    message = F.concat(F.lit("saved model "), F.col("model_id"), F.lit(" has repeated or missing positions"))
-    return models.withColumn("intercept", F.when(whole, F.col("intercept")).otherwise(F.raise_error(message).cast("double")))
+    whole = F.col("positions") == F.array(*map(F.lit, range(len(features))))
+    for f in features:
+        whole = whole & F.col(f"p_{f}").isNotNull()
+    message = F.concat(F.lit("saved model "), F.col("model_id"), F.lit(" has repeated or missing positions or features"))
+    checked = F.when(whole, F.col("intercept")).otherwise(F.raise_error(message).cast("double"))
+    return models.withColumn("intercept", checked).drop("positions")
 
 
 def latest_model(saved: DataFrame) -> DataFrame:
@@ -125,32 +122,21 @@ def latest_model(saved: DataFrame) -> DataFrame:
     return saved.join(F.broadcast(latest), "model_id")
 
 
-def feature_values(names: list[str]) -> Column:
-    """A ``feature name -> value`` map of the row's columns, NaN turned into NULL."""
-    pairs = []
-    for n in names:
-        v = F.col(n).cast("double")
-        pairs += [F.lit(n), F.when(~F.isnan(v), v)]
-    return F.create_map(*pairs)
-
+def linear_score(features: list[str] = MODEL_FEATURES, cap: bool = False) -> Column:
+    """``intercept + sum(coef * (x - mean) / std)`` of a row that is joined to its ``model_parameters``.
 
-def linear_score(values: Column, params: Column, intercept: Column, cap: bool = False) -> Column:
-    """``intercept + sum(coef * (x - mean) / std)`` over the parameter array, x looked up by feature name.
-
-    A zero deviation gives a zero term; a missing value or an unknown feature gives NULL. With
-    ``cap`` each value is first clamped to the feature's fences where both are present.
+    ``x`` is the row's column of the feature's name. A zero deviation gives a zero term; a missing value
+    gives NULL. With ``cap`` each value is first clamped to the feature's fences where both are present.
     """
-
-    def term(acc, p):
-        x = F.element_at(values, p["feature"])
+    score = F.col("intercept")
+    for f in features:
+        x, p = F.col(f).cast("double"), F.col(f"p_{f}")
+        x = F.when(~F.isnan(x), x)
         if cap:
             bounded = p["lower"].isNotNull() & p["upper"].isNotNull()
-            x = (F.when(bounded & (x < p["lower"]), p["lower"])
-                 .when(bounded & (x > p["upper"]), p["upper"]).otherwise(x))
-        z = F.when(p["std"] == 0, F.when(x.isNotNull(), F.lit(0.0))).otherwise((x - p["mean"]) / p["std"])
-        return acc + p["coef"] * z
-
-    return F.aggregate(params, intercept.cast("double"), term)
+            x = F.when(bounded & (x < p["lower"]), p["lower"]).when(bounded & (x > p["upper"]), p["upper"]).otherwise(x)
+        score = score + F.when(p["std"] == 0, F.when(x.isNotNull(), F.lit(0.0))).otherwise(p["coef"] * (x - p["mean"]) / p["std"])
+    return score
 
 
 def score_requests(
@@ -162,28 +148,29 @@ def score_requests(
     key: str = "request_id",
     dedupe: bool = True,
     arrival: str = "received_at",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Score requests: one row per distinct ``key``; defaults, validation, encoding, prediction, display.
 
     Returns ``(request_id, model_id, is_valid, failed_fields, prediction, display)``; invalid rows get
     a NULL prediction and display. Of several copies of a key the first to arrive is scored; a
-    stream that already drops later copies within its watermark passes ``dedupe=False``.
+    stream that already drops later copies within its watermark passes ``dedupe=False``. ``keep`` names
+    fields to return as well, as they are after defaults.
     """
-    params = model_parameters(saved)
+    label = rules[-1].name
+    features = [r.name for r in rules[:-1]] + [f"{label}_encoded"]
+    params = model_parameters(saved, features)
     names = [r.name for r in rules]
     requests = requests.select(key, arrival, "model_id", *names)
     if dedupe:
         requests = first_arrivals(requests, key, arrival)
     filled = fill_defaults(requests, rules)
     checked = validation_columns(filled, codes, saved.select("model_id"), rules)
-    label = rules[-1].name
-    encoded = checked.withColumn(f"{label}_encoded", F.col(f"{label}_code"))
-    scored = encoded.join(params.select("model_id", "intercept", "params"), "model_id", "left")
-    names = [r.name for r in rules[:-1]] + [f"{label}_encoded"]
-    pred = F.when(F.col("is_valid"), linear_score(feature_values(names), F.col("params"), F.col("intercept"), cap))
+    scored = checked.withColumn(f"{label}_encoded", F.col(f"{label}_code")).join(params, "model_id", "left")
+    pred = F.when(F.col("is_valid"), linear_score(features, cap))
     return scored.select(
         key, "model_id", "is_valid", "failed_fields", pred.alias("prediction"),
-        dollars(pred).alias("display"),
+        dollars(pred).alias("display"), *keep,
     )
 
 

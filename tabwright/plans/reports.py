@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import utc_month
 from tabwright.operators import regression
 from tabwright.plans.housing import ENCODED, KEY, LABEL, clean_state, read_table
 from tabwright.plans.model import SEED, fit_final_model
@@ -53,7 +54,7 @@ def late_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Records and corrections per month of survey and month of delivery; the corrections are also written."""
     corrections = spark.read.parquet(run_corrections_job(spark, folder, fresh_dir(spark, "corrections")))
     rows = read_table(spark, folder, "block_groups").select(KEY, "loaded_at", "recorded_at").join(corrections, [KEY, "loaded_at"], "left")
-    months = {name: F.trunc(F.to_date(f"{name}_at"), "month").alias(f"{name}_month") for name in ("recorded", "loaded")}
+    months = {name: utc_month(F.col(f"{name}_at")).alias(f"{name}_month") for name in ("recorded", "loaded")}
     pairs = rows.groupBy(months["recorded"], months["loaded"]).agg(
         F.count(F.lit(1)).alias("records"), F.count("replaces").alias("corrections")
     )
