@@ -96,7 +96,11 @@ def dollars(amount: Column) -> Column:
     return F.concat(F.lit("$"), F.format_number(amount, 0))
 
 
+def utc_date(moment: Column) -> Column:
+    """A timestamp's calendar day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
+
+
 def utc_month(moment: Column) -> Column:
-    """First day of a timestamp's calendar month in UTC, whatever the session's time zone."""
-    days = F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int")
-    return F.trunc(F.date_from_unix_date(days), "month")
+    """First day of a timestamp's calendar month in UTC."""
+    return F.trunc(utc_date(moment), "month")

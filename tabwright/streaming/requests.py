@@ -2,9 +2,10 @@
 
 Requests land as parquet files in a folder. A file-source stream reads them in arrival order.
 
-Scoring keeps the earliest copy of each ``request_id``: within a micro-batch by ``received_at``,
-across micro-batches by looking up the ids the output table already holds for the last
-``RETRY_WINDOW``. Scored micro-batches are written by ``foreachBatch`` into one folder per batch
+Scoring keeps the earliest copy of each ``request_id``: within a micro-batch by ``received_at``, across
+micro-batches by an index of the ids that earlier ones wrote. The index has a folder for each day of
+arrival, and a batch opens only those of the days its own requests may have been sent before or after,
+so its cost does not grow with the stream's age. Scored micro-batches are written by ``foreachBatch`` into one folder per batch
 id, replacing that batch's folder if the batch is replayed after a failure; with the source offsets
 in the checkpoint this makes the output exactly-once.
 
@@ -19,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import utc_date
 from tabwright.operators import scoring
 
 REQUEST_KEY = "request_id"
@@ -36,26 +38,33 @@ def request_stream(spark: SparkSession, source_dir: str, schema, files_per_batch
     return reader.parquet(source_dir)
 
 
-def _unseen(batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame | None:
-    """The earliest copy of each request in the batch that no earlier batch wrote to ``tables``.
+def unseen_requests(batch: DataFrame, batch_id: int, index: str) -> DataFrame | None:
+    """The earliest copy of each request in the batch that no earlier batch put into the index.
 
-    Only ids within ``RETRY_WINDOW`` of the batch's first arrival are looked up. A replayed batch does
-    not see itself. None for an empty batch.
+    Copies count as such up to ``RETRY_WINDOW`` apart. A replayed batch does not see itself. None for an
+    empty batch.
     """
     firsts = scoring.first_arrivals(batch, REQUEST_KEY, EVENT_TIME)
-    start = batch.agg(F.min(EVENT_TIME)).first()[0]
-    if start is None:
+    span = batch.agg(
+        F.min(EVENT_TIME).alias("first"), utc_date(F.min(EVENT_TIME) - F.lit(RETRY_WINDOW)).alias("low"), utc_date(F.max(EVENT_TIME) + F.lit(RETRY_WINDOW)).alias("high")
+    ).first()
+    if span["first"] is None:
         return None
-    for table in tables:
-        try:
-            written = batch.sparkSession.read.parquet(table)
-        except Exception as err:  # nothing written yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                continue
-            raise
-        recent = written.where((F.col("batch") < batch_id) & (F.col(EVENT_TIME) >= F.lit(start - RETRY_WINDOW)))
-        firsts = firsts.join(recent.select(REQUEST_KEY), REQUEST_KEY, "left_anti")
-    return firsts
+    days = [str(span["low"] + dt.timedelta(i)) for i in range((span["high"] - span["low"]).days + 1)]
+    try:
+        seen = batch.sparkSession.read.option("basePath", index).parquet(f"{index}/day={{{','.join(days)}}}")
+    except Exception as err:  # nothing written for these days yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return firsts
+        raise
+    recent = seen.where((F.col("batch") < batch_id) & (F.col(EVENT_TIME) >= F.lit(span["first"] - RETRY_WINDOW)))
+    return firsts.join(recent.select(REQUEST_KEY), REQUEST_KEY, "left_anti")
+
+
+def remember_requests(fresh: DataFrame, batch_id: int, index: str) -> None:
+    """Put the batch's requests into the index; a replayed batch replaces what it wrote before."""
+    ids = fresh.select(REQUEST_KEY, EVENT_TIME, utc_date(F.col(EVENT_TIME)).alias("day"), F.lit(batch_id).alias("batch"))
+    ids.repartition("day").write.partitionBy("day", "batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(index)
 
 
 def start_scoring(
@@ -70,26 +79,25 @@ def start_scoring(
 ):
     """Start scoring arriving requests; returns the running query (``availableNow`` trigger).
 
-    Valid rows go to ``output_dir/scored/batch=<id>``, invalid ones to ``output_dir/quarantine/batch=<id>``.
-    Each micro-batch keeps the earliest copy of every request id, then drops ids that earlier
-    batches already wrote within ``RETRY_WINDOW`` of this batch's first arrival (a lookup of the
-    output table bounded by time, not a growing state). A replayed batch replaces its own folders
-    and does not see itself in that lookup, so the output stays exactly-once.
+    Valid rows go to ``output_dir/scored/batch=<id>``, invalid ones to ``output_dir/quarantine/batch=<id>``,
+    and all ids to the index ``output_dir/seen``. Each micro-batch keeps the earliest copy of every
+    request id, then drops ids that earlier batches wrote within ``RETRY_WINDOW``. A replayed batch
+    replaces its own folders and does not see itself in the index, so the output stays exactly-once.
     """
     stream = request_stream(spark, source_dir, schema, files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(batch, batch_id, [f"{output_dir}/scored", f"{output_dir}/quarantine"])
+        fresh = unseen_requests(batch, batch_id, f"{output_dir}/seen")
         if fresh is None:
             return
         fresh = fresh.persist()
         try:
-            arrival = fresh.select(REQUEST_KEY, EVENT_TIME)
-            scored = scoring.score_requests(fresh, saved, codes, dedupe=False).join(arrival, REQUEST_KEY).persist()
+            scored = scoring.score_requests(fresh, saved, codes, dedupe=False, keep=(EVENT_TIME,)).persist()
             try:
                 scored.where("is_valid").write.mode("overwrite").parquet(f"{output_dir}/scored/batch={batch_id}")
                 scored.where("not is_valid").write.mode("overwrite").parquet(
                     f"{output_dir}/quarantine/batch={batch_id}")
+                remember_requests(fresh, batch_id, f"{output_dir}/seen")
             finally:
                 scored.unpersist()
         finally:
@@ -132,14 +140,14 @@ def start_failure_counts(
 ):
     """Keep per-check failure counts of arriving requests.
 
-    Each micro-batch writes the ids that it counted first to ``output_path/ids/batch=<id>`` and their
+    Each micro-batch writes the ids that it counted first to the index ``output_path/seen`` and their
     failures to ``output_path/counts/batch=<id>``. A replayed batch replaces its own folders, so the
     sum over all batches neither loses nor repeats a request, in whatever order the files arrive.
     """
     stream = request_stream(spark, source_dir, schema, files_per_batch)
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unseen(batch, batch_id, [f"{output_path}/ids"])
+        fresh = unseen_requests(batch, batch_id, f"{output_path}/seen")
         if fresh is None:
             return
         fresh = fresh.persist()
@@ -148,7 +156,7 @@ def start_failure_counts(
             failed = checked.where(F.col("failed_fields") != "").select(F.explode(F.split("failed_fields", ",")).alias("field"))
             counts = failed.groupBy("field").agg(F.count(F.lit(1)).alias("failures"))
             counts.write.mode("overwrite").parquet(f"{output_path}/counts/batch={batch_id}")
-            fresh.select(REQUEST_KEY, EVENT_TIME).write.mode("overwrite").parquet(f"{output_path}/ids/batch={batch_id}")
+            remember_requests(fresh, batch_id, f"{output_path}/seen")
         finally:
             fresh.unpersist()
 

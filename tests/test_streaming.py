@@ -2,6 +2,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 
 from tabwright.operators import scoring
 from tabwright.streaming import requests as stream
@@ -97,3 +98,31 @@ def test_stream_keeps_earliest_of_differing_copies(spark):
     got = sorted(stream.read_scored_output(spark, f"{work}/out", "request_id bigint").collect())
     batch = sorted(scoring.score_requests(df, saved_models(spark), codes(spark)).collect())
     assert got == batch and len(got) == 2
+
+
+def test_lookups_open_only_the_days_around_a_batch(spark):
+    t0 = dt.datetime(2021, 3, 1, 12, 0)
+    work = tempfile.mkdtemp(prefix="stream-days-")
+    columns = "request_id bigint, received_at timestamp"
+    for day in range(12):
+        batch = spark.createDataFrame([(day, t0 + dt.timedelta(days=day)), (100 + day, t0 + dt.timedelta(days=day, hours=1))], columns)
+        for _ in range(2):  # the second time, the batch is replayed
+            fresh = stream.unseen_requests(batch, day, work)
+            assert fresh.count() == 2
+            stream.remember_requests(fresh, day, work)
+    late = spark.createDataFrame([(5, t0 + dt.timedelta(days=5, minutes=9)), (6, t0 + dt.timedelta(days=5, minutes=9))], columns)
+    fresh = stream.unseen_requests(late, 12, work)
+    assert [r.request_id for r in fresh.collect()] == [6]
+    opened = [f for f in fresh.inputFiles() if work in f]
+    assert opened and all("day=2021-03-06" in f for f in opened)
+    assert spark.read.parquet(work).count() == 24
+
+
+def test_stream_stops_for_a_model_without_its_last_row(spark):
+    work = tempfile.mkdtemp(prefix="stream-model-")
+    df = spark.createDataFrame(made_up_requests(), SCHEMA)
+    df.write.parquet(f"{work}/landing/a")
+    incomplete = saved_models(spark).where("position < 8")
+    q = stream.start_scoring(spark, f"{work}/landing/*", df.schema, incomplete, codes(spark), f"{work}/out", f"{work}/ckpt")
+    with pytest.raises(Exception, match="repeated or missing positions"):
+        q.awaitTermination()
