@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators import profiling
-from tabwright.operators.cleaning import apply_cleaning, cleaning_state_table, fit_category_codes
+from tabwright.operators.cleaning import apply_cleaning, cleaning_state_from_table, cleaning_state_table, fit_category_codes
 from tabwright.plans.housing import (
     CATEGORY,
     CLEAN_COLUMNS,
@@ -29,6 +29,7 @@ from tabwright.sources.csv import (
     valid_rows,
     write_csv,
 )
+from tabwright.sources.models import load_cleaning_state
 
 CLEAN_SCHEMA = (
     "block_id bigint, longitude double, latitude double, housing_median_age double, total_rooms double, "
@@ -148,8 +149,8 @@ def run_csv_clean_job(spark: SparkSession, lines: DataFrame, output_dir: str, re
 def run_csv_files_job(spark: SparkSession, input_path: str, output_dir: str, relative_error: float = 0.01) -> str:
     """Read CSV delivery files (header on line 1, declared field types), quarantine bad lines, clean the rest.
 
-    Each file is read whole so that its lines keep their numbers; the header line is checked
-    against the declared field names (a leading byte-order mark is ignored) and skipped.
+    Lines keep their numbers, however many tasks read a file. The header line is checked against
+    the declared field names (a leading byte-order mark is ignored) and skipped.
     """
     lines = read_text_lines(spark, input_path)
     header = ",".join(f.name for f in HOUSING_CSV_FIELDS)
@@ -169,6 +170,35 @@ def clean_housing_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def save_cleaning_state(spark: SparkSession, input_path: str, output_dir: str) -> str:
+    """Fit the exact cleaning on a raw parquet table and save its state alone, for rows that are yet to come."""
+    state = fit_clean_state(spark.read.parquet(input_path))
+    cleaning_state_table(spark, state).write.parquet(f"{output_dir}/cleaning_state")
+    return output_dir
+
+
+def run_new_deliveries_job(spark: SparkSession, lines: DataFrame, state_dir: str, output_dir: str) -> str:
+    """Clean newly delivered lines with the state saved under ``state_dir``; nothing is fitted on them.
+
+    Writes ``quarantine`` and ``clean`` under ``output_dir`` and returns the latter's path. Each clean row
+    keeps its file and line number, and depends on its own line only.
+    """
+    parse_delimited_lines(lines).write.parquet(f"{output_dir}/parsed")
+    parsed = spark.read.parquet(f"{output_dir}/parsed")
+    parsed.where("reason is not null").select("file_name", "line_no", "reason").write.parquet(f"{output_dir}/quarantine")
+    state = cleaning_state_from_table(load_cleaning_state(spark, state_dir))
+    rows = apply_cleaning(parsed.where("reason is null"), state, ENCODED)
+    rows.select("file_name", "line_no", *[c for c in CLEAN_COLUMNS if c != KEY]).write.parquet(f"{output_dir}/clean")
+    return f"{output_dir}/clean"
+
+
+def clean_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV deliveries cleaned with the state that the raw records gave, as rows for a model trained on those."""
+    state = save_cleaning_state(spark, f"{folder}/block_groups.parquet", fresh_dir(spark, "state"))
+    path = run_new_deliveries_job(spark, read_table(spark, folder, "csv_lines"), state, fresh_dir(spark, "clean_new_deliveries"))
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB, tables as views under their names) for the exact cleaning jobs.
 

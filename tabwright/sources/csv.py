@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.operators.partitioning import spread
+from tabwright.session import fresh_dir
 
 # Split on commas that are outside double quotes.
 QUOTE_AWARE_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -67,18 +68,30 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(file_name, line_no, line)`` with 1-based line numbers.
+    """Read text files as ``(file_name, line_no, line)`` with 1-based line numbers, large files by several tasks.
 
-    Each file is read whole (one row per file) and split into numbered lines, so line numbers are
-    exact; a file is the unit of one task, as with any non-splittable delivery file.
+    The lines are written once with their place in the part of a file that a task read; a part's first
+    line follows those of all earlier parts. Lines end with a line feed, which a carriage return may
+    precede. An empty file has no lines.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value")
+    meta = {c: F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_name", "file_size", "file_block_start")}
+    folder = fresh_dir(spark, "lines")
+    spark.read.text(path, lineSep="\n").select("value", *meta.values(), F.monotonically_increasing_id().alias("at")).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+    part = ["file_path", "file_block_start"]
+    parts = lines.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.sum(F.octet_length("value") + 1).alias("bytes"), F.max("file_size").alias("size")
+    )
+    file = Window.partitionBy("file_path")
+    earlier = F.coalesce(F.sum("n").over(file.orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Reading drops a byte-order mark; the file then is two or three bytes longer than its lines.
+    marked = (F.max("size").over(file) - F.sum("bytes").over(file)).isin(2, 3)
+    parts = parts.select(*part, (1 + earlier - F.col("first")).alias("shift"), marked.alias("marked"))
+    number = (F.col("at") + F.col("shift")).cast("int")
+    line = F.regexp_replace("value", r"\r$", "")
+    return lines.join(parts, part).select(
+        "file_name", number.alias("line_no"), F.when((number == 1) & F.col("marked"), F.concat(F.lit("\ufeff"), line)).otherwise(line).alias("line")
     )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return files.select(
-        "file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def _unquote(field):

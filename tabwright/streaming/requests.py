@@ -64,7 +64,11 @@ def unseen_requests(batch: DataFrame, batch_id: int, index: str) -> DataFrame |
 def remember_requests(fresh: DataFrame, batch_id: int, index: str) -> None:
     """Put the batch's requests into the index; a replayed batch replaces what it wrote before."""
     ids = fresh.select(REQUEST_KEY, EVENT_TIME, utc_date(F.col(EVENT_TIME)).alias("day"), F.lit(batch_id).alias("batch"))
-    ids.repartition("day").write.partitionBy("day", "batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(index)
+    # The days of a backlog are written side by side, and the requests of a single day by several tasks.
+    tasks = int(fresh.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = ids.agg(F.datediff(F.max("day"), F.min("day")) + 1).first()[0] or 1
+    share = F.pmod(F.xxhash64(REQUEST_KEY), F.lit(max(tasks // days, 1)))
+    ids.repartition(tasks, "day", share).write.partitionBy("day", "batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(index)
 
 
 def start_scoring(

@@ -49,6 +49,22 @@ def test_text_files_read_as_numbered_lines(spark):
     assert lines[0]["file_name"] == "delivery_1.csv" and lines[-1]["line_no"] == len(LINES)
 
 
+def test_a_large_file_is_numbered_by_several_tasks(spark, tmp_path):
+    bodies = {"large.csv": ["\ufeffhead", *(f"{i},é{'x' * (i % 50)}" for i in range(3000)), "", "last"], "small.csv": ["one"], "none.csv": []}
+    for name, lines in bodies.items():
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        parts = spark.read.text(str(tmp_path)).rdd.getNumPartitions()
+        rows = csv.read_text_lines(spark, str(tmp_path)).orderBy("file_name", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert parts > 5
+    for name, lines in bodies.items():
+        assert [(r.line_no, r.line) for r in rows if r.file_name == name] == list(enumerate(lines, 1))
+
+
 def test_quarantine_on_the_lines_table(spark, sf):
     got = clean.csv_quarantine(spark, sf)
     total = duckdb.sql(f"SELECT count(*) FROM '{sf}/csv_lines.parquet' WHERE line_no > 1").fetchall()[0][0]
