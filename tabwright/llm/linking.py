@@ -13,6 +13,8 @@ from tabwright.llm.staging import staged
 
 #: Members of a component that are compared at once.
 BLOCK_DOCUMENTS = 32
+#: Families of one list, and members of a component, whose meetings are gathered in one row.
+LISTED_FAMILIES = 200
 
 
 def _hubs(postings: DataFrame, similarity: float) -> DataFrame:
@@ -50,13 +52,22 @@ def _remaining_links(
     placed = postings.select("value", "rep").join(reps, "rep")
     span = [F.min("n").alias("low"), F.max("n").alias("high")]
     families = placed.groupBy("value", "family").agg(F.max("rank").alias("top"), *span).toDF("value", "family", "top", "from", "to")
-    guests = placed.groupBy("value", "rank", F.col("family").alias("home")).agg(*span).join(families, "value").where(
-        (F.col("family") != F.col("home"))
-        & (F.col("rank") < F.col("top"))
-        & (F.col("high") >= F.col("from") * similarity)
-        & (F.col("to") >= F.col("low") * similarity)
-    )
-    pairs = staged(guests.select("rank", "family").unionAll(at_home).distinct(), "apart")
+    # A list holds its families in arrays, so that a guest meets them in few rows, however many there are,
+    # and a family that it finds in many lists is counted once.
+    several = families.groupBy("value").agg(F.ceil(F.count("*") / LISTED_FAMILIES).alias("chunks"), F.count("*").alias("families")).where("families > 1")
+    chunk = F.pmod(F.xxhash64("family"), F.col("chunks"))
+    listed = families.join(several, "value").groupBy("value", chunk).agg(F.collect_list(F.struct("family", "top", "from", "to")).alias("others"))
+    guests = placed.groupBy("value", "rank", F.col("family").alias("home")).agg(*span).join(listed.select("value", "others"), "value")
+
+    def comparable(other: Column) -> Column:
+        sizes = (F.col("high") >= other["from"] * similarity) & (other["to"] >= F.col("low") * similarity)
+        return (other["family"] != F.col("home")) & (F.col("rank") < other["top"]) & sizes
+
+    met = F.transform(F.filter("others", comparable), lambda other: other["family"])
+    share = F.pmod(F.xxhash64("value"), F.ceil(F.col("rank.size") / LISTED_FAMILIES))
+    met = guests.select("rank", share.alias("share"), met.alias("met")).where(F.size("met") > 0).groupBy("rank", "share")
+    met = met.agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met")).select("rank", F.explode("met").alias("family"))
+    pairs = staged(met.unionAll(at_home).distinct(), "apart")
     wanted = reps.join(pairs.select("rank").distinct(), "rank", "left_semi").unionByName(
         reps.join(pairs.select("family").distinct(), "family", "left_semi")
     )
