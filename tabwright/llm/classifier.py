@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 TRAINING_ROWS = 10_000
 
 
+def even_share(draw: Column, rows: int, total: int) -> Column:
+    """Whether a 64-bit hash falls into the share that picks ``rows`` of ``total`` rows, however many those are."""
+    return draw < F.lit(min(-(1 << 63) + (rows << 64) // max(total, 1), (1 << 63) - 1))
+
+
 def bounded_sample(labels: DataFrame, key_col: str, rows: int = TRAINING_ROWS) -> DataFrame:
     """All labels if there are at most ``rows``, else an even share of that size picked by key hash.
 
     The same keys are picked at every run and in every partitioning.
     """
-    share = min(1.0, rows / max(labels.count(), 1))
-    draw = F.pmod(F.xxhash64(F.col(key_col), F.lit("sample")), F.lit(1_000_000))
-    return labels.where(draw < round(share * 1_000_000))
+    total = labels.count()
+    return labels if total <= rows else labels.where(even_share(F.xxhash64(F.col(key_col), F.lit("sample")), rows, total))
 
 
 class TokenClassifier:

@@ -24,9 +24,9 @@ BLOCK_QUERIES = 1 << 12
 
 
 def sign_codes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``(id, code)``: a 64-bit code of the signs of a vector's first 64 values; NULL without a vector.
+    """``(id, code)``: a 64-bit code of the signs of a vector's values; NULL without a vector.
 
-    Missing values of a shorter vector, and NULL or NaN values, count as not positive.
+    A vector of more than 64 values is an error, as its code would stand for a part of it only. Missing values of a shorter vector, and NULL or NaN values, count as not positive.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -34,7 +34,9 @@ def sign_codes(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
             bits = np.zeros((len(frame), 64), bool)
             for row, vector in zip(bits, frame["vector"], strict=True):
                 if vector is not None:
-                    values = np.asarray(vector, float)[:64]
+                    values = np.asarray(vector, float)
+                    if len(values) > 64:
+                        raise ValueError(f"a code has 64 bits, but a vector has {len(values)} values")
                     row[: len(values)] = values > 0
             codes = pd.Series(np.packbits(bits, axis=1).view(">i8").ravel().astype(np.int64), dtype="Int64")
             yield pd.DataFrame({"id": frame["id"], "code": codes.mask(frame["vector"].isna().to_numpy())})

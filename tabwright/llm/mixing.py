@@ -23,11 +23,15 @@ LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 @dataclass
 class Mixture:
-    """A fitted mixture: the domain classifier and the gradient steps that lead to the rates."""
+    """A fitted mixture: the domain classifier and the gradient steps that lead to the rates.
+
+    ``miss`` is how far the worst domain stays from its target, as a share of all tokens.
+    """
 
     domains: list[str]
     classifier: TokenClassifier
     steps: list[list[float]]
+    miss: float = 0.0
 
     def rate(self, membership: Column) -> Column:
         """The rate of a document with these domain probabilities: all steps in turn, none below zero."""
@@ -56,9 +60,10 @@ def _fit_rates(members: DataFrame, mixture: Mixture, shares: list[float], tolera
     size = totals()
     target = [share * sum(size) / sum(shares) for share in shares]
     reached = size
-    for _ in range(passes):
+    while True:
         miss = [reached[i] - target[i] for i in names]
-        if max(map(abs, miss), default=0.0) <= tolerance * max(sum(size), 1.0):
+        mixture.miss = max(map(abs, miss), default=0.0) / max(sum(size), 1.0)
+        if mixture.miss <= tolerance or len(mixture.steps) == passes:
             return
         mixture.steps.append([miss[i] / size[i] if size[i] else 0.0 for i in names])
         reached = totals()
@@ -71,7 +76,7 @@ def fit_mixture(
     """Fit rates to ``docs`` for target token shares by domain.
 
     ``labelled`` holds texts with their domain; rows of other domains and NULLs are ignored. Returns
-    the mixture and the documents' columns other than the text with ``tokens``, ``membership`` and
+    the mixture, whose ``miss`` tells whether the targets were reached, and the documents' columns other than the text with ``tokens``, ``membership`` and
     ``rate``. The whole corpus keeps its expected number of tokens. A domain without documents stays
     short of its target. Without labelled rows every document belongs to all domains alike. A document without words has no tokens and a rate by its prior membership.
     """
@@ -109,8 +114,8 @@ def mix_documents(docs: DataFrame, labels: DataFrame, shares: Mapping[str, float
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Domain membership, rate and number of appearances of every document."""
+    """Domain membership, rate and number of appearances of every document, and how far the fit stays from its targets."""
     docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
     mixture, rated = fit_mixture(docs.select("doc_id", "source", "text"), reviewed_texts(docs, labels), LANGUAGE_SHARES)
     probability = [F.round(F.col("membership")[i], 6).alias(f"p_{name}") for i, name in enumerate(mixture.domains)]
-    return rated.select("doc_id", "source", "tokens", *probability, "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"))
+    return rated.select("doc_id", "source", "tokens", *probability, "rate", copies(F.col("rate"), F.col("doc_id")).alias("copies"), F.lit(mixture.miss).alias("target_miss"))

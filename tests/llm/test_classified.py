@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tabwright.llm.classifier import even_share
 from tabwright.llm.licenses import find_licenses
 from tabwright.llm.mixing import copies, fit_mixture
 from tabwright.llm.quality import judge_quality
@@ -50,3 +51,20 @@ def test_licence_notices_and_ordinary_text(spark):
     docs = documents(spark, 200).select((F.col("doc_id") + 100).alias("doc_id"), "text").unionAll(spark.createDataFrame(rows, "doc_id long, text string"))
     found = find_licenses(docs).where("confirmed").collect()
     assert sorted((r.doc_id, r.line_no, r.family) for r in found) == [(1, 1, "MIT"), (2, 0, "Apache")]
+
+
+def test_samples_do_not_vanish_in_very_large_tables(spark):
+    draw = F.xxhash64("id")
+    assert abs(spark.range(200_000).where(even_share(draw, 10, 1000)).count() - 2000) < 200
+    # The hashes of 200,000 rows stand for a billionth share of a table of 10**14 rows.
+    lowest = F.lit(-(1 << 63)) + F.shiftrightunsigned(draw, 29)
+    assert abs(spark.range(200_000).where(even_share(lowest, 1000, 10**12)).count() - 200_000 * 2**29 * 1000 / 10**12) < 1000  # over four standard deviations
+    assert spark.range(50).where(even_share(draw, 10, 5)).count() == 50
+
+
+def test_a_missed_target_is_reported(spark):
+    docs = documents(spark).withColumn("domain", F.when(F.col("bad") == 1, "rare").otherwise("common"))
+    mixture, _ = fit_mixture(docs.select("doc_id", "text"), docs, {"common": 0.1, "rare": 0.9}, passes=1)
+    assert mixture.miss > 0.05
+    mixture, _ = fit_mixture(docs.select("doc_id", "text"), docs, {"common": 0.5, "rare": 0.5})
+    assert mixture.miss <= 1e-3

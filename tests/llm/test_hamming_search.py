@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tabwright.llm.hamming_search import nearest_codes, sign_codes
 
 
@@ -24,3 +26,8 @@ def test_codes_of_odd_vectors(spark):
     rows = [(1, [1.0, -1.0] * 32), (2, None), (3, []), (4, [float("nan"), 1.0])]
     found = {r.id: r.code for r in sign_codes(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v").collect()}
     assert found == {1: int("10" * 32, 2) - (1 << 64), 2: None, 3: 0, 4: 1 << 62}
+
+
+def test_vectors_wider_than_a_code_are_refused(spark):
+    with pytest.raises(Exception, match="100 values"):
+        sign_codes(spark.createDataFrame([(1, [1.0] * 100)], "id long, v array<double>"), "id", "v").collect()
