@@ -6,14 +6,11 @@ deliveries as lines), ``score_requests``, ``proximity_codes`` and ``saved_models
 
 The clean table is the raw records with missing bedrooms filled by their truncated mean, the
 proximity label replaced by a frequency-ordered code, and the eight features capped at Tukey
-fences. Its fitted state is small, so it is computed once per input and reused by the jobs that
-need the clean table (the key includes the input files' size and modification time).
+fences. Each job fits that state itself, or takes one that was fitted or saved before.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
