@@ -15,6 +15,8 @@ from tabwright.llm.staging import staged
 BLOCK_DOCUMENTS = 32
 #: Families of one list, and members of a component, whose meetings are gathered in one row.
 LISTED_FAMILIES = 200
+#: Allowance for the rounding of distances.
+ROUNDING = 1e-6
 
 
 def _hubs(postings: DataFrame, similarity: float) -> DataFrame:
@@ -41,15 +43,15 @@ def _remaining_links(
     size = known.groupBy("component").agg(F.count("*").alias("size"))
     above = hubs.groupBy(F.col("b").alias("rep")).agg(F.min("a").alias("hub"))
     above = above.join(known.toDF("hub", "family"), "hub", "left").select("rep", F.coalesce("family", "hub").alias("family"))
-    reps = postings.select("rep", "n").distinct().join(known.join(size, "component"), "rep", "left").join(above, "rep", "left")
+    reps = postings.select("rep", "n", "typical").distinct().join(known.join(size, "component"), "rep", "left").join(above, "rep", "left")
     own = F.coalesce("component", "rep")
     rank = F.struct(F.coalesce("size", F.lit(1)).alias("size"), own.alias("component"))
     family = F.when(F.col("component").isNull(), F.coalesce("family", "rep")).otherwise(own)
-    reps = staged(reps.select("rep", "n", rank.alias("rank"), family.alias("family")), "placed")
+    reps = staged(reps.select("rep", "n", "typical", rank.alias("rank"), family.alias("family")), "placed")
 
     tops = reps.groupBy("family").agg(F.max("rank").alias("top"))
     at_home = reps.select("rank", "family").distinct().join(tops, "family").where("rank < top").select("rank", "family")
-    placed = postings.select("value", "rep").join(reps, "rep")
+    placed = postings.select("value", "rep").join(reps.drop("typical"), "rep")
     span = [F.min("n").alias("low"), F.max("n").alias("high")]
     families = placed.groupBy("value", "family").agg(F.max("rank").alias("top"), *span).toDF("value", "family", "top", "from", "to")
     # A list holds its families in arrays, so that a guest meets them in few rows, however many there are,
@@ -74,22 +76,46 @@ def _remaining_links(
     wanted = wanted.distinct()
     members = staged(wanted.join(full(wanted.select(F.col("rep").alias("id"))).withColumnRenamed("id", "rep"), "rep"), "sets")
 
-    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    visitors, settled = _within_reach(members, pairs, similarity)
+    sizes = settled.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).alias("block")
-    blocked = members.join(sizes, "family").groupBy("family", block).agg(F.collect_list(F.struct("rank", "full")).alias("others"))
+    blocked = settled.join(visitors.select("family").distinct(), "family", "left_semi").join(members.select("family", "rep", "full"), ["family", "rep"])
+    blocked = blocked.join(sizes, "family").groupBy("family", block).agg(F.collect_list(F.struct("rank", "apart", "full")).alias("others"))
 
     def linked(other: Column) -> Column:
         low, high = F.least(F.size("full"), F.size(other["full"])), F.greatest(F.size("full"), F.size(other["full"]))
         comparable = (other["rank"] > F.col("rank")) & (low >= high * similarity)
+        comparable &= F.abs(F.col("apart") - other["apart"]) <= 1 - similarity + ROUNDING
         return F.when(comparable, _similar(F.col("full"), other["full"], similarity)).otherwise(False)
 
-    turns = pairs.join(sizes, "family").select("rank", "family", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    meeting = turns.join(members.select("rank", "full"), "rank").join(blocked, ["family", "block"])
+    turns = visitors.join(sizes, "family").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    meeting = turns.join(members.select("rep", "full"), "rep").join(blocked.select("family", "block", "others"), ["family", "block"])
     found = F.transform(F.filter("others", linked), lambda other: other["rank"]["component"])
     found = meeting.select(F.col("rank.component").alias("a"), found.alias("found")).where(F.size("found") > 0)
     return found.select("a", F.explode("found").alias("b")).distinct()
 
 
+def _within_reach(members: DataFrame, pairs: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The members that may be similar to one of a family they have to meet, and all members in their own family.
+
+    Both have ``(rep, rank, family, apart)``, where ``apart`` is the Jaccard distance from the family's
+    centre. That distance is a metric: two sets are at least as far apart as their distances from
+    the centre differ. One comparison so settles most meetings of a member with a whole family.
+    """
+    centres = members.groupBy("family").agg(F.max(F.struct("typical", "rep")).alias("centre")).select("family", "centre.rep")
+    centres = staged(members.select("family", "rep", "full").join(centres, ["family", "rep"]).select("family", F.col("full").alias("centre")), "centres")
+    apart = _distance(F.col("full"), F.col("centre")).alias("apart")
+    settled = staged(members.join(centres, "family").select("rep", "rank", "family", apart), "settled")
+    reach = settled.groupBy("family").agg((F.max("apart") + 1 - similarity + ROUNDING).alias("reach"))
+    guests = pairs.join(members.select("rank", "rep", "full"), "rank").join(centres, "family").select("rep", "rank", "family", apart)
+    return staged(guests.join(reach, "family").where("apart <= reach").drop("reach"), "visitors"), settled
+
+
+def _distance(one: Column, other: Column) -> Column:
+    overlap = F.size(F.array_intersect(one, other))
+    return 1 - overlap / (F.size(one) + F.size(other) - overlap)
+
+
 def _similar(one: Column, other: Column, similarity: float) -> Column:
     overlap = F.size(F.array_intersect(one, other))
     return overlap * 100 >= (F.size(one) + F.size(other) - overlap) * round(similarity * 100)
