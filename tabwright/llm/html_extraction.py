@@ -22,14 +22,18 @@ from tabwright.llm.labelled_pages import LABELLED_PAGES
 from tabwright.llm.staging import read_table
 
 #: Elements whose text flows with the text around them.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()) | frozenset(
+    "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot msub msup msubsup munder mover munderover mtable mtr mtd mstyle mpadded".split()
+)
 #: Elements without content of their own.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("head title script style template noscript svg math iframe object select textarea button".split())
+HIDDEN = frozenset("title script style template noscript svg annotation annotation-xml iframe object select textarea button".split())
+#: Elements that can stand in the head of a page; any other one ends it, since its end tag may be left out.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that end where one of the named elements begins.
 ENDED_BY = {
-    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"},
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
 }
 
 
@@ -42,17 +46,27 @@ class Node:
     text: list[str] = field(default_factory=list)
     size: int = 0
     linked: int = 0
+    block: int = 0
 
 
 class PageTree(HTMLParser):
-    """Elements and runs of text of a page in page order; a node's parent comes before it."""
+    """Elements and runs of text of a page in page order; a node's parent comes before it.
 
-    def __init__(self, page: str):
+    Elements within a line are nodes only if they are marked or have one of the ``foreign`` names. They
+    part the text into runs, but not into blocks.
+    """
+
+    def __init__(self, page: str, foreign: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("#page", -1, [])]
         self.open = [0]
+        self.foreign = foreign
+        self.within: list[tuple[str, int]] = []
         self.links = 0
         self.hidden = 0
+        self.head = False
+        self.block = 0
+        self.gap = ""
         self.run: Node | None = None
         last = page.rfind("<")
         if last >= 0 and ">" not in page[last:] and re.match(r"</?[a-zA-Z!]", page[last:]):
@@ -63,37 +77,75 @@ class PageTree(HTMLParser):
             self.nodes[node.parent].size += node.size
             self.nodes[node.parent].linked += node.linked
 
+    def _end_block(self) -> None:
+        self.run, self.gap = None, ""
+        self.block += 1
+
+    def _add(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Open an element; one within a line only if it is marked or has a foreign name."""
+        named = dict(attrs)
+        names = set(re.findall(r"[a-z]+", " ".join(str(named.get(k) or "") for k in ("class", "id", "role")).lower()))
+        marked = True if "main" in named else False if "other" in named else None
+        if tag in INLINE:
+            own = marked is not None or not names.isdisjoint(self.foreign)
+            self.within.append((tag, len(self.nodes) if own else 0))
+            if not own:
+                return
+        self.nodes.append(Node(tag, self.open[-1], sorted(names), marked))
+        self.open.append(len(self.nodes) - 1)
+        self.run = None
+
+    def _end_within(self, tag: str) -> None:
+        """Close the last open element of this name within the line, with all that it holds."""
+        for at in range(len(self.within) - 1, -1, -1):
+            if self.within[at][0] == tag:
+                for _, node in self.within[at:]:
+                    if node in self.open[1:]:
+                        del self.open[self.open.index(node) :]
+                        self.run = None
+                del self.within[at:]
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "head":
+            self.head = True
+            return
         if tag == "body":
             self.hidden = 0
+        self.head &= bool(self.hidden) or tag in IN_HEAD
         if tag in VOID:
             if tag in ("br", "img", "input"):
                 self.handle_data(" ")
             elif tag == "hr":
-                self.run = None
+                self._end_block()
             return
         if tag in HIDDEN:
             self.hidden += 1
         elif tag in INLINE:
             self.links += tag == "a"
+            if not self.hidden:
+                self._add(tag, attrs)
         elif not self.hidden:
-            top = self.nodes[self.open[-1]].tag
+            at = len(self.open) - 1
+            while self.nodes[self.open[at]].tag in INLINE:
+                at -= 1
+            top = self.nodes[self.open[at]].tag
             if top == "p" or tag in ENDED_BY.get(top, ()):
-                self.open.pop()
-            named = dict(attrs)
-            names = re.findall(r"[a-z]+", " ".join(str(named.get(k) or "") for k in ("class", "id", "role")).lower())
-            marked = True if "main" in named else False if "other" in named else None
-            self.nodes.append(Node(tag, self.open[-1], sorted(set(names)), marked))
-            self.open.append(len(self.nodes) - 1)
-            self.run = None
+                del self.open[at:]
+            self._end_block()
+            self._add(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in HIDDEN:
+        if tag == "head":
+            self.head = False
+        elif tag in HIDDEN:
             self.hidden = max(0, self.hidden - 1)
         elif tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
+            if not self.hidden:
+                self._end_within(tag)
         elif not self.hidden:
-            self.run = None
+            self._end_block()
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.nodes[self.open[depth]].tag == tag:
                     del self.open[depth:]
@@ -104,8 +156,10 @@ class PageTree(HTMLParser):
             return
         if self.run is None:
             if not data.strip():
+                self.gap = " "
                 return
-            self.run = Node("#text", self.open[-1], [])
+            self.head = False
+            self.run = Node("#text", self.open[-1], [], text=[self.gap], block=self.block)
             self.nodes.append(self.run)
         self.run.text.append(data)
         self.run.size += len(data)
@@ -138,6 +192,7 @@ class ContentModel:
         self.step = [[log((counts[up, down] + 0.1) / (counts[up, False] + counts[up, True] + 0.2)) for down in (False, True)] for up in (False, True)]
         cues = {key[0] for key in counts if isinstance(key, tuple) and isinstance(key[0], str)}
         self.cue = {c: [log((counts[c, state] + 0.02) / (counts[state] + 0.1)) for state in (False, True)] for c in cues}
+        self.foreign = frozenset(c for c, (off, on) in self.cue.items() if off > on and not c.startswith("<"))
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Probability of each node to be part of the article, by one pass up the tree and one down."""
@@ -161,10 +216,12 @@ class ContentModel:
 
     def extract(self, page: str | None) -> str:
         """The article's blocks in page order, one per line; empty for a page without one."""
-        nodes = PageTree(page or "").nodes
-        likely = self.marginals(nodes)
-        blocks = (" ".join("".join(n.text).split()) for n, p in zip(nodes, likely, strict=True) if n.tag == "#text" and p > 0.5)
-        return "\n".join(filter(None, blocks))
+        nodes = PageTree(page or "", self.foreign).nodes
+        blocks: dict[int, list[str]] = {}
+        for node, likely in zip(nodes, self.marginals(nodes), strict=True):
+            if node.tag == "#text" and likely > 0.5:
+                blocks.setdefault(node.block, []).extend(node.text)
+        return "\n".join(filter(None, (" ".join("".join(text).split()) for text in blocks.values())))
 
 
 def _log_sum(a: float, b: float) -> float:
