@@ -57,9 +57,10 @@ def _stretches(docs: DataFrame, kind: str, window: int) -> DataFrame:
         hasher = WordHasher(lower=False)
         for batch in small_batches(batches, text=1):
             owner, *columns = anchored_stretches(*hasher.hashes(batch.column(1)), window)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), *map(pa.array, columns)], ["id", "at", "windows", "anchor", "content"])
+            document = [batch.column(i).take(pa.array(owner)) for i in (0, 2)]
+            yield pa.RecordBatch.from_arrays([*document, *map(pa.array, columns)], ["id", "version", "at", "windows", "anchor", "content"])
 
-    return docs.mapInArrow(run, f"id {kind}, at bigint, windows bigint, anchor bigint, content bigint")
+    return docs.mapInArrow(run, f"id {kind}, version bigint, at bigint, windows bigint, anchor bigint, content bigint")
 
 
 def _contents(docs: DataFrame, kind: str, window: int) -> DataFrame:
@@ -69,21 +70,22 @@ def _contents(docs: DataFrame, kind: str, window: int) -> DataFrame:
         hasher = WordHasher(lower=False)
         for batch in small_batches(batches, text=1):
             words, first = hasher.hashes(batch.column(1))
-            wanted = batch.column(2)
+            wanted = batch.column(3)
             flat, counts = wanted.flatten(), np.diff(np.asarray(wanted.offsets))
             at, size, anchor = (np.asarray(flat.field(i)) for i in range(3))
             begin = np.repeat(first[:-1], counts) + at
             parts = [words[b : b + n + window - 1].tobytes() for b, n in zip(begin.tolist(), size.tolist(), strict=True)]
             owner = pa.array(np.repeat(np.arange(batch.num_rows), counts))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(owner), pa.array(at), pa.array(anchor), pa.array(parts, pa.binary())], ["id", "at", "anchor", "words"]
+                [batch.column(0).take(owner), batch.column(2).take(owner), pa.array(at), pa.array(anchor), pa.array(parts, pa.binary())],
+                ["id", "version", "at", "anchor", "words"],
             )
 
-    return docs.mapInArrow(run, f"id {kind}, at bigint, anchor bigint, words binary")
+    return docs.mapInArrow(run, f"id {kind}, version bigint, at bigint, anchor bigint, words binary")
 
 
 def repeated_windows(stretches: pd.DataFrame, window: int) -> pd.DataFrame:
-    """``(id, start, end)``: words in windows that also occur earlier, by id and place, in other stretches."""
+    """``(id, version, start, end)``: words in windows that also occur earlier, by id, version and place, in other stretches."""
     parts = [np.frombuffer(w, np.uint64) for w in stretches["words"]]
     sizes = np.array([len(p) for p in parts])
     begin = np.concatenate(([0], np.cumsum(sizes + 1)))[:-1]
@@ -97,7 +99,8 @@ def repeated_windows(stretches: pd.DataFrame, window: int) -> pd.DataFrame:
 
     place = stretches["at"].to_numpy()[owner] + offset
     age = np.full(len(text) + 1, len(text), np.int64)
-    age[inside[np.lexsort((place, pd.factorize(stretches["id"], sort=True)[0][owner]))]] = np.arange(len(inside))
+    ids, versions = pd.factorize(stretches["id"], sort=True)[0], stretches["version"].to_numpy()
+    age[inside[np.lexsort((place, versions[owner], ids[owner]))]] = np.arange(len(inside))
     index = FMIndex(text, window)
     low = np.concatenate([
         np.stack(index.search(np.lib.stride_tricks.sliding_window_view(text, window)[inside[i : i + 200_000]])) for i in range(0, len(inside), 200_000)
@@ -105,48 +108,53 @@ def repeated_windows(stretches: pd.DataFrame, window: int) -> pd.DataFrame:
     (found, which) = np.unique(low, axis=1, return_inverse=True)
     oldest = np.minimum.reduceat(np.append(age[index.places], len(text)), found.T.ravel())[::2]
     late = oldest[which.ravel()] < age[inside]
-    return pd.DataFrame({"id": stretches["id"].to_numpy()[owner[late]], "start": place[late], "end": place[late] + window})
+    found = owner[late]
+    return pd.DataFrame({"id": stretches["id"].to_numpy()[found], "version": versions[found], "start": place[late], "end": place[late] + window})
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
-    """``(id, spans)``: for each document with repeats, the word ranges in windows that occur earlier.
+    """``(id, version, spans)``: for each document with repeats, the word ranges in windows that occur earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Words are separated
     by ASCII white space and compared unchanged. Rows with a NULL id or text have no repeats, and rows
-    that share id and text count as one.
+    that share id and text count as one. Different texts under one id are documents of their own, in the
+    order of ``version``, the text's hash.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null and text is not null")
+    texts = texts.withColumn("version", F.xxhash64("text"))
+    place = F.struct("id", "version", "at")
     every = staged(_stretches(texts, kind, window), "stretches")
     shared = every.join(every.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi")
     shared = staged(shared, "shared")
     key = ["anchor", "content", "windows"]
-    kinds = staged(shared.groupBy(*key).agg(F.min(F.struct("id", "at")).alias("origin")), "kinds")
-    copied = shared.join(kinds, key).where(F.struct("id", "at") > F.col("origin"))
-    copied = copied.select("id", F.col("at").alias("start"), (F.col("at") + F.col("windows") + window - 1).alias("end"))
+    kinds = staged(shared.groupBy(*key).agg(F.min(place).alias("origin")), "kinds")
+    copied = shared.join(kinds, key).where(place > F.col("origin"))
+    copied = copied.select("id", "version", F.col("at").alias("start"), (F.col("at") + F.col("windows") + window - 1).alias("end"))
 
     several = kinds.groupBy("anchor").count().where("count > 1")
-    contested = kinds.join(several, "anchor", "left_semi").groupBy("origin.id").agg(
+    contested = kinds.join(several, "anchor", "left_semi").groupBy("origin.id", "origin.version").agg(
         F.collect_list(F.struct("origin.at", "windows", "anchor")).alias("wanted")
     )
-    contents = staged(_contents(texts.join(contested, "id"), kind, window).dropDuplicates(["id", "at", "anchor"]), "contents")
+    wanted = texts.join(contested, ["id", "version"]).select("id", "text", "version", "wanted")
+    contents = staged(_contents(wanted, kind, window).dropDuplicates(["id", "version", "at", "anchor"]), "contents")
     shards = -(-contents.count() // SHARD_STRETCHES) or 1
     found = contents.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInPandas(
-        lambda part: repeated_windows(part, window), f"id {kind}, start bigint, end bigint"
+        lambda part: repeated_windows(part, window), f"id {kind}, version bigint, start bigint, end bigint"
     )
-    return copied.unionAll(found).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return copied.unionAll(found).groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
     """``(id, n_words, n_removed, text)`` per row, where the text is the words left, joined by blanks.
 
     A word goes if any window that covers it occurs earlier in the corpus (see ``repeated_spans``). The
-    first occurrence stays. A NULL text gives an empty one.
+    first occurrence stays. A NULL text gives an empty one. Rows that share an id are each judged by their own text.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     spans = repeated_spans(docs, id_col, text_col, window).withColumnRenamed("id", "_id")
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    rows = rows.join(spans, F.col("id") == F.col("_id"), "left").select("id", "text", "spans")
+    rows = rows.join(spans, (F.col("id") == F.col("_id")) & (F.xxhash64("text") == F.col("version")), "left").select("id", "text", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=False)

@@ -45,6 +45,15 @@ def test_rows_without_text_at_the_beginning_stay(spark):
         assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found.collect()} == expected(rows, 20)
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    passage, tail = " ".join(f"p{i}" for i in range(25)), " ".join(f"t{i}" for i in range(30))
+    rows = [(1, passage), (2, f"{tail} {passage}"), (2, "short text"), (2, "short text"), (3, " ".join(f"u{i}" for i in range(60)))]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.n_removed, r.text) for r in found.collect()) == [
+        (1, 0, passage), (2, 0, "short text"), (2, 0, "short text"), (2, 25, tail), (3, 0, rows[4][1])
+    ]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
