@@ -43,9 +43,12 @@ class TokenClassifier:
         )
         self.model: PipelineModel | None = None
 
-    def fit(self, examples: DataFrame, label: Column) -> TokenClassifier:
-        """Fit to rows whose label is a class number from 0."""
-        rows = examples.select(self.tokens.alias("_tokens"), label.cast("double").alias("_label")).where("_label is not null")
+    def fit(self, examples: DataFrame, label: Column, weight: Column | None = None) -> TokenClassifier:
+        """Fit to rows whose label is a class number from 0, all of the same weight if none is given."""
+        rows = examples.select(self.tokens.alias("_tokens"), label.cast("double").alias("_label"), *([] if weight is None else [weight.alias("_weight")]))
+        rows = rows.where("_label is not null")
+        if weight is not None:
+            self.regression.setWeightCol("_weight")
         if rows.isEmpty():
             return self
         self.model = PipelineModel([self.hashing, self.regression.fit(self.hashing.transform(rows))])

@@ -1,8 +1,9 @@
 """Licence notices in the paragraphs of documents.
 
-A classifier over words and word pairs, trained on common notices and on paragraphs of the corpus,
-names the licence family of a paragraph. Its threshold is set so that hardly any ordinary paragraph
-passes, and a comparison with the family's notices confirms what is left.
+A classifier over the words and word pairs of common notices, trained on these notices and on all
+paragraphs of the corpus, names the licence family of a paragraph. Its threshold is set so that hardly
+any ordinary paragraph passes, and a comparison with the family's notices confirms what is left.
+Paragraphs that hold the same terms of notices are equal to the classifier, so it sees them once, with their number.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.classifier import TokenClassifier, even_share
+from tabwright.llm.classifier import TokenClassifier
 from tabwright.llm.line_dedup import corpus_lines
 from tabwright.llm.staging import read_table, staged
 from tabwright.llm.words import plain_words
@@ -39,8 +40,12 @@ NOTICES = {
     ],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
 }
-#: Ordinary paragraphs, in expectation, that the fit and the threshold each see.
-BACKGROUND_PARAGRAPHS = 4_000
+#: Weight of all ordinary paragraphs together in the fit, where a notice by itself weighs 1.
+BACKGROUND_WEIGHT = 4_000
+#: Weight of a notice among common words, and the share of ordinary paragraphs that hold a common word.
+EMBEDDED_WEIGHT, COMMON_SHARE = 10, 0.02
+#: Steps of probability in which the threshold is found.
+STEPS = 10_000
 
 
 def _terms(text: Column) -> Column:
@@ -57,7 +62,7 @@ def _held(terms: Column, notices: Column) -> Column:
 
 def find_licenses(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: Mapping[str, Sequence[str]] = NOTICES, held: float = 0.8,
-    background: int = BACKGROUND_PARAGRAPHS,
+    background: int = BACKGROUND_WEIGHT,
 ) -> DataFrame:
     """Paragraphs that the classifier takes for licence notices.
 
@@ -69,32 +74,36 @@ def find_licenses(
     spark = docs.sparkSession
     families = sorted(notices)
     rows = [(number, text) for number, family in enumerate(families, 1) for text in notices[family]]
-    known = spark.createDataFrame(rows, "label int, line string").coalesce(1)
-    templates = known.select("label", _terms(F.col("line")).alias("terms")).groupBy("label").agg(F.collect_list("terms").alias("notices"))
-
-    lines = corpus_lines(docs, id_col, text_col)
-    chosen = even_share(F.xxhash64("doc", "line_no"), 2 * background, lines.count())
-    half = F.pmod(F.xxhash64("doc", "line_no", F.lit("half")), F.lit(2))
-    every = F.array_distinct(F.flatten(F.collect_list("notices")))
-    sample = lines.where(chosen).select("line", half.alias("half"))
-    sample = sample.join(F.broadcast(templates.agg(every.alias("notices")))).where(_held(_terms(F.col("line")), F.col("notices")) < held)
-    sample = staged(sample.select("line", "half"), "background")
-    ordinary = sample.where("half = 0").select(F.lit(0).alias("label"), "line")
-    embedded = known.join(F.broadcast(ordinary.select(F.col("line").alias("other")).orderBy(F.xxhash64("other"), "other").limit(10))).select("label", F.concat_ws(" ", "line", "other").alias("line"))
-    classifier = TokenClassifier(_terms(F.col("line")), len(families) + 1, penalty=1e-4, sparse=0.0, passes=50)
-    classifier.fit(ordinary.unionAll(known).unionAll(embedded), F.col("label"))
-
-    def judged(df: DataFrame) -> DataFrame:
-        best = F.array_max(F.slice("classes", 2, len(families)))
-        return classifier.score(df, "classes").withColumn("probability", best).withColumn("label", (F.array_position("classes", best) - 1).cast("int"))
-
-    usual = judged(sample.where("half = 1")).agg(F.percentile_approx("probability", 0.999, 10_000)).first()[0]
-    # A plain filter would be pushed below the scores and score every line again for each of its columns.
-    likely = F.when(F.col("probability") > max(0.5, usual or 0.0), F.array(F.struct("label", "probability")))
-    found = judged(lines).select("doc", "line_no", "line", F.inline(likely)).join(F.broadcast(templates), "label")
-    similarity = _held(_terms(F.col("line")), F.col("notices"))
+    known = spark.createDataFrame(rows, "label int, line string").coalesce(1).select("label", _terms(F.col("line")).alias("terms"))
+    templates = known.groupBy("label").agg(F.collect_list("terms").alias("notices"))
+    every = F.broadcast(known.agg(F.collect_list("terms").alias("notices")))
+
+    lines = corpus_lines(docs, id_col, text_col).join(F.broadcast(known.agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("telling"))))
+    telling = F.array_sort(F.array_intersect(_terms(F.col("line")), "telling"))
+    paragraphs = staged(lines.select("doc", "line_no", telling.alias("terms")), "paragraphs")
+    kinds = paragraphs.groupBy("terms").agg(F.count("*").alias("paragraphs")).join(every)
+    kinds = staged(kinds.select("terms", "paragraphs", (_held(F.col("terms"), F.col("notices")) < held).alias("ordinary")), "kinds")
+
+    ordinary = kinds.where("ordinary")
+    total = ordinary.agg(F.sum("paragraphs")).first()[0] or 1
+    common = ordinary.select("paragraphs", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("paragraphs").alias("n"))
+    common = common.where(F.col("n") >= COMMON_SHARE * total).agg(F.collect_list("term").alias("common"))
+    embedded = known.join(F.broadcast(common)).select("label", F.array_union("terms", "common"), F.lit(float(EMBEDDED_WEIGHT)))
+    examples = ordinary.select(F.lit(0).alias("label"), "terms", (F.col("paragraphs") * (background / total)).alias("weight"))
+    examples = examples.unionAll(known.select("label", "terms", F.lit(1.0))).unionAll(embedded)
+    classifier = TokenClassifier(F.col("terms"), len(families) + 1, features=1 << 13, penalty=1e-4, sparse=0.0, passes=50)
+    classifier.fit(examples, F.col("label"), F.col("weight"))
+
+    best = F.array_max(F.slice("classes", 2, len(families)))
+    judged = classifier.score(kinds, "classes").withColumn("probability", best)
+    judged = judged.select("terms", "paragraphs", "ordinary", "probability", (F.array_position("classes", best) - 1).cast("int").alias("label"))
+    judged = staged(judged, "judged")
+    steps = judged.where("ordinary").groupBy(F.ceil(F.col("probability") * STEPS).alias("step")).agg(F.sum("paragraphs").alias("n"))
+    usual = (steps.agg(F.percentile("step", 0.999, F.col("n"))).first()[0] or 0.0) / STEPS
+    likely = judged.where(F.col("probability") > max(0.5, usual)).join(F.broadcast(templates), "label")
     family = F.array(*map(F.lit, families))[F.col("label") - 1]
-    found = found.select(F.col("doc").alias(id_col), "line_no", family.alias("family"), "probability", similarity.alias("similarity"))
+    likely = likely.select("terms", family.alias("family"), "probability", _held(F.col("terms"), F.col("notices")).alias("similarity"))
+    found = paragraphs.join(likely, "terms").select(F.col("doc").alias(id_col), "line_no", "family", "probability", "similarity")
     return found.withColumn("confirmed", F.col("similarity") >= held)
 
 

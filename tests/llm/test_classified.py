@@ -68,3 +68,11 @@ def test_a_missed_target_is_reported(spark):
     assert mixture.miss > 0.05
     mixture, _ = fit_mixture(docs.select("doc_id", "text"), docs, {"common": 0.5, "rare": 0.5})
     assert mixture.miss <= 1e-3
+
+
+def test_all_paragraphs_count_for_licences(spark):
+    # One ordinary paragraph in a hundred is close to a notice. A small sample of all paragraphs would miss that kind.
+    odd = "Released under the old License"
+    rows = [(i, odd if i % 100 == 0 else f"good{i} and the of a") for i in range(2000)] + [(3000, "Released under the MIT License")]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), background=5).collect()
+    assert [(r.doc_id, r.family, r.confirmed) for r in found] == [(3000, "MIT", True)]
