@@ -1,5 +1,7 @@
 """Near-duplicate lines."""
 
+import random
+
 from tabwright.llm.line_dedup import duplicate_lines
 
 LONG = "The quick brown fox jumps over the lazy dog while seven other animals watch from behind an old wooden fence today"
@@ -27,3 +29,27 @@ def test_lines_without_blanks_are_compared_as_a_whole(spark):
 
 def test_empty_table(spark):
     assert duplicate_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_groups_equal_those_of_all_pairs(spark):
+    draw = random.Random(3)
+    lines = ["".join(draw.choices("abcdefgh ijé", k=draw.choice([15, 60, 200, 400]))).strip() for _ in range(30)]
+    for line in lines[:20]:
+        for _ in range(5):
+            at = draw.randrange(len(line))
+            lines.append((line[:at] + draw.choice(["", "x", "yz"]) + line[at + draw.choice([0, 1, 8]) :]).strip())
+    sets = [{line[i : i + 10] for i in range(max(len(line) - 9, 1))} for line in lines]
+    group = list(range(len(lines)))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            # Pairs close to the bound share a band with high probability only; these here all do.
+            if 100 * len(one & other) >= 80 * len(one | other):
+                group = [group[j] if g == group[i] else g for g in group]
+    found = duplicate_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).collect()
+    together = {}
+    for r in found:
+        together.setdefault(r.component, set()).add(r.line_no)
+    expected = {}
+    for i, g in enumerate(group):
+        expected.setdefault(g, set()).add(i)
+    assert sorted(map(sorted, together.values())) == sorted(map(sorted, expected.values()))
