@@ -102,8 +102,7 @@ def _within_reach(members: DataFrame, pairs: DataFrame, similarity: float) -> tu
     centre. That distance is a metric: two sets are at least as far apart as their distances from
     the centre differ. One comparison so settles most meetings of a member with a whole family.
     """
-    centres = members.groupBy("family").agg(F.max(F.struct("typical", "rep")).alias("centre")).select("family", "centre.rep")
-    centres = staged(members.select("family", "rep", "full").join(centres, ["family", "rep"]).select("family", F.col("full").alias("centre")), "centres")
+    centres = staged(members.groupBy("family").agg(F.max_by("full", F.struct("typical", "rep")).alias("centre")), "centres")
     apart = _distance(F.col("full"), F.col("centre")).alias("apart")
     settled = staged(members.join(centres, "family").select("rep", "rank", "family", apart), "settled")
     reach = settled.groupBy("family").agg((F.max("apart") + 1 - similarity + ROUNDING).alias("reach"))
@@ -124,29 +123,24 @@ def similar_sets(one: Column, other: Column, similarity: float) -> Column:
 
 
 def link_lists(
-    postings: DataFrame, full: Callable[[DataFrame], DataFrame], similarity: float, likely: Callable[[DataFrame], DataFrame] | None = None,
-    linked: Callable[[DataFrame], DataFrame] | None = None,
+    postings: DataFrame, full: Callable[[DataFrame], DataFrame], similarity: float, linked: Callable[[DataFrame], DataFrame],
+    likely: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``(rep, component)`` of every set that is linked with another one of Jaccard similarity or more.
 
     ``postings`` has ``(value, rep, n, typical)``: the lists, their members, the members' set sizes and
     how typical they are. ``full`` returns ``(id, full)``, the whole sets of a table of ids, and
-    ``likely`` may drop pairs beforehand that cannot be similar. ``linked`` may pick the similar ones of
-    many pairs where that takes less room than their whole sets.
+    ``linked`` the similar ones of a table of pairs ``(a, b)``. ``likely`` may drop pairs beforehand
+    that cannot be similar.
 
     Every member is first compared with the most typical one of each of its lists, which joins large
     groups of near copies by few comparisons. Components that still share a list are then compared
     member by member, so no link between two of them is missed.
     """
-    def by_sets(pairs: DataFrame) -> DataFrame:
-        sets = staged(full(pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()), "sets")
-        both = pairs.join(sets.toDF("a", "fa"), "a").join(sets.toDF("b", "fb"), "b")
-        return both.where(similar_sets(F.col("fa"), F.col("fb"), similarity)).select("a", "b")
-
     first = postings.join(_hubs(postings, similarity), ["value", "n"]).where("rep <> hub")
     first = staged(first.select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct(), "hubs")
     near = staged(likely(first), "pairs") if likely else first
-    links = staged((linked or by_sets)(near), "links")
+    links = staged(linked(near), "links")
     groups = staged(connected_components(links), "components")
 
     more = staged(_remaining_links(postings, groups, first, full, similarity), "links")

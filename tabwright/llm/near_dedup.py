@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.llm.linking import link_lists
@@ -24,6 +24,8 @@ from tabwright.llm.words import WordHasher, mix, small_batches
 SKETCH_SIZE = 100
 #: Similar sets surely share a pair of neighbouring values above this similarity, and below it only single ones.
 PAIRED_ABOVE = 2 / 3
+#: Bits in which the ids of wanted texts leave a mark; they take 4 MB for any number of ids.
+MARKS = 1 << 25
 #: Standard deviations by which a sketch may understate a pair's similarity.
 SLACK = 5.0
 
@@ -47,13 +49,17 @@ def _shingle_sets(texts: pa.Array, hasher: WordHasher, size: int) -> Iterator[np
             yield np.zeros(0, np.int64)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
+def _lists(arrays: list[np.ndarray], short: bool = False) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
+    values = np.concatenate([np.zeros(0, np.int64), *arrays])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((values >> 32).astype(np.int32) if short else values))
 
 
-def shingle_sketches(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, k: int) -> DataFrame:
-    """``(doc_id, n_shingles, s1, s2, sketch)`` per row: set size, a 128-bit sum of the set, and its k smallest hashes."""
+def shingle_sketches(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, k: int, short: bool = False) -> DataFrame:
+    """``(doc_id, n_shingles, s1, s2, sketch)`` per row: set size, a 128-bit sum of the set, and its k smallest hashes.
+
+    ``short`` keeps the upper half of those hashes, which has the same order in half the room.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(lower=True)
@@ -64,13 +70,13 @@ def shingle_sketches(docs: DataFrame, id_col: str, text_col: str, shingle_words:
                 for seed in (0x1234567, 0xABCDEF01)
             ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(s, pa.int64()) for s in sums), _lists([s[:k] for s in sets])],
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *(pa.array(s, pa.int64()) for s in sums), _lists([s[:k] for s in sets], short)],
                 ["doc_id", "n_shingles", "s1", "s2", "sketch"],
             )
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
-        run, f"doc_id {kind}, n_shingles bigint, s1 bigint, s2 bigint, sketch array<bigint>"
+        run, f"doc_id {kind}, n_shingles bigint, s1 bigint, s2 bigint, sketch array<{'int' if short else 'bigint'}>"
     )
 
 
@@ -85,6 +91,50 @@ def _full_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int)
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, f"id {kind}, full array<bigint>")
 
 
+def _wanted_texts(docs: DataFrame, id_col: str, text_col: str, ids: DataFrame) -> DataFrame:
+    """``(id, text)`` of the documents that the table ``ids`` names in its column ``id``.
+
+    Marks in a bitmap of fixed size first rule out most others where they are read, so that only
+    few texts move to meet the ids.
+    """
+    def mark(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(MARKS))
+
+    position = F.bitmap_bit_position(mark("id"))
+    marks = ids.groupBy(F.bitmap_bucket_number(mark("id")).alias("bucket")).agg(F.bitmap_construct_agg(position).alias("marks"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    byte = F.conv(F.hex(F.substr("marks", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), position % 8).cast("int")) != 0
+    likely = texts.withColumn("bucket", F.bitmap_bucket_number(mark("id"))).join(F.broadcast(marks), "bucket").where(marked)
+    # Spark would move a semi join ahead of the marks.
+    return likely.select("id", "text").join(ids.distinct(), "id")
+
+
+def _similar_texts(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, similarity: float) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the pairs ``(a, b)`` whose whole shingle sets are similar.
+
+    The texts travel to their pairs and not the sets, which take several times the room.
+    """
+    percent = round(similarity * 100)
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(lower=True)
+        for batch in small_batches(batches, text=3):
+            sets = zip(*(_shingle_sets(batch.column(i), hasher, shingle_words) for i in (2, 3)), strict=True)
+            near = [len(np.intersect1d(x, y, assume_unique=True)) * (100 + percent) >= (len(x) + len(y)) * percent for x, y in sets]
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        ids = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b"))
+        # Dealt by id alone, the texts need not move again to meet their pairs.
+        wanted = _wanted_texts(docs, id_col, text_col, ids).repartition("id").dropDuplicates()
+        both = pairs.join(wanted.toDF("a", "one"), "a").join(wanted.toDF("b", "other"), "b")
+        return both.select("a", "b", "one", "other").mapInArrow(run, f"a {kind}, b {kind}")
+
+    return linked
+
+
 def _least_shared(k: int, similarity: float) -> Column:
     """How many listed values a sketch shares at least with that of any similar document.
 
@@ -109,8 +159,9 @@ def _postings(classes: DataFrame, k: int, similarity: float) -> DataFrame:
     later = F.slice("sketch", F.lit(2), F.greatest(F.size("sketch") - 1, F.lit(0)))
     pairs = F.filter(F.zip_with("sketch", later, lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y))), lambda v: v.isNotNull())
     kept = classes.select("rep", "n", F.explode(pairs if similarity > PAIRED_ABOVE else "sketch").alias("value"))
-    lists = kept.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
-    shared = kept.join(lists, "value").groupBy("rep", "n").agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("shared"))
+    # Counted over a window, the values move once; a join with their counts would move them twice.
+    counted = kept.withColumn("df", F.count("*").over(Window.partitionBy("value"))).where("df > 1")
+    shared = counted.groupBy("rep", "n").agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("shared"))
     needed = F.greatest(F.size("shared") - _least_shared(k, similarity) + 1, F.lit(0)).cast("int")
     typical = F.aggregate("shared", F.lit(0).cast("long"), lambda total, s: total + s["df"]) / F.least("n", F.lit(k))
     lists = shared.select("rep", "n", typical.alias("typical"), F.explode(F.slice("shared", F.lit(1), needed)).alias("s"))
@@ -122,12 +173,15 @@ def _union_filter(classes: DataFrame, k: int, similarity: float) -> Callable[[Da
     sketches = classes.select("rep", "n", "sketch")
 
     def likely(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sketches.toDF("a", "na", "sa"), "a").join(sketches.toDF("b", "nb", "sb"), "b")
+        ids = pairs.select(F.col("a").alias("rep")).unionAll(pairs.select("b")).distinct()
+        wanted = sketches.join(ids, "rep", "left_semi")
+        both = pairs.join(wanted.toDF("a", "na", "sa"), "a").join(wanted.toDF("b", "nb", "sb"), "b")
         union = F.sort_array(F.array_union("sa", "sb"))
         both = both.withColumn("union", F.when(F.greatest("na", "nb") <= k, union).otherwise(F.slice(union, 1, k)))
         size = F.size("union")
         shared = F.size(F.array_intersect(F.array_intersect("union", "sa"), "sb"))
-        slack = F.when(F.greatest("na", "nb") <= k, 1e-6).otherwise(SLACK * F.sqrt(size * similarity * (1 - similarity)))
+        # Two values of a set may agree in the half that a short sketch keeps, and then count as one.
+        slack = F.when(F.greatest("na", "nb") <= k, 1.0).otherwise(SLACK * F.sqrt(size * similarity * (1 - similarity)))
         comparable = F.least("na", "nb") >= F.greatest("na", "nb") * F.lit(similarity)
         return both.where(comparable & (shared >= size * similarity - slack)).select("a", "b")
 
@@ -150,7 +204,8 @@ def near_duplicates(
     shingle. Rows without words, or without an id, are linked with nothing and kept. Rows that share
     an id count as one document in links. An empty table gives an empty result; other columns are ignored.
     """
-    rows = staged(shingle_sketches(docs, id_col, text_col, shingle_words, k), "sketches")
+    # Lists of neighbouring values tell halves of hashes apart as well; lists of single ones need whole hashes.
+    rows = staged(shingle_sketches(docs, id_col, text_col, shingle_words, k, short=similarity > PAIRED_ABOVE), "sketches")
     key = ["n_shingles", "s1", "s2"]
     known = rows.where("n_shingles > 0 and doc_id is not null")
     reps = known.groupBy(*key).agg(F.min("doc_id").alias("rep"))
@@ -161,10 +216,10 @@ def near_duplicates(
     postings = staged(_postings(classes, k, similarity), "postings")
 
     def full(wanted: DataFrame) -> DataFrame:
-        texts = docs.join(wanted, docs[id_col] == wanted["id"], "left_semi")
-        return _full_sets(texts, id_col, text_col, shingle_words).dropDuplicates()
+        return _full_sets(_wanted_texts(docs, id_col, text_col, wanted), "id", "text", shingle_words).repartition("id").dropDuplicates()
 
-    groups = link_lists(postings, full, similarity, _union_filter(classes, k, similarity))
+    linked = _similar_texts(docs, id_col, text_col, shingle_words, similarity)
+    groups = link_lists(postings, full, similarity, linked, _union_filter(classes, k, similarity))
     placed = classes.join(groups, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
     named = placed.withColumnRenamed("n", "n_shingles")
     named = named.groupBy(*key).agg(F.min("component").alias("component"))

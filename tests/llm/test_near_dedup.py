@@ -1,8 +1,10 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from pathlib import Path
 
 from tabwright.llm.near_dedup import near_duplicates, remove_near_duplicates
+from tabwright.session import shared_root
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -76,3 +78,20 @@ def test_rows_without_text_at_the_beginning_stay(spark):
     for texts in ([None], [None, "", "a b c"]):
         docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
         assert sorted(r.doc_id for r in near_duplicates(docs).collect()) == list(range(len(texts)))
+
+
+def test_intermediate_tables_take_less_room_than_the_texts(spark):
+    draw = random.Random(8)
+    texts = []
+    for _ in range(400):
+        words = draw.choices(WORDS, k=600)
+        texts += [" ".join(words), " ".join(words[:-1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def room():
+        return sum(f.stat().st_size for f in Path(shared_root(spark).removeprefix("file:")).rglob("*.parquet"))
+
+    before = room()
+    found = near_duplicates(docs, shingle_words=2)
+    assert room() - before < sum(map(len, texts)) / 2
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(len(texts))}
