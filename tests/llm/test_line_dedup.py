@@ -53,3 +53,19 @@ def test_groups_equal_those_of_all_pairs(spark):
     for i, g in enumerate(group):
         expected.setdefault(g, set()).add(i)
     assert sorted(map(sorted, together.values())) == sorted(map(sorted, expected.values()))
+
+
+def test_intermediate_tables_stay_small_beside_the_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tabwright.session.shared_root", lambda spark: str(tmp_path))
+    draw = random.Random(4)
+    lines = []
+    for _ in range(20):
+        line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=6000))
+        for _ in range(12):
+            # Changes in up to a quarter of the line, so that some copies are similar to each other and others are not.
+            at, size = draw.randrange(4000), draw.randrange(1500)
+            lines.append(line[:at] + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=size)) + line[at + size :])
+    text = "\n".join(lines)
+    duplicate_lines(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    written = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < written < 3 * len(text)
