Exact quartiles: join values with a small table of ranges, so that the passes run compiled

Symptom: quartiles_exact took 17 times the CPU for ten times the rows.
Evidence: each histogram pass had one expression per column and rank; its generated methods were 8,408 and 27,032 bytes long, and the JVM compiles none above 8,000, so these two passes took 150 of 151 CPU seconds over 1.65 million rows.
Fix: put the values into rows once and join them with a broadcast table of the ranges still searched (one row per column and rank); a bucket is found again by its least and greatest value instead of by repeating all earlier bucket expressions.
Effect: at 1 GB of input CPU 1444 -> 189 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 83 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8034 -> 432 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 4.33 GB, longest task 136 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1522 -> 183 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 84 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,7 +11,7 @@ counts, minima and maxima in the aggregation buffers:
    map-side; at most ``buckets`` rows per column reach the driver). The cumulative counts show
    which bucket holds each wanted rank and how many values lie below it.
 3. A bucket that holds a single value answers; any other is split again over its own minimum and
-   maximum (the bucket expression is monotone, so ranks add up across levels).
+   maximum. The bucket expression is monotone, so the rows between these two are the bucket's rows.
 
 Each level is one pass for all columns and ranks together; two to four passes are typical.
 Infinities are counted apart, as they have no place in a bucket.
@@ -33,14 +33,13 @@ DEFAULT_BUCKETS = 4096
 
 @dataclass
 class _Node:
-    """A value range of one column: the rows whose bucket at each earlier level matched."""
+    """The values of one column from ``lo`` to ``hi``, to be split into buckets of equal width."""
 
     nid: int
     column: str
-    chain: list[tuple[float, float, int]]  # (lo, width, bucket) per earlier level
     lo: float
+    hi: float
     width: float
-    span: tuple[float, float] | None = None
 
 
 @dataclass
@@ -62,27 +61,42 @@ def _width(lo: float, hi: float, buckets: int) -> float:
     return max(hi / buckets - lo / buckets, 5e-324) if hi > lo else 1.0
 
 
-def _bucket(value: Column, lo: float, width: float, buckets: int) -> Column:
-    raw = F.floor((value - F.lit(lo)) / F.lit(width))
+def _bucket(value: Column, lo: Column, width: Column, buckets: int) -> Column:
+    raw = F.floor((value - lo) / width)
     return F.least(F.greatest(raw, F.lit(0).cast("long")), F.lit(buckets - 1).cast("long")).cast("int")
 
 
-def _in_chain(value: Column, chain, buckets: int) -> Column:
-    cond = value.isNotNull()
-    for lo, width, b in chain:
-        cond = cond & (_bucket(value, lo, width, buckets) == F.lit(b))
-    return cond
+def _bucket_counts(df: DataFrame, nodes: list[_Node], buckets: int) -> DataFrame:
+    """Count, minimum and maximum of every filled bucket of the nodes: ``(nid, b, cnt, lo, hi)``.
+
+    The nodes are a small table that the values are joined with, so the generated code stays the same
+    size however many there are. Code with an expression for each node outgrows what the JVM compiles.
+    """
+    columns = sorted({n.column for n in nodes})
+    ranges = df.sparkSession.createDataFrame(
+        [(n.nid, columns.index(n.column), n.lo, n.hi, n.width) for n in nodes],
+        "nid int, pos int, lo double, hi double, width double",
+    )
+    values = df.select(F.posexplode(F.array(*[_finite(df, c) for c in columns])).alias("pos", "v"))
+    return (
+        values.join(F.broadcast(ranges), "pos")
+        .where(F.col("v").between(F.col("lo"), F.col("hi")))
+        .groupBy("nid", _bucket(F.col("v"), F.col("lo"), F.col("width"), buckets).alias("b"))
+        .agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    )
 
 
 def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], ranges: dict,
                      buckets: int = DEFAULT_BUCKETS) -> dict[tuple[str, int], float | None]:
-    """Exact values at 1-based ranks ``wanted = [(column, rank), ...]`` of the non-missing values."""
-    values = {c: _finite(df, c) for c in {c for c, _ in wanted}}
+    """Exact values at 1-based ranks ``wanted = [(column, rank), ...]`` of the finite values.
+
+    ``ranges`` holds each column's least and greatest finite value.
+    """
     nodes: dict[int, _Node] = {}
     targets: list[_Target] = []
-    for c in sorted(values):
+    for c in sorted({c for c, _ in wanted}):
         lo, hi = ranges[c]
-        nodes[len(nodes)] = _Node(len(nodes), c, [], lo, _width(lo, hi, buckets))
+        nodes[len(nodes)] = _Node(len(nodes), c, lo, hi, _width(lo, hi, buckets))
     node_of = {n.column: n.nid for n in nodes.values()}
     for tid, (c, rank) in enumerate(wanted):
         lo, hi = ranges[c]
@@ -91,19 +105,8 @@ def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], ranges: dict,
             t.value, t.done = lo, True
         targets.append(t)
     while active := {t.node for t in targets if not t.done}:
-        structs = []
-        for nid in sorted(active):
-            n = nodes[nid]
-            v = values[n.column]
-            structs.append(F.struct(F.lit(nid).alias("nid"), _bucket(v, n.lo, n.width, buckets).alias("b"),
-                                    v.alias("v"), _in_chain(v, n.chain, buckets).alias("keep")))
-        hist = (
-            df.select(F.inline(F.array(*structs))).where(F.col("keep"))
-            .groupBy("nid", "b").agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect()
-        )
         by_node: dict[int, list] = {}
-        for r in hist:
+        for r in _bucket_counts(df, [nodes[nid] for nid in sorted(active)], buckets).collect():
             by_node.setdefault(r["nid"], []).append((r["b"], r["cnt"], r["lo"], r["hi"]))
         for t in targets:
             if t.done:
@@ -112,19 +115,16 @@ def order_statistics(df: DataFrame, wanted: list[tuple[str, int]], ranges: dict,
             below = 0
             for b, cnt, blo, bhi in sorted(by_node.get(t.node, [])):
                 if below + cnt >= t.rank:
-                    rank_in = t.rank - below
-                    chain = n.chain + [(n.lo, n.width, b)]
                     if blo == bhi:
                         t.value, t.done = blo, True
-                    elif len(by_node[t.node]) == 1 and (blo, bhi) == n.span:
+                    elif (blo, bhi) == (n.lo, n.hi):
                         raise ArithmeticError(f"values of {n.column} between {blo!r} and {bhi!r} cannot be told apart")
                     else:
-                        key = (n.column, tuple(chain))
-                        child = next((m for m in nodes.values() if (m.column, tuple(m.chain)) == key), None)
+                        child = next((m for m in nodes.values() if (m.column, m.lo, m.hi) == (n.column, blo, bhi)), None)
                         if child is None:
-                            child = _Node(len(nodes), n.column, chain, blo, _width(blo, bhi, buckets), (blo, bhi))
+                            child = _Node(len(nodes), n.column, blo, bhi, _width(blo, bhi, buckets))
                             nodes[child.nid] = child
-                        t.node, t.rank = child.nid, rank_in
+                        t.node, t.rank = child.nid, t.rank - below
                     break
                 below += cnt
     return {key: t.value for t, key in zip(targets, wanted)}

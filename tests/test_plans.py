@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabwright.operators import profiling
+from tabwright.operators.quantiles import exact_quantiles
 from tabwright.plans import charts, clean, housing, scoring
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -41,3 +43,22 @@ def test_clean_table_reads_only_needed_columns(spark, sf, plan_text):
     text = plan_text(clean.clean_block_groups_exact(spark, sf))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line and "block_id" in line]
     assert schemas and not any(c in line for line in schemas for c in ("loaded_at", "county_code", "recorded_at"))
+
+
+def test_exact_quartiles_run_as_compiled_code(spark, capsys, monkeypatch):
+    # HotSpot leaves methods of more than 8000 bytes to its interpreter, which is many times slower.
+    frame = spark.range(2000).select(*[(F.col("id") * (i + 1) / 7).alias(f"c{i}") for i in range(9)])
+    kind, collect = type(frame), type(frame).collect
+
+    def explained(df):
+        df.explain("codegen")
+        return collect(df)
+
+    monkeypatch.setattr(kind, "collect", explained)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        exact_quantiles(frame, frame.columns, [0.25, 0.5, 0.75], buckets=64)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

@@ -46,6 +46,17 @@ def test_exact_quantiles_with_many_refinement_levels(spark):
         assert got["x"][p] == brute.lower_quantile(v, p)
 
 
+def test_exact_quantiles_of_columns_of_different_kinds(spark):
+    zeros = [-0.0, 0.0] * 20 + [-1e-9, 1e-9, 3.0, -3.0]
+    rows = [(None, 5, z, i if i % 3 else None) for i, z in enumerate(zeros)] * 2
+    df = spark.createDataFrame(rows, "empty double, constant int, zeros double, gaps long")
+    got = exact_quantiles(df, df.columns, [0.25, 0.5, 0.98], buckets=4)
+    assert got["empty"] == {"n": 0, 0.25: None, 0.5: None, 0.98: None}
+    for c in ("constant", "zeros", "gaps"):
+        v = brute.values(df.select(c).toPandas()[c])
+        assert got[c] == {"n": len(v)} | {p: brute.lower_quantile(v, p) for p in (0.25, 0.5, 0.98)}
+
+
 def test_approx_quartiles_within_rank_bound(spark, sf, raw_pd):
     got = {r["feature"]: r for r in profile.quartiles_approx(spark, sf).collect()}
     for c in MEASURES:
