@@ -45,20 +45,38 @@ def test_clean_table_reads_only_needed_columns(spark, sf, plan_text):
     assert schemas and not any(c in line for line in schemas for c in ("loaded_at", "county_code", "recorded_at"))
 
 
-def test_exact_quartiles_run_as_compiled_code(spark, capsys, monkeypatch):
-    # HotSpot leaves methods of more than 8000 bytes to its interpreter, which is many times slower.
-    frame = spark.range(2000).select(*[(F.col("id") * (i + 1) / 7).alias(f"c{i}") for i in range(9)])
-    kind, collect = type(frame), type(frame).collect
+@pytest.fixture
+def method_sizes(spark, capsys, monkeypatch):
+    """Bytes of the largest generated method of each stage that a job collects, its fitting passes included."""
+    kind, collect = type(spark.range(1)), type(spark.range(1)).collect
 
     def explained(df):
         df.explain("codegen")
         return collect(df)
 
-    monkeypatch.setattr(kind, "collect", explained)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        exact_quantiles(frame, frame.columns, [0.25, 0.5, 0.75], buckets=64)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
-    assert sizes and max(sizes) <= 8000
+    def sizes(job) -> list[int]:
+        monkeypatch.setattr(kind, "collect", explained)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            job()
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        return [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+
+    return sizes
+
+
+# HotSpot leaves methods of more than 8000 bytes to its interpreter, which is many times slower.
+COMPILED_BYTES = 8000
+
+
+def test_exact_quartiles_run_as_compiled_code(spark, method_sizes):
+    frame = spark.range(2000).select(*[(F.col("id") * (i + 1) / 7).alias(f"c{i}") for i in range(9)])
+    sizes = method_sizes(lambda: exact_quantiles(frame, frame.columns, [0.25, 0.5, 0.75], buckets=64))
+    assert sizes and max(sizes) <= COMPILED_BYTES
+
+
+@pytest.mark.parametrize("job", [clean.clean_block_groups_exact])
+def test_exact_cleaning_runs_as_compiled_code(spark, sf, method_sizes, job):
+    sizes = method_sizes(lambda: job(spark, sf).collect())
+    assert sizes and max(sizes) <= COMPILED_BYTES
