@@ -76,7 +76,7 @@ def test_exact_quartiles_run_as_compiled_code(spark, method_sizes):
     assert sizes and max(sizes) <= COMPILED_BYTES
 
 
-@pytest.mark.parametrize("job", [clean.clean_block_groups_exact])
+@pytest.mark.parametrize("job", [clean.clean_block_groups_exact, clean.cleaning_state])
 def test_exact_cleaning_runs_as_compiled_code(spark, sf, method_sizes, job):
     sizes = method_sizes(lambda: job(spark, sf).collect())
     assert sizes and max(sizes) <= COMPILED_BYTES
